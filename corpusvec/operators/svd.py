@@ -69,6 +69,8 @@ def truncated_svd(
 
     _check_k(k, n)
     cells = rows.select(F.sum(F.size("indices"))).first()[0] or 0
+    if cells == 0:
+        return spark.createDataFrame([], "i bigint, u array<double>"), []
     parts = max(1, min(64, math.ceil(cells / 200_000)))
     rdd = (
         rows.coalesce(parts)
