@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from corpusvec.functions.text import normalize_token
 from corpusvec.sources.stopwords import stopword_list
+from corpusvec.sources.tables import NGRAM_SCHEMA
 
 
 def apply_predicate(ngrams: DataFrame, where: str | Column | None) -> DataFrame:
@@ -28,8 +29,9 @@ def apply_predicate(ngrams: DataFrame, where: str | Column | None) -> DataFrame:
         return ngrams
     if isinstance(where, str):
         cond = F.expr(where)
-        checked = ngrams.select("ngram", "year", "occurrences", "pages", "books").where(cond)
-        checked.schema  # analysis: rejects unknown columns and non-boolean text
+        # Analyse against an empty relation with exactly the five n-gram columns, so
+        # references to any other column fail here, before anything runs.
+        ngrams.sparkSession.createDataFrame([], NGRAM_SCHEMA).where(cond).schema
         return ngrams.where(cond)
     return ngrams.where(where)
 

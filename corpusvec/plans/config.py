@@ -113,8 +113,7 @@ def validate_config(job: str | None, body: str | None) -> dict:
     return {**out, **settings, "valid": True}
 
 
-@F.pandas_udf(SETTINGS_SCHEMA)
-def _validate(job: pd.Series, body: pd.Series) -> pd.DataFrame:
+def _validate_batch(job: pd.Series, body: pd.Series) -> pd.DataFrame:
     rows = [validate_config(j, b) for j, b in zip(job, body)]
     frame = pd.DataFrame(rows, columns=[c.split()[0] for c in SETTINGS_SCHEMA.split(", ")])
     for c in ("min_count", "max_count", "max_words", "dimension"):
@@ -124,5 +123,6 @@ def _validate(job: pd.Series, body: pd.Series) -> pd.DataFrame:
 
 def run_config_validate(configs: DataFrame) -> DataFrame:
     """One row per config: ``config_id, job, valid, error`` and the typed settings."""
-    checked = configs.select("config_id", "job", _validate(F.col("job"), F.col("body")).alias("s"))
+    validate = F.pandas_udf(_validate_batch, SETTINGS_SCHEMA)
+    checked = configs.select("config_id", "job", validate(F.col("job"), F.col("body")).alias("s"))
     return checked.select("config_id", "job", "s.*")
