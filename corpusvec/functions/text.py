@@ -43,7 +43,10 @@ def tokenize(c: ColumnOrName) -> Column:
     surviving piece gives an empty array.
     """
     pieces = F.split(_col(c), " ", -1)
-    return F.filter(F.transform(pieces, normalize_token), lambda t: t.isNotNull())
+    # Inside the lambda the regex runs once per piece; empty results are filtered
+    # instead of being turned into nulls first.
+    cleaned = F.transform(pieces, lambda p: F.regexp_replace(F.lower(p), _NON_WORD, ""))
+    return F.filter(cleaned, lambda t: t != "")
 
 
 def remove_stopwords(tokens: ColumnOrName, stopwords: Sequence[str]) -> Column:
@@ -66,6 +69,9 @@ def skipgram_pairs(tokens: ColumnOrName) -> Column:
     no distance limit, so ``(x, x)`` and repeated pairs occur. Fewer than two
     tokens give an empty array. Feed it n-grams, never whole documents: the
     pair count is quadratic in the token count.
+
+    Pass a column reference, not a computed expression: the array is read
+    once per element, so an expression here would be re-evaluated m^2 times.
     """
     t = _col(tokens)
     return F.flatten(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusvec.functions.text import normalize_token
+from corpusvec.operators.sizing import materialize
 from corpusvec.sources.stopwords import stopword_list
 from corpusvec.sources.tables import NGRAM_SCHEMA
 
@@ -87,7 +88,12 @@ def relative_frequency(banded: DataFrame, total: DataFrame) -> DataFrame:
 def banded_frequencies(
     counts: DataFrame, min_count: int | None = 0, max_count: int | None = None
 ) -> DataFrame:
-    """Counts -> total before the band -> band -> relative frequency."""
+    """Counts -> total before the band -> band -> relative frequency.
+
+    The counts feed both the total and the band, so they are materialized
+    once rather than aggregated twice from the source rows.
+    """
+    counts = materialize(counts)
     return relative_frequency(count_band(counts, min_count, max_count), total_count(counts))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from corpusvec.functions.text import remove_stopwords, skipgram_pairs, tokenize
 from corpusvec.operators.frequency import apply_predicate, total_count
-from corpusvec.operators.sizing import broadcast_if_bounded
+from corpusvec.operators.sizing import broadcast_if_bounded, materialize
 from corpusvec.sources.stopwords import stopword_list
 
 
@@ -49,10 +49,11 @@ def skipgram_records(ngrams: DataFrame, stopwords: DataFrame | None = None) -> D
     rows = ngrams.where(F.col("ngram").isNotNull())
     words = stopword_list(stopwords) if stopwords is not None else []
     if words is not None:
-        tokens = remove_stopwords(tokenize("ngram"), words)
-        return rows.select(F.inline(skipgram_pairs(tokens)), "year", "occurrences")
+        tokens = rows.select(remove_stopwords(tokenize("ngram"), words).alias("_t"), "year", "occurrences")
+        return tokens.select(F.inline(skipgram_pairs(F.col("_t"))), "year", "occurrences")
     # Pairs among non-stopword tokens are exactly the pairs whose two words are not stopwords.
-    pairs = rows.select(F.inline(skipgram_pairs(tokenize("ngram"))), "year", "occurrences")
+    tokens = rows.select(tokenize("ngram").alias("_t"), "year", "occurrences")
+    pairs = tokens.select(F.inline(skipgram_pairs(F.col("_t"))), "year", "occurrences")
     stop = stopwords.select("word").distinct()
     pairs = pairs.join(stop.withColumnRenamed("word", "w1"), "w1", "left_anti")
     return pairs.join(stop.withColumnRenamed("word", "w2"), "w2", "left_anti").select("w1", "w2", "year", "occurrences")
@@ -89,7 +90,11 @@ def label_pairs(counts: DataFrame, vocab: DataFrame, vocab_bound: int | None = N
 
 
 def pair_frequencies_from_counts(counts: DataFrame, vocab: DataFrame, vocab_bound: int | None = None) -> DataFrame:
-    """``p(x, y) = cnt / T`` with T the sum over all in-vocabulary pairs, then ``cnt > 0``."""
+    """``p(x, y) = cnt / T`` with T the sum over all in-vocabulary pairs, then ``cnt > 0``.
+
+    The counts (at most V^2 rows) are materialized once for the total and the filter.
+    """
+    counts = materialize(counts)
     t = total_count(counts).select("total").scalar()
     kept = counts.where((F.col("cnt") > 0) & (t != 0)).withColumn(
         "frequency", F.col("cnt").cast("double") / t.cast("double")

@@ -21,6 +21,23 @@ BROADCAST_ROW_LIMIT = 2_000_000
 LOCAL_RANK_LIMIT = 1_000_000
 
 
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the shared checkpoint folder and read it back.
+
+    For aggregated intermediates used more than once (a vocabulary, pair
+    counts, word counts feeding both a total and a band): every later use
+    reads the table instead of rescanning the count tables, a lost executor
+    does not force a recomputation from the source, and the read-back carries
+    exact size statistics for the planner's broadcast decisions. One write job,
+    where an eager ``checkpoint()`` would run the plan twice.
+    """
+    from corpusvec.session import work_folder
+
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def broadcast_if_bounded(df: DataFrame, row_bound: int | None) -> DataFrame:
     """Hint a broadcast when ``row_bound`` (a proven upper bound on rows) is small enough."""
     if row_bound is not None and row_bound <= BROADCAST_ROW_LIMIT:
@@ -36,7 +53,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank", row_bo
     is cheapest. Otherwise rows are range-partitioned and sorted (no hot key,
     because the sort keys are unique), positions within each partition come from
     ``monotonically_increasing_id``, the per-partition row counts (one row per
-    partition) give offsets, and a checkpoint pins the sorted layout so the two
+    partition) give offsets, and a materialized table pins the sorted layout so the two
     uses of it agree.
     """
     if row_bound is not None and row_bound <= LOCAL_RANK_LIMIT:
@@ -47,8 +64,8 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank", row_bo
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-        .checkpoint(eager=True)
     )
+    ordered = materialize(ordered)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

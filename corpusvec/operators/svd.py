@@ -23,6 +23,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusvec.operators.sizing import materialize
+
 RCOND = 1e-9
 
 
@@ -83,7 +85,7 @@ def truncated_svd(
         sigma = [float(s) for s in svd.s.toArray()]
         u_rows = svd.U.rows.map(lambda r: (int(r.index), [float(x) for x in r.vector.toArray()]))
         u = spark.createDataFrame(u_rows, "i bigint, u array<double>")
-        u = fix_signs(u).checkpoint(eager=True)
+        u = materialize(fix_signs(u))
     finally:
         rdd.unpersist()
     return u, sigma
@@ -130,7 +132,7 @@ def _orthonormalize(spark: SparkSession, block: DataFrame) -> DataFrame:
         g = _gram(block)
         g = g + np.eye(g.shape[0]) * 1e-12 * max(1.0, float(np.trace(g)))
         r = np.linalg.cholesky(g).T
-        block = _apply_small(spark, block, np.linalg.inv(r)).checkpoint(eager=True)
+        block = materialize(_apply_small(spark, block, np.linalg.inv(r)))
     return block
 
 
@@ -168,7 +170,7 @@ def randomized_svd(
         u_block = _apply_small(spark, q, s_k)
         u = u_block.groupBy(F.col("j").alias("i")).agg(F.sort_array(F.collect_list(F.struct("c", "w"))).alias("_u"))
         u = u.select("i", F.transform("_u", lambda e: e["w"]).alias("u"))
-        u = fix_signs(u).checkpoint(eager=True)
+        u = materialize(fix_signs(u))
     finally:
         m.unpersist()
     return u, [sigma[idx] for idx in keep]

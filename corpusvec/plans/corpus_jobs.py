@@ -48,6 +48,7 @@ from corpusvec.operators.pairs import (
     pair_vocab_encode,
     skipgram_records,
 )
+from corpusvec.operators.sizing import materialize
 from corpusvec.operators.svd import truncated_svd
 from corpusvec.operators.vocabulary import decode_ranks, vocab_rank, vocab_top_k
 from corpusvec.plans.config import run_config_validate as validate_configs
@@ -92,8 +93,10 @@ def _settings_from_json(body: str) -> VocabularySettings:
     )
 
 
-def _vocab(spark: SparkSession, folder: str) -> DataFrame:
-    return vocabulary(T.onegram_rows(spark, folder), _stopwords(spark, folder), _settings_from_json(VOCABULARY_CONFIG))
+def _vocab(spark: SparkSession, folder: str, stopwords: DataFrame | None = None) -> DataFrame:
+    """The standard vocabulary, computed once (it is joined several times downstream)."""
+    sw = stopwords if stopwords is not None else _stopwords(spark, folder)
+    return materialize(vocabulary(T.onegram_rows(spark, folder), sw, _settings_from_json(VOCABULARY_CONFIG)))
 
 
 # ---------------------------------------------------------------- text and stopwords
@@ -219,7 +222,7 @@ def stored_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _pair_inputs(spark: SparkSession, folder: str):
     sw = _stopwords(spark, folder)
-    vocab = _vocab(spark, folder)
+    vocab = _vocab(spark, folder, sw)
     return T.fivegram_rows(spark, folder), vocab, sw
 
 
@@ -260,7 +263,7 @@ def labelled_pmi_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def pmi_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each word's outgoing and incoming PMI rows, concatenated into one sparse feature vector."""
-    vocab = _vocab(spark, folder).persist()
+    vocab = _vocab(spark, folder)
     size = vocab.count()
     scores = pair_pmi(spark, folder)
     outgoing = sparse_vector(scores, "r1", "r2", "pmi", size).withColumnRenamed("r1", "rank")
@@ -292,7 +295,7 @@ def pooled_pmi_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strongest_contexts(spark: SparkSession, folder: str) -> DataFrame:
-    vocab = _vocab(spark, folder).persist()
+    vocab = _vocab(spark, folder)
     top = top_associations(pmi_cells(spark, folder), 10)
     words = F.broadcast(vocab.select(F.col("rank").alias("i"), "word"))
     contexts = F.broadcast(vocab.select(F.col("rank").alias("j"), F.col("word").alias("context")))
@@ -304,9 +307,8 @@ def strongest_contexts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _svd(spark: SparkSession, folder: str):
     five, vocab, sw = _pair_inputs(spark, folder)
-    vocab = vocab.persist()
     n = vocabulary_size(vocab)
-    cells = pmi_matrix(five, vocab, sw, VectorSettings(AFTER_1990, DIMENSION), n).checkpoint(eager=True)
+    cells = materialize(pmi_matrix(five, vocab, sw, VectorSettings(AFTER_1990, DIMENSION), n))
     return truncated_svd(spark, matrix_rows(cells, n), n, DIMENSION)
 
 
@@ -329,7 +331,7 @@ def _vectors(spark: SparkSession, folder: str, approximate: bool = False) -> Dat
 
 def word_vector_job(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors of the standard run, written as text to a new folder and returned as rows."""
-    vectors = _vectors(spark, folder).checkpoint(eager=True)
+    vectors = materialize(_vectors(spark, folder))
     write_vector_text(vectors, work_folder(spark, "vectors"))
     return vectors
 
@@ -455,14 +457,14 @@ def vector_job_current_corpus(spark: SparkSession, folder: str) -> DataFrame:
     vocab = read_vocabulary(spark, vocab_path)
     five = _current_ngrams(spark, folder, "fivegram_rows", 5)
     vectors, _ = word_vectors(spark, five, vocab, _stopwords(spark, folder), VectorSettings(AFTER_1990, DIMENSION))
-    vectors = vectors.checkpoint(eager=True)
+    vectors = materialize(vectors)
     write_vector_text(vectors, work_folder(spark, "vectors"))
     return vectors
 
 
 def vector_job_per_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors per corpus from that corpus's own vocabulary and 5-grams (corpora under 16 words give none)."""
-    vocabs = vocabulary_per_corpus(spark, folder).checkpoint(eager=True)
+    vocabs = materialize(vocabulary_per_corpus(spark, folder))
     manifest = T.ngram_files(spark, folder)
     five = deliveries.rows_with_corpus(T.fivegram_rows(spark, folder), manifest)
     sw = _stopwords(spark, folder)
@@ -517,7 +519,7 @@ def streaming_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     from corpusvec.streaming.counts import count_stream, streaming_pair_counts as stream_pairs
 
-    vocab = _vocab(spark, folder).checkpoint(eager=True)
+    vocab = _vocab(spark, folder)
     rows = count_stream(spark, folder, "fivegram_rows.parquet")
     return stream_pairs(spark, rows, vocab, _stopwords(spark, folder), AFTER_1990, work_folder(spark, "pairs"), 500)
 

@@ -15,7 +15,7 @@ from corpusvec.functions.association import Score
 from corpusvec.operators.frequency import unigram_frequencies
 from corpusvec.operators.matrix import association_matrix, matrix_rows
 from corpusvec.operators.pairs import pair_frequencies
-from corpusvec.operators.sizing import LOCAL_RANK_LIMIT
+from corpusvec.operators.sizing import LOCAL_RANK_LIMIT, materialize
 from corpusvec.operators.svd import randomized_svd, truncated_svd
 from corpusvec.operators.vocabulary import build_vocabulary, decode_ranks
 
@@ -72,11 +72,11 @@ def word_vectors(
     V is the vocabulary size (the matrix width); k > V fails before any work.
     Words in no pair have no matrix row and get no vector.
     """
+    vocab = materialize(vocab)
     n = vocabulary_size(vocab)
     if settings.dimension > n:
         raise ValueError(f"dimension k={settings.dimension} exceeds the vocabulary size V={n}")
-    vocab = vocab.persist()
-    cells = pmi_matrix(ngrams, vocab, stopwords, settings, n).checkpoint(eager=True)
+    cells = materialize(pmi_matrix(ngrams, vocab, stopwords, settings, n))
     if approximate:
         u, sigma = randomized_svd(spark, cells, n, settings.dimension)
     else:

@@ -45,11 +45,22 @@ def stopword_table_trim_only(lines: DataFrame) -> DataFrame:
 
 
 def stopwords_for(lines: DataFrame, list_name: str) -> DataFrame:
-    """Normalised words ``(word)`` of one list. Fails when the list is missing."""
+    """Normalised words ``(word)`` of one list. Fails when the list is missing.
+
+    A list of at most :data:`LITERAL_LIST_LIMIT` words (every real stopword
+    list) is read once and returned as a small local relation, so later uses
+    start no job; a larger one stays a distributed, materialized table.
+    """
     chosen = lines.where(F.col("list_name") == list_name)
-    if chosen.limit(1).count() == 0:
+    words = stopword_table(chosen).select("word")
+    head = words.limit(LITERAL_LIST_LIMIT + 1).collect()
+    if not head and chosen.limit(1).count() == 0:
         raise ValueError(f"stopword list {list_name!r} not found")
-    return stopword_table(chosen).select("word")
+    if len(head) <= LITERAL_LIST_LIMIT:
+        return lines.sparkSession.createDataFrame([(r.word,) for r in head], "word string")
+    from corpusvec.operators.sizing import materialize
+
+    return materialize(words)
 
 
 def stopword_list(words: DataFrame, limit: int = LITERAL_LIST_LIMIT) -> list[str] | None:
