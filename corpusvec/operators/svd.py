@@ -56,23 +56,46 @@ def fix_signs(u: DataFrame, decimals: int = 9) -> DataFrame:
     return flipped.drop("_s")
 
 
-def truncated_svd(
-    spark: SparkSession, rows: DataFrame, n: int, k: int, rcond: float = RCOND
-) -> tuple[DataFrame, list[float]]:
-    """Top-k left singular vectors and singular values of an n x n matrix given by sparse rows.
+#: Largest V solved as one dense symmetric eigenproblem (at most 32 MB of doubles).
+DENSE_LIMIT = 2048
+
+
+def _sign_rule(u: np.ndarray, decimals: int = 9) -> np.ndarray:
+    """Columns flipped so each one's largest |entry| (at ``decimals``, lowest row on ties) is positive."""
+    out = u.copy()
+    for c in range(u.shape[1]):
+        mags = np.round(np.abs(u[:, c]), decimals)
+        row = int(np.flatnonzero(mags == mags.max())[0])
+        if u[row, c] < 0:
+            out[:, c] = -u[:, c]
+    return out
+
 
-    ``rows`` is ``(i, size, indices, values)`` as built by
-    :func:`corpusvec.operators.matrix.matrix_rows`. Components whose singular
-    value is below ``rcond`` times the largest are dropped, so fewer than k
-    may come back. Returns ``(U as (i, u array<double>), singular values)``.
+def _dense_eig(spark: SparkSession, cells: DataFrame, n: int, k: int, rcond: float):
+    """Exact top-k singular pairs of a symmetric matrix with V <= DENSE_LIMIT.
+
+    The cells (at most V^2 of them) arrive through Arrow; ``eigh`` of M gives
+    |eigenvalues| as singular values and eigenvectors as left singular
+    vectors, without squaring the condition number as the Gram route does.
     """
+    pdf = cells.select("i", "j", "value").toPandas()
+    m = np.zeros((n, n))
+    m[pdf["i"].to_numpy(), pdf["j"].to_numpy()] = pdf["value"].to_numpy()
+    w, v = np.linalg.eigh((m + m.T) / 2.0)
+    order = np.argsort(-np.abs(w), kind="stable")[:k]
+    sigma = np.abs(w[order])
+    keep = sigma >= rcond * sigma[0] if len(sigma) and sigma[0] > 0 else np.zeros(len(sigma), bool)
+    u = _sign_rule(v[:, order[keep]])
+    rows = [(int(i), [float(x) for x in u[i]]) for i in np.unique(pdf["i"].to_numpy())]
+    return spark.createDataFrame(rows, "i bigint, u array<double>"), [float(x) for x in sigma[keep]]
+
+
+def _arpack(spark: SparkSession, rows: DataFrame, n: int, k: int, rcond: float):
+    """MLlib ``computeSVD`` on cached sparse rows: distributed matrix-vector passes, O(V k) driver memory."""
     from pyspark.mllib.linalg import Vectors
     from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
 
-    _check_k(k, n)
     cells = rows.select(F.sum(F.size("indices"))).first()[0] or 0
-    if cells == 0:
-        return spark.createDataFrame([], "i bigint, u array<double>"), []
     parts = max(1, min(64, math.ceil(cells / 200_000)))
     rdd = (
         rows.coalesce(parts)
@@ -80,17 +103,36 @@ def truncated_svd(
         .cache()
     )
     try:
-        matrix = IndexedRowMatrix(rdd, n, n)
-        svd = matrix.computeSVD(k, computeU=True, rCond=rcond)
-        sigma = [float(s) for s in svd.s.toArray()]
+        svd = IndexedRowMatrix(rdd, n, n).computeSVD(k, computeU=True, rCond=rcond)
+        sigma = [float(x) for x in svd.s.toArray()]
         u_rows = svd.U.rows.map(lambda r: (int(r.index), [float(x) for x in r.vector.toArray()]))
-        u = spark.createDataFrame(u_rows, "i bigint, u array<double>")
-        u = materialize(fix_signs(u))
+        u = materialize(fix_signs(spark.createDataFrame(u_rows, "i bigint, u array<double>")))
     finally:
         rdd.unpersist()
     return u, sigma
 
 
+def truncated_svd(
+    spark: SparkSession, cells: DataFrame, n: int, k: int, rcond: float = RCOND, method: str = "auto"
+) -> tuple[DataFrame, list[float]]:
+    """Top-k left singular vectors and singular values of a symmetric n x n matrix given by cells.
+
+    ``cells`` is ``(i, j, value)``. Components whose singular value is below
+    ``rcond`` times the largest are dropped, so fewer than k may come back.
+    ``method``: ``dense`` (one symmetric eigenproblem, V <= DENSE_LIMIT),
+    ``arpack`` (MLlib's distributed solver), or ``auto`` to pick by V.
+    Returns ``(U as (i, u array<double>) for rows with a cell, singular values)``.
+    """
+    from corpusvec.operators.matrix import matrix_rows
+
+    _check_k(k, n)
+    if cells.limit(1).count() == 0:
+        return spark.createDataFrame([], "i bigint, u array<double>"), []
+    if method == "dense" or (method == "auto" and n <= DENSE_LIMIT):
+        return _dense_eig(spark, cells, n, k, rcond)
+    return _arpack(spark, matrix_rows(cells, n), n, k, rcond)
+
+
 def _gaussian_block(spark: SparkSession, n: int, l: int, seed: int) -> DataFrame:
     """A deterministic n x l standard normal block ``(j, c, w)`` via Box-Muller on hashes."""
     base = spark.range(n).select(F.col("id").alias("j"), F.explode(F.sequence(F.lit(0), F.lit(l - 1))).alias("c"))

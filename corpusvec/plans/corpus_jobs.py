@@ -309,7 +309,7 @@ def _svd(spark: SparkSession, folder: str):
     five, vocab, sw = _pair_inputs(spark, folder)
     n = vocabulary_size(vocab)
     cells = materialize(pmi_matrix(five, vocab, sw, VectorSettings(AFTER_1990, DIMENSION), n))
-    return truncated_svd(spark, matrix_rows(cells, n), n, DIMENSION)
+    return truncated_svd(spark, cells, n, DIMENSION)
 
 
 def left_singular_vectors(spark: SparkSession, folder: str) -> DataFrame:

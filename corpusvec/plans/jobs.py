@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpusvec.functions.association import Score
 from corpusvec.operators.frequency import unigram_frequencies
-from corpusvec.operators.matrix import association_matrix, matrix_rows
+from corpusvec.operators.matrix import association_matrix
 from corpusvec.operators.pairs import pair_frequencies
 from corpusvec.operators.sizing import LOCAL_RANK_LIMIT, materialize
 from corpusvec.operators.svd import randomized_svd, truncated_svd
@@ -80,7 +80,7 @@ def word_vectors(
     if approximate:
         u, sigma = randomized_svd(spark, cells, n, settings.dimension)
     else:
-        u, sigma = truncated_svd(spark, matrix_rows(cells, n), n, settings.dimension)
+        u, sigma = truncated_svd(spark, cells, n, settings.dimension)
     bound = n if n <= LOCAL_RANK_LIMIT else None
     vectors = decode_ranks(u, vocab, "i", bound).select("word", F.col("i").alias("rank"), F.col("u").alias("vector"))
     return vectors, sigma

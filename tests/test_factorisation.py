@@ -2,7 +2,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpusvec.operators.matrix import matrix_rows
 from corpusvec.operators.neighbours import nearest_neighbours
 from corpusvec.operators.svd import randomized_svd, truncated_svd
 from corpusvec.plans import corpus_jobs as J
@@ -29,9 +28,10 @@ def _signed(u):
     return out
 
 
-def test_exact_svd_agrees_with_numpy(spark, matrix):
+@pytest.mark.parametrize("method", ["dense", "arpack"])
+def test_exact_svd_agrees_with_numpy(spark, matrix, method):
     cells, n, dense = matrix
-    u, sigma = truncated_svd(spark, matrix_rows(cells, n), n, 16)
+    u, sigma = truncated_svd(spark, cells, n, 16, method=method)
     s = np.linalg.svd(dense, compute_uv=False)
     assert np.allclose(sigma, s[: len(sigma)], rtol=1e-8)
     assert all(a >= b for a, b in zip(sigma, sigma[1:]))
@@ -65,7 +65,7 @@ def test_randomized_svd_is_close(spark, matrix):
 def test_k_above_vocabulary_fails(spark, matrix):
     cells, n, _ = matrix
     with pytest.raises(ValueError):
-        truncated_svd(spark, matrix_rows(cells, n), n, n + 1)
+        truncated_svd(spark, cells, n, n + 1)
 
 
 def test_nearest_neighbours_brute_force(spark):
