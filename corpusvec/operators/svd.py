@@ -142,7 +142,12 @@ def _gaussian_block(spark: SparkSession, n: int, l: int, seed: int) -> DataFrame
 
 
 def _multiply(cells: DataFrame, block: DataFrame) -> DataFrame:
-    """Sparse cells ``(i, j, value)`` times a dense block ``(j, c, w)``: ``(j=i, c, w)``."""
+    """Sparse cells ``(i, j, value)`` times a dense block ``(j, c, w)``: ``(j=i, c, w)``.
+
+    A join on the inner index and a sum per ``(i, c)`` with map-side partial
+    aggregation; the block is n x l, so the shuffle carries at most
+    (stored cells) x l partial products.
+    """
     prod = cells.join(block, "j").groupBy("i", "c").agg(F.sum(F.col("value") * F.col("w")).alias("w"))
     return prod.withColumnRenamed("i", "j")
 
@@ -168,14 +173,10 @@ def _apply_small(spark: SparkSession, block: DataFrame, mat: np.ndarray) -> Data
     return prod.withColumnRenamed("b", "c")
 
 
-def _orthonormalize(spark: SparkSession, block: DataFrame) -> DataFrame:
-    """Cholesky QR: Q = Y R^-1 with R from the l x l Gram matrix (re-run once for accuracy)."""
-    for _ in range(2):
-        g = _gram(block)
-        g = g + np.eye(g.shape[0]) * 1e-12 * max(1.0, float(np.trace(g)))
-        r = np.linalg.cholesky(g).T
-        block = materialize(_apply_small(spark, block, np.linalg.inv(r)))
-    return block
+def _small_inverse_factor(g: np.ndarray) -> np.ndarray:
+    """S with S^T G S = I (Cholesky of the small Gram matrix), so Y S has orthonormal columns."""
+    g = (g + g.T) / 2.0 + np.eye(g.shape[0]) * 1e-13 * max(1.0, float(np.trace(g)))
+    return np.linalg.inv(np.linalg.cholesky(g).T)
 
 
 def randomized_svd(
@@ -183,36 +184,38 @@ def randomized_svd(
     cells: DataFrame,
     n: int,
     k: int,
-    oversample: int = 10,
+    oversample: int = 12,
     power_iterations: int = 3,
     seed: int = 17,
     rcond: float = RCOND,
 ) -> tuple[DataFrame, list[float]]:
     """Approximate top-k singular pairs of a symmetric n x n matrix given as cells ``(i, j, value)``.
 
-    Randomized subspace iteration for a symmetric matrix: Y = M^q Omega,
-    orthonormalised between steps; then the l x l projection T = Q^T M Q is
-    diagonalised on the driver, and U = Q S. Singular values are |eigenvalues|.
+    Randomized subspace iteration (Halko, Martinsson and Tropp, 2011) for a
+    symmetric matrix. Only the tall block Y (n x l, l = k + oversample) lives
+    on the cluster; the orthonormalising factors are l x l matrices kept on the
+    driver and folded into the next product, so each power step is one
+    sparse-dense product and one l x l Gram aggregation. The l x l projection
+    T = Q^T M Q is diagonalised on the driver; U = Q S, singular values are
+    |eigenvalues|.
     """
     _check_k(k, n)
     l = min(n, k + oversample)
-    m = cells.select("i", "j", "value").persist()
-    try:
-        q = _orthonormalize(spark, _gaussian_block(spark, n, l, seed))
-        for _ in range(power_iterations):
-            q = _orthonormalize(spark, _multiply(m, q))
-        z = _multiply(m, q)
-        t = _gram(q, z)
-        t = (t + t.T) / 2.0
-        theta, s = np.linalg.eigh(t)
-        order = np.argsort(-np.abs(theta))[:k]
-        sigma = [float(abs(theta[o])) for o in order]
-        keep = [idx for idx, o in enumerate(order) if sigma[idx] >= rcond * sigma[0]]
-        s_k = s[:, order[keep]]
-        u_block = _apply_small(spark, q, s_k)
-        u = u_block.groupBy(F.col("j").alias("i")).agg(F.sort_array(F.collect_list(F.struct("c", "w"))).alias("_u"))
-        u = u.select("i", F.transform("_u", lambda e: e["w"]).alias("u"))
-        u = materialize(fix_signs(u))
-    finally:
-        m.unpersist()
-    return u, [sigma[idx] for idx in keep]
+    m = cells.select("i", "j", "value")
+    y = materialize(_multiply(m, _gaussian_block(spark, n, l, seed)), "sketch")
+    for _ in range(power_iterations):
+        factor = _small_inverse_factor(_gram(y))
+        y = materialize(_multiply(m, _apply_small(spark, y, factor)), "sketch")
+    factor = _small_inverse_factor(_gram(y))
+    q_lazy = _apply_small(spark, y, factor)
+    z = _multiply(m, q_lazy)
+    t = factor.T @ _gram(y, z)
+    t = (t + t.T) / 2.0
+    theta, vecs = np.linalg.eigh(t)
+    order = np.argsort(-np.abs(theta))[:k]
+    sigma = [float(abs(theta[o])) for o in order]
+    keep = [idx for idx, o in enumerate(order) if sigma[idx] >= rcond * sigma[0]]
+    u_block = _apply_small(spark, y, factor @ vecs[:, order[keep]])
+    u = u_block.groupBy(F.col("j").alias("i")).agg(F.sort_array(F.collect_list(F.struct("c", "w"))).alias("_u"))
+    u = u.select("i", F.transform("_u", lambda e: e["w"]).alias("u"))
+    return materialize(fix_signs(u)), [sigma[idx] for idx in keep]
