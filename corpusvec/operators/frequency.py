@@ -122,3 +122,26 @@ def unigram_frequencies(
     """Word probability p(x): predicate -> whole-field word -> stopwords -> count -> band -> frequency."""
     records = unigram_records(apply_predicate(ngrams, where), stopwords)
     return keyed_frequencies(records, ["word"], "occurrences", min_count, max_count)
+
+
+def yearly_share(records: DataFrame, words: DataFrame, words_bound: int | None = None) -> DataFrame:
+    """Each listed word's share of its year's total weight: ``(word, year, cnt, year_total, share)``.
+
+    ``records`` is ``(word, year, occurrences)``. The year totals cover every
+    record (all words, not only the listed ones) and are one small aggregation;
+    the listed words are a semi-join, broadcast when ``words_bound`` proves
+    the list small. Years whose total is 0 give no rows.
+    """
+    from corpusvec.operators.sizing import broadcast_if_bounded
+
+    totals = weighted_count(records, ["year"]).withColumnRenamed("cnt", "year_total")
+    listed = records.join(broadcast_if_bounded(words.select("word"), words_bound), "word", "left_semi")
+    counts = weighted_count(listed, ["word", "year"])
+    return (
+        counts.join(totals, "year")
+        .where(F.col("year_total") != 0)
+        .select(
+            "word", "year", "cnt", "year_total",
+            (F.col("cnt").cast("double") / F.col("year_total").cast("double")).alias("share"),
+        )
+    )

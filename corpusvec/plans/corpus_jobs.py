@@ -185,6 +185,15 @@ def word_year_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def vocabulary_year_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-by-year share of each vocabulary word in all words of that year, after 1990."""
+    from corpusvec.operators.frequency import yearly_share
+
+    sw = _stopwords(spark, folder)
+    records = _records_with(apply_predicate(T.onegram_rows(spark, folder), AFTER_1990), sw, ["year"])
+    return yearly_share(records, _vocab(spark, folder, sw), 500)
+
+
 def large_vocabulary_cut(spark: SparkSession, folder: str) -> DataFrame:
     """A 20,000-word cap on 20 < cnt < 5,000,000 after 1990."""
     freqs = unigram_frequencies(T.onegram_rows(spark, folder), _stopwords(spark, folder), AFTER_1990, 20, 5_000_000)

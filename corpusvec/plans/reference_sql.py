@@ -29,6 +29,7 @@ STATEMENTS = {
     "keyed_frequencies": "token_frequencies",
     "word_year_frequencies": "word_year_frequencies",
     "vocab_top_k": "large_vocabulary_cut",
+    "vocabulary_year_share": "vocabulary_year_share",
     "vocab_rank": "word_ranks",
     "vocabulary_job": "vocabulary",
     "vocab_write": "vocabulary",
