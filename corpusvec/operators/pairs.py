@@ -39,24 +39,25 @@ def ngram_tokens(ngrams: DataFrame, stopwords: DataFrame | None = None) -> DataF
     return rebuilt.select("ngram", F.transform("_t", lambda s: s["word"]).alias("tokens"))
 
 
-def skipgram_records(ngrams: DataFrame, stopwords: DataFrame | None = None) -> DataFrame:
-    """``(w1, w2, year, occurrences)``: every ordered pair ``i < j`` of each row's tokens.
+def skipgram_records(ngrams: DataFrame, stopwords: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(w1, w2, year, occurrences, keep...)``: every ordered pair ``i < j`` of each row's tokens.
 
-    Tokens are normalised and stopwords removed first; the row's weight and
-    year ride along unchanged, so the output is a multiset with one row per
-    pair occurrence. Fewer than two tokens give nothing.
+    Tokens are normalised and stopwords removed first; the row's weight, year
+    and any ``keep`` columns ride along unchanged, so the output is a multiset
+    with one row per pair occurrence. Fewer than two tokens give nothing.
     """
     rows = ngrams.where(F.col("ngram").isNotNull())
+    carried = ["year", "occurrences", *keep]
     words = stopword_list(stopwords) if stopwords is not None else []
     if words is not None:
-        tokens = rows.select(remove_stopwords(tokenize("ngram"), words).alias("_t"), "year", "occurrences")
-        return tokens.select(F.inline(skipgram_pairs(F.col("_t"))), "year", "occurrences")
+        tokens = rows.select(remove_stopwords(tokenize("ngram"), words).alias("_t"), *carried)
+        return tokens.select(F.inline(skipgram_pairs(F.col("_t"))), *carried)
     # Pairs among non-stopword tokens are exactly the pairs whose two words are not stopwords.
-    tokens = rows.select(tokenize("ngram").alias("_t"), "year", "occurrences")
-    pairs = tokens.select(F.inline(skipgram_pairs(F.col("_t"))), "year", "occurrences")
+    tokens = rows.select(tokenize("ngram").alias("_t"), *carried)
+    pairs = tokens.select(F.inline(skipgram_pairs(F.col("_t"))), *carried)
     stop = stopwords.select("word").distinct()
     pairs = pairs.join(stop.withColumnRenamed("word", "w1"), "w1", "left_anti")
-    return pairs.join(stop.withColumnRenamed("word", "w2"), "w2", "left_anti").select("w1", "w2", "year", "occurrences")
+    return pairs.join(stop.withColumnRenamed("word", "w2"), "w2", "left_anti").select("w1", "w2", *carried)
 
 
 def _vocab_side(vocab: DataFrame, suffix: str, vocab_bound: int | None) -> DataFrame:

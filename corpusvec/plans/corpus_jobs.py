@@ -472,18 +472,28 @@ def vector_job_current_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vector_job_per_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Vectors per corpus from that corpus's own vocabulary and 5-grams (corpora under 16 words give none)."""
+    """Vectors per corpus from that corpus's own vocabulary and 5-grams (corpora under 16 words give none).
+
+    One pass over the 5-grams builds every corpus's matrix cells, keyed by
+    corpus; only the per-corpus factorisations (V x V each) run one by one.
+    """
+    from corpusvec.plans.grouped import grouped_pmi_cells
+
+    sw = _stopwords(spark, folder)
     vocabs = materialize(vocabulary_per_corpus(spark, folder))
+    sizes = {r["corpus"]: r["count"] for r in vocabs.groupBy("corpus").count().collect()}
     manifest = T.ngram_files(spark, folder)
-    five = deliveries.rows_with_corpus(T.fivegram_rows(spark, folder), manifest)
-    sw = _stopwords(spark, folder)
-    sizes = vocabs.groupBy("corpus").count().where(F.col("count") >= DIMENSION).collect()
+    five = apply_predicate(deliveries.rows_with_corpus(T.fivegram_rows(spark, folder), manifest), AFTER_1990)
+    pairs = skipgram_records(five, sw, keep=("corpus",))
+    cells = materialize(grouped_pmi_cells(pairs, vocabs, ["corpus"], sum(sizes.values())))
     parts = []
-    for row in sorted(sizes, key=lambda r: r["corpus"]):
-        vocab = vocabs.where(F.col("corpus") == row["corpus"]).drop("corpus")
-        rows = five.where(F.col("corpus") == row["corpus"])
-        vectors, _ = word_vectors(spark, rows, vocab, sw, VectorSettings(AFTER_1990, DIMENSION))
-        parts.append(vectors.select(F.lit(row["corpus"]).alias("corpus"), "word", "rank", "vector"))
+    for corpus in sorted(c for c, n in sizes.items() if n >= DIMENSION):
+        n = sizes[corpus]
+        u, _ = truncated_svd(spark, cells.where(F.col("corpus") == corpus).drop("corpus"), n, DIMENSION)
+        words = vocabs.where(F.col("corpus") == corpus).select(F.col("rank").alias("i"), "word")
+        parts.append(
+            u.join(words, "i").select(F.lit(corpus).alias("corpus"), "word", F.col("i").alias("rank"), F.col("u").alias("vector"))
+        )
     if not parts:
         return spark.createDataFrame([], "corpus string, word string, rank bigint, vector array<double>")
     out = parts[0]

@@ -97,3 +97,23 @@ def test_word_vectors_have_unit_columns(spark, small):
     for w, v in ref.items():
         assert np.allclose(parsed[w], v, rtol=1e-6, atol=1e-12)
     assert vectors.where(F.size("vector") != mat.shape[1]).count() == 0
+
+
+def test_per_corpus_vectors_match_single_corpus_runs(spark, small):
+    from corpusvec.operators import deliveries
+    from corpusvec.plans.jobs import VectorSettings, word_vectors
+    from corpusvec.sources import tables as T
+
+    got = {(r.corpus, r.word): (r.rank, r.vector) for r in J.vector_job_per_corpus(spark, small).collect()}
+    vocabs = J.vocabulary_per_corpus(spark, small)
+    five = deliveries.rows_with_corpus(T.fivegram_rows(spark, small), T.ngram_files(spark, small))
+    sw = J._stopwords(spark, small)
+    expected = {}
+    for c in [r.corpus for r in vocabs.groupBy("corpus").count().where("count >= 16").collect()]:
+        vocab = vocabs.where(F.col("corpus") == c).drop("corpus")
+        vectors, _ = word_vectors(spark, five.where(F.col("corpus") == c), vocab, sw, VectorSettings("year > 1990", 16))
+        expected.update({(c, r.word): (r.rank, r.vector) for r in vectors.collect()})
+    assert set(got) == set(expected)
+    for key, (rank, vec) in expected.items():
+        assert got[key][0] == rank
+        assert np.allclose(got[key][1], vec, atol=1e-8)
