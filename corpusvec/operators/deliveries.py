@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusvec.functions.text import normalize_token
+from corpusvec.operators.sizing import materialize
 
 
 def replaced_files(manifest: DataFrame) -> DataFrame:
@@ -52,11 +53,15 @@ def redelivery_diff(rows: DataFrame, manifest: DataFrame) -> DataFrame:
         links.select(F.col("old_file_id").alias("file_id"))
     ).distinct()
     mine = rows.join(involved, "file_id", "left_semi")
-    per_key = mine.groupBy("file_id", "ngram", "year").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sort_array(F.collect_list(F.struct("occurrences", "pages", "books"))).alias("ms"),
+    # One scan of the involved files: the per-key multisets feed both sides and the row counts.
+    per_key = materialize(
+        mine.groupBy("file_id", "ngram", "year").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sort_array(F.collect_list(F.struct("occurrences", "pages", "books"))).alias("ms"),
+        ),
+        "redelivery",
     )
-    sizes = mine.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
+    sizes = per_key.groupBy("file_id").agg(F.sum("n").alias("rows"))
     old = links.join(per_key.withColumnRenamed("file_id", "old_file_id"), "old_file_id").select(
         "new_file_id", F.col("ngram").alias("o_ngram"), F.col("year").alias("o_year"), F.col("ms").alias("o_ms")
     )
@@ -73,7 +78,7 @@ def redelivery_diff(rows: DataFrame, manifest: DataFrame) -> DataFrame:
         F.coalesce("new_file_id", "n_file").alias("new_file_id"),
         F.col("o_ms").isNotNull().alias("in_old"),
         F.col("n_ms").isNotNull().alias("in_new"),
-        (F.col("o_ms") == F.col("n_ms")).alias("equal"),
+        F.col("o_ms").eqNullSafe(F.col("n_ms")).alias("equal"),
     )
     counts = both.groupBy("new_file_id").agg(
         F.count(F.when(F.col("in_old") & F.col("in_new") & F.col("equal"), 1)).alias("same"),

@@ -45,29 +45,30 @@ class CountMinSketch:
         )
         return exploded.groupBy("r", "b").agg(F.sum("w").alias("s"))
 
-    def table(self, records: DataFrame, weight: str) -> Column:
-        """The sketch as one dense ``array<bigint>`` of ``depth * width`` sums (a scalar subquery).
+    def estimates(self, keys: DataFrame, cells: DataFrame) -> DataFrame:
+        """Estimates ``(keys..., cnt_estimate)`` for distinct keys: the minimum of their d probed cells.
 
-        Its size is fixed by epsilon and delta, not by the data, so every task
-        can probe it locally.
+        The cells table has at most ``depth * width`` rows, a size fixed by
+        epsilon and delta, so it is broadcast.
         """
-        cells = self.cells(records, weight)
-        spark = records.sparkSession
-        grid = spark.range(self.depth * self.width).select(
-            (F.col("id") / self.width).cast("int").alias("r"), (F.col("id") % self.width).alias("b"), "id"
+        probes = keys.select(
+            *self.keys,
+            F.inline(F.array(*[F.struct(F.lit(r).alias("r"), self._bucket(r).alias("b")) for r in range(self.depth)])),
         )
-        dense = grid.join(cells, ["r", "b"], "left").select("id", F.coalesce("s", F.lit(0)).alias("s"))
-        return dense.agg(
-            F.transform(F.sort_array(F.collect_list(F.struct("id", "s"))), lambda e: e["s"]).alias("t")
-        ).scalar()
+        return probes.join(F.broadcast(cells), ["r", "b"]).groupBy(*self.keys).agg(F.min("s").alias("cnt_estimate"))
+
+    def heavy_rows(self, records: DataFrame, cells: DataFrame, floor: Column) -> DataFrame:
+        """Records whose key has an estimate of at least ``floor``: every probed cell reaches it.
 
-    def estimate(self, table_col: str) -> Column:
-        """Per-row estimate for the key columns: the minimum over hash rows of the probed cells."""
-        probes = [
-            F.element_at(F.col(table_col), (F.lit(r * self.width) + self._bucket(r) + 1).cast("int"))
-            for r in range(self.depth)
-        ]
-        return F.least(*probes)
+        One broadcast semi-join per hash row against that row's heavy buckets,
+        all in the scan stage.
+        """
+        heavy = cells.where(F.col("s") >= floor)
+        out = records
+        for r in range(self.depth):
+            buckets = F.broadcast(heavy.where(F.col("r") == r).select(F.col("b").alias(f"_b{r}")))
+            out = out.join(buckets, self._bucket(r) == F.col(f"_b{r}"), "left_semi")
+        return out
 
 
 def approx_top_k(
@@ -81,22 +82,25 @@ def approx_top_k(
 ) -> DataFrame:
     """Approximate top-k keys by summed weight: ``(key, cnt_estimate)``, at most k rows.
 
-    Pass one builds the sketch and the exact total T; pass two probes it for
-    every record and keeps keys whose estimate reaches ``epsilon * T`` (at most
-    about ``1 / epsilon`` of them), then takes the k largest estimates, ties by
-    key. Every estimate is within ``epsilon * T`` of the true count with
-    probability ``1 - delta`` per key.
+    Pass one builds the sketch; the total T is the sum of any one hash row of
+    it. Pass two keeps only records whose key reaches ``epsilon * T`` in every
+    hash row (broadcast semi-joins on heavy buckets, no shuffle), so at most
+    about ``1 / epsilon`` distinct keys survive; their estimates come from the
+    sketch and the k largest are kept, ties by key. Every estimate is within
+    ``epsilon * T`` of the true count with probability ``1 - delta`` per key.
     """
+    from corpusvec.operators.sizing import materialize
+
     sketch = CountMinSketch([key], epsilon, delta)
     recs = records.select(key, F.coalesce(F.col(weight), F.lit(0)).cast("bigint").alias("_w"))
-    total = recs.agg(F.coalesce(F.sum("_w"), F.lit(0))).scalar()
-    probed = recs.withColumn("_t", sketch.table(recs, "_w")).withColumn("cnt_estimate", sketch.estimate("_t"))
-    floor = F.lit(epsilon) * total
-    cands = probed.where(F.col("cnt_estimate") >= floor)
+    cells = materialize(sketch.cells(recs, "_w"), "sketch")
+    total = cells.where(F.col("r") == 0).agg(F.coalesce(F.sum("s"), F.lit(0))).first()[0]
+    floor = F.lit(epsilon * total)
+    candidates = sketch.heavy_rows(recs, cells, floor).select(key).distinct()
+    est = sketch.estimates(candidates, cells).where(F.col("cnt_estimate") >= floor)
     if min_count is not None:
-        cands = cands.where(F.col("cnt_estimate") > min_count)
-    distinct = cands.groupBy(key).agg(F.max("cnt_estimate").alias("cnt_estimate"))
-    return distinct.orderBy(F.col("cnt_estimate").desc(), F.col(key).asc()).limit(k)
+        est = est.where(F.col("cnt_estimate") > min_count)
+    return est.orderBy(F.col("cnt_estimate").desc(), F.col(key).asc()).limit(k)
 
 
 def approx_counts(records: DataFrame, keys: Sequence[str], weight: str, epsilon: float = 1e-4, delta: float = 0.01) -> DataFrame:
@@ -105,7 +109,9 @@ def approx_counts(records: DataFrame, keys: Sequence[str], weight: str, epsilon:
     Negative weights are clipped to 0 in the sketch, so a key whose weights
     are all non-negative is never under-counted.
     """
+    from corpusvec.operators.sizing import materialize
+
     sketch = CountMinSketch(keys, epsilon, delta)
     recs = records.select(*keys, F.greatest(F.coalesce(F.col(weight), F.lit(0)), F.lit(0)).cast("bigint").alias("_w"))
-    distinct = recs.select(*keys).distinct()
-    return distinct.withColumn("_t", sketch.table(recs, "_w")).select(*keys, sketch.estimate("_t").alias("cnt_estimate"))
+    cells = materialize(sketch.cells(recs, "_w"), "sketch")
+    return sketch.estimates(recs.select(*keys).distinct(), cells)
