@@ -16,6 +16,7 @@ ColumnOrName = Column | str
 
 # Everything that is not an ASCII lower-case letter is deleted after lower-casing.
 _NON_WORD = "[^a-z]"
+_NON_WORD_OR_SPACE = "[^a-z ]"
 # Leading/trailing characters at or below U+0020 (Java's String.trim rule).
 _CONTROL_EDGES = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
 
@@ -42,11 +43,11 @@ def tokenize(c: ColumnOrName) -> Column:
     together by :func:`normalize_token`. A null input gives null; an input with no
     surviving piece gives an empty array.
     """
-    pieces = F.split(_col(c), " ", -1)
-    # Inside the lambda the regex runs once per piece; empty results are filtered
-    # instead of being turned into nulls first.
-    cleaned = F.transform(pieces, lambda p: F.regexp_replace(F.lower(p), _NON_WORD, ""))
-    return F.filter(cleaned, lambda t: t != "")
+    # Lower-casing never creates or removes a space, so cleaning the whole string
+    # once (keeping spaces) and then splitting gives exactly the normalised pieces,
+    # with one regex pass per n-gram instead of one per piece.
+    cleaned = F.regexp_replace(F.lower(_col(c)), _NON_WORD_OR_SPACE, "")
+    return F.filter(F.split(cleaned, " ", -1), lambda t: t != "")
 
 
 def remove_stopwords(tokens: ColumnOrName, stopwords: Sequence[str]) -> Column:

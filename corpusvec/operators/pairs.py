@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusvec.functions.text import remove_stopwords, skipgram_pairs, tokenize
+from corpusvec.functions.text import remove_stopwords, tokenize
 from corpusvec.operators.frequency import apply_predicate, total_count
 from corpusvec.operators.sizing import broadcast_if_bounded, materialize
 from corpusvec.sources.stopwords import stopword_list
@@ -39,6 +39,18 @@ def ngram_tokens(ngrams: DataFrame, stopwords: DataFrame | None = None) -> DataF
     return rebuilt.select("ngram", F.transform("_t", lambda s: s["word"]).alias("tokens"))
 
 
+def _ordered_pairs(tokens: DataFrame, carried: list[str]) -> DataFrame:
+    """``(w1, w2, carried...)`` for every ``i < j`` of the ``_t`` token array.
+
+    Two chained position generators and a ``j > i`` filter: generators stay in
+    generated code, which is cheaper than building the pair structs with
+    nested array lambdas.
+    """
+    first = tokens.select(F.posexplode("_t").alias("_i", "w1"), "_t", *carried)
+    second = first.select("_i", "w1", F.posexplode("_t").alias("_j", "w2"), *carried)
+    return second.where(F.col("_j") > F.col("_i")).select("w1", "w2", *carried)
+
+
 def skipgram_records(ngrams: DataFrame, stopwords: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(w1, w2, year, occurrences, keep...)``: every ordered pair ``i < j`` of each row's tokens.
 
@@ -51,10 +63,10 @@ def skipgram_records(ngrams: DataFrame, stopwords: DataFrame | None = None, keep
     words = stopword_list(stopwords) if stopwords is not None else []
     if words is not None:
         tokens = rows.select(remove_stopwords(tokenize("ngram"), words).alias("_t"), *carried)
-        return tokens.select(F.inline(skipgram_pairs(F.col("_t"))), *carried)
+        return _ordered_pairs(tokens, carried)
     # Pairs among non-stopword tokens are exactly the pairs whose two words are not stopwords.
     tokens = rows.select(tokenize("ngram").alias("_t"), *carried)
-    pairs = tokens.select(F.inline(skipgram_pairs(F.col("_t"))), *carried)
+    pairs = _ordered_pairs(tokens, carried)
     stop = stopwords.select("word").distinct()
     pairs = pairs.join(stop.withColumnRenamed("word", "w1"), "w1", "left_anti")
     return pairs.join(stop.withColumnRenamed("word", "w2"), "w2", "left_anti").select("w1", "w2", *carried)
