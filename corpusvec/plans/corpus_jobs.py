@@ -550,13 +550,17 @@ def streaming_tsv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return stream_ingest(spark, lines, T.ngram_files(spark, folder), work_folder(spark, "ingest-stream"))
 
 
-def incremental_word_counts(spark: SparkSession, folder: str, files_per_run: int = 2) -> DataFrame:
-    """Count in repeated small runs until every file is counted, then return the stored state."""
+def incremental_word_counts(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
+    """Count in about ``runs`` successive runs (oldest deliveries first), then return the stored state."""
+    import math
+
     from corpusvec.plans.incremental import count_new_files, current_word_counts
 
     root = work_folder(spark, "incremental")
     rows, manifest, sw = T.onegram_rows(spark, folder), T.ngram_files(spark, folder), _stopwords(spark, folder)
-    while count_new_files(rows, manifest, sw, AFTER_1990, root, files_per_run):
+    pending = rows.select("file_id").distinct().count()
+    per_run = max(1, math.ceil(pending / runs))
+    while count_new_files(rows, manifest, sw, AFTER_1990, root, per_run):
         pass
     return current_word_counts(spark, manifest, root)
 

@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from corpusvec.operators.deliveries import replaced_files
 from corpusvec.operators.frequency import apply_predicate, unigram_records
+from corpusvec.operators.sizing import materialize
 
 
 def _stored(spark: SparkSession, root: str) -> DataFrame | None:
@@ -40,18 +41,19 @@ def count_new_files(
     todo = known.orderBy("delivered_at", "file_id")
     if max_files is not None:
         todo = todo.limit(max_files)
-    batch = [r["file_id"] for r in todo.select("file_id").collect()]
-    if not batch:
+    batch = materialize(todo.select("file_id"), "incremental-batch")
+    taken = batch.count()
+    if taken == 0:
         return 0
-    chosen = rows.where(F.col("file_id").isin(batch))
+    chosen = rows.join(batch, "file_id", "left_semi")
     records = unigram_records(apply_predicate(chosen, where), stopwords, keep=["file_id"])
     counts = records.groupBy("file_id", "word").agg(F.sum(F.coalesce("occurrences", F.lit(0))).alias("cnt"))
-    markers = spark.createDataFrame([(f, None, 0) for f in batch], "file_id bigint, word string, cnt bigint")
+    markers = batch.select("file_id", F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("cnt"))
     run = "r" + uuid.uuid4().hex
     counts.unionByName(markers).withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(
         f"{root}/counts"
     )
-    return len(batch)
+    return taken
 
 
 def current_word_counts(spark: SparkSession, manifest: DataFrame, root: str) -> DataFrame:
