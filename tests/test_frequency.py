@@ -12,27 +12,27 @@ from corpusvec.operators.frequency import (
     weighted_count,
 )
 
-REFERENCE_ROWS = [
-    ("the", 1991, 1), ("the", 1992, 1), ("Casey", 1991, 2), ("Casey", 1992, 2), ("Casey", 1892, 2), ("cnn", 1991, 2),
+HAND_CHECKED_ROWS = [
+    ("the", 1991, 1), ("the", 1992, 1), ("Harbor", 1991, 2), ("Harbor", 1992, 2), ("Harbor", 1892, 2), ("radio", 1991, 2),
 ]
 
 
 def _freqs(spark, min_count=0):
-    df = unigram_frequencies(ngram_df(spark, REFERENCE_ROWS), words_df(spark, ["the"]), "year > 1990", min_count)
+    df = unigram_frequencies(ngram_df(spark, HAND_CHECKED_ROWS), words_df(spark, ["the"]), "year > 1990", min_count)
     return {r.word: r.frequency for r in df.collect()}
 
 
-def test_reference_frequencies(spark):
+def test_hand_checked_frequencies(spark):
     got = _freqs(spark)
-    assert set(got) == {"casey", "cnn"}
-    assert got["casey"] == pytest.approx(4 / 6, abs=1e-5)
-    assert got["cnn"] == pytest.approx(2 / 6, abs=1e-5)
+    assert set(got) == {"harbor", "radio"}
+    assert got["harbor"] == pytest.approx(4 / 6, abs=1e-5)
+    assert got["radio"] == pytest.approx(2 / 6, abs=1e-5)
 
 
 def test_band_is_strict_and_keeps_denominator(spark):
     assert _freqs(spark, 5) == {}
     assert _freqs(spark, 4) == {}
-    assert _freqs(spark, 2) == {"casey": pytest.approx(4 / 6)}
+    assert _freqs(spark, 2) == {"harbor": pytest.approx(4 / 6)}
 
 
 def test_counts_are_64_bit_and_keep_negatives(spark):
@@ -55,7 +55,7 @@ def test_band_upper_bound_and_null(spark):
 
 
 def test_predicate_rejects_trailing_clause_and_unknown_column(spark):
-    df = ngram_df(spark, REFERENCE_ROWS)
+    df = ngram_df(spark, HAND_CHECKED_ROWS)
     assert apply_predicate(df, "year > 1990 AND occurrences > 1").count() == 3
     with pytest.raises(Exception):
         apply_predicate(df, "year > 1990 limit 1")
@@ -71,7 +71,7 @@ def test_predicate_three_valued_logic(spark):
 
 
 def test_repartitioning_changes_nothing(spark):
-    df = ngram_df(spark, REFERENCE_ROWS * 7)
+    df = ngram_df(spark, HAND_CHECKED_ROWS * 7)
     a = unigram_frequencies(df, words_df(spark, ["the"]), "year > 1990").orderBy("word").collect()
     b = unigram_frequencies(df.repartition(5), words_df(spark, ["the"]), "year > 1990").orderBy("word").collect()
     assert a == b

@@ -29,7 +29,7 @@ def test_remove_stopwords_keeps_repeats(spark):
     assert got == [["cat", "cat", "dog"]]
 
 
-def test_skipgrams_of_reference_sentence(spark):
+def test_skipgrams_of_sample_sentence(spark):
     sentence = "I hope that you have a good time"
     got = _one(spark, lambda c: skipgram_pairs(remove_stopwords(tokenize(c), ["i", "a", "you"])), [sentence])[0]
     pairs = [(p["w1"], p["w2"]) for p in got]
