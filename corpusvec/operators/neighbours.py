@@ -21,12 +21,22 @@ from pyspark.sql import functions as F
 _OUT = "word string, neighbour string, cosine double"
 
 
+def _no_candidates() -> pd.DataFrame:
+    # Typed empty columns: untyped empty lists become float columns, which do
+    # not convert to the string fields of the output schema.
+    return pd.DataFrame({
+        "word": pd.Series([], dtype=object),
+        "neighbour": pd.Series([], dtype=object),
+        "cosine": pd.Series([], dtype="float64"),
+    })
+
+
 def _block_top_k(k: int, decimals: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         left = pdf[pdf["side"] == 0]
         right = pdf[pdf["side"] == 1]
         if left.empty or right.empty:
-            return pd.DataFrame({"word": [], "neighbour": [], "cosine": []})
+            return _no_candidates()
         a = np.vstack(left["unit"].to_numpy())
         b = np.vstack(right["unit"].to_numpy())
         sims = a @ b.T
@@ -34,18 +44,16 @@ def _block_top_k(k: int, decimals: int):
         rw = right["word"].to_numpy()
         sims[lw[:, None] == rw[None, :]] = -np.inf
         take = min(k, len(rw))
-        out_w, out_n, out_c = [], [], []
-        rounded = np.round(sims, decimals)
+        # Columns in neighbour-word order, then one stable sort by rounded cosine
+        # descending per row: ties keep the word order.
         order_names = np.argsort(rw, kind="stable")
-        for r in range(len(lw)):
-            # Sort by rounded cosine descending, ties by neighbour word ascending.
-            row = rounded[r, order_names]
-            idx = order_names[np.lexsort((np.arange(len(row)), -row))[:take]]
-            for c in idx:
-                if np.isfinite(sims[r, c]):
-                    out_w.append(lw[r])
-                    out_n.append(rw[c])
-                    out_c.append(float(sims[r, c]))
+        rounded = np.round(sims[:, order_names], decimals)
+        cols = order_names[np.argsort(-rounded, axis=1, kind="stable")[:, :take]]
+        rows = np.repeat(np.arange(len(lw)), take)
+        cols = cols.reshape(-1)
+        best = sims[rows, cols]
+        keep = np.isfinite(best)
+        out_w, out_n, out_c = lw[rows[keep]], rw[cols[keep]], best[keep].astype(float)
         return pd.DataFrame({"word": out_w, "neighbour": out_n, "cosine": out_c})
 
     return run

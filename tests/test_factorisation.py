@@ -86,6 +86,25 @@ def test_nearest_neighbours_brute_force(spark):
     assert len(words) == 60
 
 
+def test_nearest_neighbours_ties_break_by_word(spark):
+    # Repeated directions make exact cosine ties; blocks of two words force the
+    # per-block candidates to be merged across many blocks.
+    rows = [
+        ("b", [1.0, 0.0]), ("a", [2.0, 0.0]), ("c", [1.0, 0.0]), ("d", [0.0, 3.0]),
+        ("e", [1.0, 1.0]), ("f", [-1.0, 0.0]), ("g", [0.0, 0.0]),
+    ]
+    df = spark.createDataFrame(rows, "word string, vector array<double>")
+    got = nearest_neighbours(df, 3, block_size=2).collect()
+    by_word = {}
+    for r in sorted(got, key=lambda r: (r.word, r.pos)):
+        by_word.setdefault(r.word, []).append(r.neighbour)
+    assert by_word["a"] == ["b", "c", "e"]
+    assert by_word["e"] == ["a", "b", "c"]
+    assert by_word["d"] == ["e", "a", "b"]
+    assert by_word["f"] == ["d", "e", "a"]
+    assert "g" not in by_word
+
+
 def test_word_vectors_have_unit_columns(spark, small):
     vectors = J.word_vector_job(spark, small)
     mat = np.array([r.vector for r in vectors.collect()])
