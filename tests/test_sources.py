@@ -14,6 +14,7 @@ from corpusvec.sources.tsv import ngram_tsv_scan, read_ngram_tsv, rejected_lines
 from corpusvec.sources.vector_text import write_vector_text
 from corpusvec.sources.vocab_store import read_vocabulary, write_vocabulary
 
+# Delivery lines made up for the test, deliberately broken in the ways real files can be.
 UNTIDY = [
     "four\t1991\t7\t2", "six\t1991\t1\t1\t1\t9", '" hi there\t1991\t3\t1\t1', "bad\tx\t4\t1\t1",
     "big\t1991\t3000000000\t1\t1", "\t1991\t5\t1\t1", "", "cr\t1991\t1\t1\t1\r", "dec\t1991\t40.0\t1\t1",
@@ -54,6 +55,7 @@ def test_rejects_and_strict_check(spark):
 def test_tsv_files_quoting_off_and_failfast(spark, scratch):
     path = os.path.join(scratch, "counts.tsv")
     with open(path, "w") as fh:
+        # A made-up count file: a bare quote, a good line and a non-numeric year.
         fh.write('" hi there\t1991\t3\t1\t1\nok\t1992\t2\t1\t1\nbad\tx\t4\t1\t1\n')
     rows = read_ngram_tsv(spark, path).collect()
     assert [(r.ngram, r.year) for r in rows] == [('" hi there', 1991), ("ok", 1992), ("bad", None)]
