@@ -25,8 +25,8 @@ LENGTH = 200
 SHORT = 50
 #: Bytes that are hashed or sorted in one go.
 PIECE = 1_500_000
-#: Different stretches in one file that a task sorts; beyond, their windows are matched through the shuffle.
-SORTED_STRETCHES = 256
+#: Different stretches in one file that a task sorts, as many as a piece holds; beyond, their windows are matched through the shuffle.
+SORTED_STRETCHES = 4_000
 
 _BASE = 0x9E3779B97F4A7C15
 
