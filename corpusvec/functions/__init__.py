@@ -4,7 +4,6 @@ from corpusvec.functions.text import (
     normalize_token,
     tokenize,
     remove_stopwords,
-    skipgram_pairs,
     trim_control,
 )
 from corpusvec.functions.numbers import strict_integer
@@ -14,7 +13,6 @@ __all__ = [
     "normalize_token",
     "tokenize",
     "remove_stopwords",
-    "skipgram_pairs",
     "trim_control",
     "strict_integer",
     "pmi",

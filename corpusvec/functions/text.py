@@ -18,7 +18,7 @@ ColumnOrName = Column | str
 _NON_WORD = "[^a-z]"
 _NON_WORD_OR_SPACE = "[^a-z ]"
 # Leading/trailing characters at or below U+0020 (Java's String.trim rule).
-_CONTROL_EDGES = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
+_CONTROL_EDGES = "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -63,29 +63,6 @@ def remove_stopwords(tokens: ColumnOrName, stopwords: Sequence[str]) -> Column:
     return F.filter(_col(tokens), lambda t: ~t.isin(words))
 
 
-def skipgram_pairs(tokens: ColumnOrName) -> Column:
-    """All ordered pairs ``(t_i, t_j)`` with ``i < j`` of a token array.
-
-    Returns ``array<struct<w1, w2>>`` with m(m-1)/2 elements in position order:
-    no distance limit, so ``(x, x)`` and repeated pairs occur. Fewer than two
-    tokens give an empty array. Feed it n-grams, never whole documents: the
-    pair count is quadratic in the token count.
-
-    Pass a column reference, not a computed expression: the array is read
-    once per element, so an expression here would be re-evaluated m^2 times.
-    """
-    t = _col(tokens)
-    return F.flatten(
-        F.transform(
-            t,
-            lambda a, i: F.transform(
-                F.slice(t, i + 2, F.greatest(F.size(t), F.lit(1))),
-                lambda b: F.struct(a.alias("w1"), b.alias("w2")),
-            ),
-        )
-    )
-
-
 def trim_control(c: ColumnOrName) -> Column:
     """Strip leading and trailing characters at or below U+0020 (spaces, tabs, controls)."""
     return F.regexp_replace(_col(c), _CONTROL_EDGES, "")

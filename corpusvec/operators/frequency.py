@@ -8,6 +8,7 @@ whose count lies strictly inside the band, and divide by the total.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,20 +20,28 @@ from corpusvec.sources.stopwords import stopword_list
 from corpusvec.sources.tables import NGRAM_SCHEMA
 
 
+_QUOTED = re.compile(r"'(?:[^'\\\\]|\\\\.)*'|\"(?:[^\"\\\\]|\\\\.)*\"", re.S)
+_SUBQUERY = re.compile(r"\b(?:select|table|values)\b", re.I)
+
+
 def apply_predicate(ngrams: DataFrame, where: str | Column | None) -> DataFrame:
     """Apply the job's SQL predicate (expression text or Column) before any counting.
 
     Text must be a single boolean expression over the n-gram columns; trailing
-    clauses (``year > 1990 limit 1``) and unknown columns fail at analysis time,
-    before anything runs.
+    clauses (``year > 1990 limit 1``), aliases, subqueries and unknown columns
+    fail before anything runs.
     """
     if where is None or (isinstance(where, str) and not where.strip()):
         return ngrams
     if isinstance(where, str):
+        if _SUBQUERY.search(_QUOTED.sub("''", where)):
+            raise ValueError("a predicate cannot hold a subquery")
         cond = F.expr(where)
         # Analyse against an empty relation with exactly the five n-gram columns, so
         # references to any other column fail here, before anything runs.
-        ngrams.sparkSession.createDataFrame([], NGRAM_SCHEMA).where(cond).schema
+        empty = ngrams.sparkSession.createDataFrame([], NGRAM_SCHEMA)
+        empty.where(cond).schema
+        empty.where(F.expr(f"({where}\n)")).schema  # inside parentheses an alias is a syntax error
         return ngrams.where(cond)
     return ngrams.where(where)
 

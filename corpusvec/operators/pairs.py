@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from corpusvec.functions.text import remove_stopwords, tokenize
 from corpusvec.operators.frequency import apply_predicate, total_count
 from corpusvec.operators.sizing import broadcast_if_bounded, materialize
-from corpusvec.sources.stopwords import stopword_list
+from corpusvec.sources.stopwords import LITERAL_LIST_LIMIT, stopword_list
 
 
-def ngram_tokens(ngrams: DataFrame, stopwords: DataFrame | None = None) -> DataFrame:
+def ngram_tokens(ngrams: DataFrame, stopwords: DataFrame | None = None, literal_limit: int = LITERAL_LIST_LIMIT) -> DataFrame:
     """Distinct non-null ``ngram`` values with their tokens after stopword removal.
 
     ``tokens`` keeps order and repeats of the surviving tokens. With no
@@ -27,14 +27,16 @@ def ngram_tokens(ngrams: DataFrame, stopwords: DataFrame | None = None) -> DataF
     distinct = ngrams.select("ngram").where(F.col("ngram").isNotNull()).distinct()
     if stopwords is None:
         return distinct.select("ngram", tokenize("ngram").alias("tokens"))
-    words = stopword_list(stopwords)
+    words = stopword_list(stopwords, literal_limit)
     if words is not None:
         return distinct.select("ngram", remove_stopwords(tokenize("ngram"), words).alias("tokens"))
     # A very large list: drop stopwords by joining exploded tokens, then rebuild the arrays in order.
     exploded = distinct.select("ngram", F.posexplode_outer(tokenize("ngram")).alias("pos", "word"))
-    kept = exploded.join(stopwords.select("word").distinct(), "word", "left_anti")
-    rebuilt = kept.groupBy("ngram").agg(
-        F.sort_array(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("pos", "word")))).alias("_t")
+    # Stopwords are marked, not dropped: an n-gram made of them alone keeps its row, with an empty array.
+    marked = exploded.join(stopwords.select("word", F.lit(True).alias("_stop")).distinct(), "word", "left")
+    kept = F.col("word").isNotNull() & F.col("_stop").isNull()
+    rebuilt = marked.groupBy("ngram").agg(
+        F.sort_array(F.collect_list(F.when(kept, F.struct("pos", "word")))).alias("_t")
     )
     return rebuilt.select("ngram", F.transform("_t", lambda s: s["word"]).alias("tokens"))
 
@@ -51,7 +53,9 @@ def _ordered_pairs(tokens: DataFrame, carried: list[str]) -> DataFrame:
     return second.where(F.col("_j") > F.col("_i")).select("w1", "w2", *carried)
 
 
-def skipgram_records(ngrams: DataFrame, stopwords: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+def skipgram_records(
+    ngrams: DataFrame, stopwords: DataFrame | None = None, keep: tuple[str, ...] = (), literal_limit: int = LITERAL_LIST_LIMIT
+) -> DataFrame:
     """``(w1, w2, year, occurrences, keep...)``: every ordered pair ``i < j`` of each row's tokens.
 
     Tokens are normalised and stopwords removed first; the row's weight, year
@@ -60,7 +64,7 @@ def skipgram_records(ngrams: DataFrame, stopwords: DataFrame | None = None, keep
     """
     rows = ngrams.where(F.col("ngram").isNotNull())
     carried = ["year", "occurrences", *keep]
-    words = stopword_list(stopwords) if stopwords is not None else []
+    words = stopword_list(stopwords, literal_limit) if stopwords is not None else []
     if words is not None:
         tokens = rows.select(remove_stopwords(tokenize("ngram"), words).alias("_t"), *carried)
         return _ordered_pairs(tokens, carried)

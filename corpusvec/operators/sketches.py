@@ -2,7 +2,8 @@
 
 * Distinct words: HyperLogLog++ (``approx_count_distinct``) with a relative
   standard deviation well inside the stated error.
-* Counts: a weighted Count-Min sketch (Cormode and Muthukrishnan, 2005) built
+* Most frequent words: one pass that keeps a bounded number of sums per task.
+* Pair counts: a weighted Count-Min sketch (Cormode and Muthukrishnan, 2005) built
   as a DataFrame aggregation over ``d x w`` cells, so every task keeps at most
   ``d * w`` partial sums no matter how large the input is. Estimates never
   fall below the true count when weights are non-negative, and exceed it by
@@ -13,8 +14,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,50 +59,33 @@ class CountMinSketch:
         )
         return probes.join(F.broadcast(cells), ["r", "b"]).groupBy(*self.keys).agg(F.min("s").alias("cnt_estimate"))
 
-    def heavy_rows(self, records: DataFrame, cells: DataFrame, floor: Column) -> DataFrame:
-        """Records whose key has an estimate of at least ``floor``: every probed cell reaches it.
 
-        One broadcast semi-join per hash row against that row's heavy buckets,
-        all in the scan stage.
-        """
-        heavy = cells.where(F.col("s") >= floor)
-        out = records
-        for r in range(self.depth):
-            buckets = F.broadcast(heavy.where(F.col("r") == r).select(F.col("b").alias(f"_b{r}")))
-            out = out.join(buckets, self._bucket(r) == F.col(f"_b{r}"), "left_semi")
-        return out
-
-
-def approx_top_k(
-    records: DataFrame,
-    key: str,
-    weight: str,
-    k: int,
-    epsilon: float = 1e-4,
-    delta: float = 2e-5,
-    min_count: int | None = None,
-) -> DataFrame:
-    """Approximate top-k keys by summed weight: ``(key, cnt_estimate)``, at most k rows.
-
-    Pass one builds the sketch; the total T is the sum of any one hash row of
-    it. Pass two keeps only records whose key reaches ``epsilon * T`` in every
-    hash row (broadcast semi-joins on heavy buckets, no shuffle), so at most
-    about ``1 / epsilon`` distinct keys survive; their estimates come from the
-    sketch and the k largest are kept, ties by key. Every estimate is within
-    ``epsilon * T`` of the true count with probability ``1 - delta`` per key.
-    """
-    from corpusvec.operators.sizing import materialize
+def approx_top_k(records: DataFrame, key: str, weight: str, k: int, epsilon: float = 1e-4, min_count: int | None = None) -> DataFrame:
+    """Approximate top-k keys by summed weight: ``(key, cnt_estimate)``, at most k rows, ties by key.
 
-    sketch = CountMinSketch([key], epsilon, delta)
-    recs = records.select(key, F.coalesce(F.col(weight), F.lit(0)).cast("bigint").alias("_w"))
-    cells = materialize(sketch.cells(recs, "_w"), "sketch")
-    total = cells.where(F.col("r") == 0).agg(F.coalesce(F.sum("s"), F.lit(0))).first()[0]
-    floor = F.lit(epsilon * total)
-    candidates = sketch.heavy_rows(recs, cells, floor).select(key).distinct()
-    est = sketch.estimates(candidates, cells).where(F.col("cnt_estimate") >= floor)
+    One pass with bounded memory (Misra and Gries, 1982, with weights): each
+    task holds the sums of at most ``2 / epsilon`` keys between batches. When there are
+    more, it takes the sum of the key at place ``1 / epsilon`` off every key and
+    drops those left without weight. Each such step takes as much from
+    ``1 / epsilon`` keys at once, so no estimate is more than ``epsilon`` times the
+    total weight below the true count, and none is above it.
+    """
+    capacity = math.ceil(1 / epsilon)
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = pd.Series(dtype="int64")
+        for batch in batches:
+            held = held.add(batch.groupby(key)["cnt"].sum(), fill_value=0).astype("int64")
+            if len(held) > 2 * capacity:
+                held = held - max(int(held.nlargest(capacity + 1).iloc[-1]), 0)
+                held = held[held > 0]
+        yield pd.DataFrame({key: held.index.astype(object), "cnt": held.to_numpy()})
+
+    weights = records.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias(key), F.coalesce(F.col(weight), F.lit(0)).cast("bigint").alias("cnt"))
+    sums = weights.mapInPandas(summarise, f"`{key}` string, cnt bigint").groupBy(key).agg(F.sum("cnt").alias("cnt_estimate"))
     if min_count is not None:
-        est = est.where(F.col("cnt_estimate") > min_count)
-    return est.orderBy(F.col("cnt_estimate").desc(), F.col(key).asc()).limit(k)
+        sums = sums.where(F.col("cnt_estimate") > min_count)
+    return sums.orderBy(F.col("cnt_estimate").desc(), F.col(key).asc()).limit(k)
 
 
 def approx_counts(records: DataFrame, keys: Sequence[str], weight: str, epsilon: float = 1e-4, delta: float = 0.01) -> DataFrame:

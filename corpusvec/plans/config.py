@@ -44,14 +44,19 @@ def _reject(_constant: str) -> None:
     raise ValueError("not a JSON constant")
 
 
+def _parse_int(digits: str) -> int:
+    """A JSON integer; one of more than 20 characters only has to stay beyond 64 bits."""
+    return int(digits) if len(digits) <= 20 else 2**64
+
+
 def _as_int(value) -> int | None:
+    """The value of a JSON integer or a string of digits; None for anything else and beyond 64 bits."""
     if isinstance(value, bool):
         return None
-    if isinstance(value, int):
-        return value
     if isinstance(value, str) and _DIGITS.fullmatch(value):
-        return int(value)
-    return None
+        # A 64-bit number has 19 digits at most; int() refuses texts of thousands.
+        value = int(value.lstrip("0")[:20] or "0")
+    return value if isinstance(value, int) and -(2**63) <= value < 2**63 else None
 
 
 def _text(value) -> str | None:
@@ -64,7 +69,7 @@ def validate_config(job: str | None, body: str | None) -> dict:
     """Validate one config; returns the settings columns of :data:`SETTINGS_SCHEMA`."""
     out = {"valid": False, "error": None, **_EMPTY}
     try:
-        parsed = json.loads(body, parse_constant=_reject) if body is not None else None
+        parsed = json.loads(body, parse_constant=_reject, parse_int=_parse_int) if body is not None else None
         if body is None:
             raise ValueError("empty")
     except (ValueError, TypeError):

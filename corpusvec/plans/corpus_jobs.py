@@ -53,6 +53,7 @@ from corpusvec.operators.svd import truncated_svd
 from corpusvec.operators.vocabulary import decode_ranks, vocab_rank, vocab_top_k
 from corpusvec.plans.config import run_config_validate as validate_configs
 from corpusvec.plans.grouped import grouped_vocabulary
+from corpusvec.plans.ingest import ingest_deliveries, read_accepted, read_rejects
 from corpusvec.plans.jobs import (
     VectorSettings,
     VocabularySettings,
@@ -64,7 +65,7 @@ from corpusvec.plans.jobs import (
 from corpusvec.session import work_folder
 from corpusvec.sources import tables as T
 from corpusvec.sources.stopwords import stopword_table, stopword_table_trim_only, stopwords_for
-from corpusvec.sources.tsv import accepted_lines, ngram_tsv_scan as scan_lines, rejected_lines, strict_file_check
+from corpusvec.sources.tsv import ngram_tsv_scan as scan_lines, strict_file_check
 from corpusvec.sources.vector_text import vector_lines, write_vector_text
 from corpusvec.sources.vocab_store import read_vocabulary, write_vocabulary
 
@@ -369,7 +370,10 @@ def tsv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tsv_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return rejected_lines(T.tsv_lines(spark, folder))
+    """Ingest the pending lines and return the quarantine table that the ingest wrote."""
+    root = work_folder(spark, "ingest")
+    ingest_deliveries(T.tsv_lines(spark, folder), T.ngram_files(spark, folder), root)
+    return read_rejects(spark, root)
 
 
 def tsv_strict_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,8 +382,6 @@ def tsv_strict_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def tsv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the pending deliveries into new tables and return the committed accepted rows."""
-    from corpusvec.plans.ingest import ingest_deliveries, read_accepted
-
     root = work_folder(spark, "ingest")
     ingest_deliveries(T.tsv_lines(spark, folder), T.ngram_files(spark, folder), root)
     return read_accepted(spark, root)
@@ -441,10 +443,12 @@ def vocabulary_per_decade(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current_ngrams(spark: SparkSession, folder: str, table: str, n: int) -> DataFrame:
-    """Loaded rows of unreplaced files plus accepted pending lines of unreplaced files with this ``n``."""
+    """Loaded rows of unreplaced files plus newly ingested ones with this ``n``; malformed lines go to quarantine."""
     manifest = T.ngram_files(spark, folder)
     loaded = deliveries.current_rows(T.read_table(spark, folder, table), manifest)
-    pending = accepted_lines(T.tsv_lines(spark, folder), manifest).where(F.col("n") == n)
+    root = work_folder(spark, "ingest")
+    ingest_deliveries(T.tsv_lines(spark, folder), manifest, root)
+    pending = read_accepted(spark, root).where(F.col("n") == n)
     pending = deliveries.current_rows(pending, manifest)
     cols = ["ngram", "year", "occurrences", "pages", "books", "file_id"]
     return loaded.select(*cols).unionByName(pending.select(*cols))
@@ -558,7 +562,7 @@ def incremental_word_counts(spark: SparkSession, folder: str, runs: int = 4) ->
 
     root = work_folder(spark, "incremental")
     rows, manifest, sw = T.onegram_rows(spark, folder), T.ngram_files(spark, folder), _stopwords(spark, folder)
-    pending = rows.select("file_id").distinct().count()
+    pending = manifest.where("n = 1").count()
     per_run = max(1, math.ceil(pending / runs))
     while count_new_files(rows, manifest, sw, AFTER_1990, root, per_run):
         pass

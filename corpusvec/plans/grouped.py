@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusvec.operators.frequency import count_band
-from corpusvec.operators.sizing import top_k_per_group
+from corpusvec.operators.sizing import broadcast_if_bounded, materialize, top_k_per_group
 from corpusvec.operators.vocabulary import vocab_order
 
 
@@ -25,8 +25,10 @@ def grouped_vocabulary(
     salted slice first, so one large group never lands in a single task.
     Output ``(groups..., word, cnt, frequency, rank)``.
     """
-    counts = records.groupBy(*groups, "word").agg(F.sum(F.coalesce("occurrences", F.lit(0))).alias("cnt"))
-    totals = counts.groupBy(*groups).agg(F.sum("cnt").alias("total"))
+    counts = materialize(records.groupBy(*groups, "word").agg(F.sum(F.coalesce("occurrences", F.lit(0))).alias("cnt")), "grouped-counts")
+    # The totals, a row per group, are sent to the counts, which stay where they are.
+    totals = materialize(counts.groupBy(*groups).agg(F.sum("cnt").alias("total")), "group-totals")
+    totals = broadcast_if_bounded(totals, totals.count())
     banded = (
         count_band(counts, min_count, max_count)
         .join(totals, list(groups))
@@ -46,8 +48,6 @@ def grouped_pmi_cells(pairs: DataFrame, vocabs: DataFrame, groups: Sequence[str]
     the group's own total of in-vocabulary pairs, kept when ``cnt > 0``,
     scored by PMI and mirrored, exactly as the single-corpus job does.
     """
-    from corpusvec.operators.sizing import broadcast_if_bounded
-
     keys = list(groups)
 
     def side(suffix: str) -> DataFrame:

@@ -2,10 +2,9 @@
 
 Each run counts the files not yet counted, oldest delivery first, and writes
 their per-file word counts plus one marker row per file into a new ``run=``
-partition. That single write is the commit: the processed file ids are read
-back from the same data, so counts and the record of what was counted can
-never disagree. A run that dies before committing leaves nothing, and its
-files are taken again. Counts of a replaced file are withdrawn when the
+partition. A record of the run, written last as one file, is the commit: only
+recorded runs are read, so the counts of a run that died half way never show,
+and its files are taken again. Counts of a replaced file are withdrawn when the
 stored state is read, whatever the delivery times.
 """
 
@@ -19,41 +18,47 @@ from pyspark.sql.utils import AnalysisException
 
 from corpusvec.operators.deliveries import replaced_files
 from corpusvec.operators.frequency import apply_predicate, unigram_records
-from corpusvec.operators.sizing import materialize
+
+
+#: Files that a run counts unless told otherwise.
+FILES_PER_RUN = 1_000
 
 
 def _stored(spark: SparkSession, root: str) -> DataFrame | None:
+    """Counts of the recorded runs; None before the first."""
     try:
-        return spark.read.parquet(f"{root}/counts")
+        runs = spark.read.schema("run string").parquet(f"{root}/runs")
     except AnalysisException:
         return None
+    counts = spark.read.schema("file_id bigint, word string, cnt bigint, run string").parquet(f"{root}/counts")
+    return counts.join(runs, "run", "left_semi").drop("run")
 
 
 def count_new_files(
-    rows: DataFrame, manifest: DataFrame, stopwords: DataFrame, where: str, root: str, max_files: int | None = None
+    rows: DataFrame, manifest: DataFrame, stopwords: DataFrame, where: str, root: str, max_files: int = FILES_PER_RUN
 ) -> int:
-    """One run: count up to ``max_files`` uncounted files in delivery order; returns how many were counted."""
+    """One run: count up to ``max_files`` uncounted files in delivery order; returns how many were counted.
+
+    Only the rows of files not yet counted are read. A listed file without
+    rows has not been loaded yet and stays for a later run.
+    """
     spark = rows.sparkSession
     stored = _stored(spark, root)
-    known = rows.select("file_id").distinct().join(manifest.select("file_id", "delivered_at"), "file_id")
+    new = manifest.where("n = 1").select("file_id", "delivered_at")
     if stored is not None:
-        known = known.join(stored.select("file_id").distinct(), "file_id", "left_anti")
-    todo = known.orderBy("delivered_at", "file_id")
-    if max_files is not None:
-        todo = todo.limit(max_files)
-    batch = materialize(todo.select("file_id"), "incremental-batch")
-    taken = batch.count()
-    if taken == 0:
+        new = new.join(stored.select("file_id").distinct(), "file_id", "left_anti")
+    loaded = rows.select("file_id").join(new, "file_id", "left_semi").distinct()
+    files = [r.file_id for r in new.join(loaded, "file_id", "left_semi").orderBy("delivered_at", "file_id").limit(max_files).collect()]
+    if not files:
         return 0
-    chosen = rows.join(batch, "file_id", "left_semi")
-    records = unigram_records(apply_predicate(chosen, where), stopwords, keep=["file_id"])
+    # The ids stand in the filter itself, so that the scan skips row groups of other files.
+    records = unigram_records(apply_predicate(rows.where(F.col("file_id").isin(files)), where), stopwords, keep=["file_id"])
     counts = records.groupBy("file_id", "word").agg(F.sum(F.coalesce("occurrences", F.lit(0))).alias("cnt"))
-    markers = batch.select("file_id", F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("cnt"))
+    markers = spark.createDataFrame([(f, None, 0) for f in files], "file_id bigint, word string, cnt bigint")
     run = "r" + uuid.uuid4().hex
-    counts.unionByName(markers).withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(
-        f"{root}/counts"
-    )
-    return taken
+    counts.unionByName(markers).withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{root}/counts")
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(f"{root}/runs")
+    return len(files)
 
 
 def current_word_counts(spark: SparkSession, manifest: DataFrame, root: str) -> DataFrame:

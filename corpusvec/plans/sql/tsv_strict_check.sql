@@ -3,11 +3,12 @@ WITH l AS (
     SELECT file_id, line_no, line, regexp_replace(line, '\r$', '') AS txt FROM tsv_lines
 ),
 f AS (
-    SELECT file_id, line_no, line, string_split(txt, chr(9)) AS f FROM l WHERE txt <> ''
+    SELECT file_id, line_no, line, string_split(txt, chr(9)) AS f, txt <> '' AS filled FROM l
 ),
 chk AS (
     SELECT *, len(f) AS nf,
         CASE
+            WHEN NOT filled THEN NULL
             WHEN NOT (f[2] = '' OR (regexp_full_match(f[2], '-?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL)) THEN 2
             WHEN NOT (f[3] = '' OR (regexp_full_match(f[3], '-?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL)) THEN 3
             WHEN NOT (f[4] = '' OR (regexp_full_match(f[4], '-?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL)) THEN 4
@@ -15,7 +16,7 @@ chk AS (
         END AS bad
     FROM f
 )
-SELECT file_id, CAST(count(*) AS BIGINT) AS lines,
-       min(CASE WHEN nf <> 5 OR bad IS NOT NULL THEN line_no END) IS NULL AS readable,
-       min(CASE WHEN nf <> 5 OR bad IS NOT NULL THEN line_no END) AS first_bad_line
+SELECT file_id, CAST(count(*) FILTER (WHERE filled) AS BIGINT) AS lines,
+       min(CASE WHEN filled AND (nf <> 5 OR bad IS NOT NULL) THEN line_no END) IS NULL AS readable,
+       min(CASE WHEN filled AND (nf <> 5 OR bad IS NOT NULL) THEN line_no END) AS first_bad_line
 FROM chk GROUP BY file_id

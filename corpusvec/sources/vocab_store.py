@@ -17,7 +17,7 @@ def write_vocabulary(vocab: DataFrame, path: str, mode: str = "overwrite") -> No
 
     Valid for any size, including an empty vocabulary (the schema is kept).
     """
-    vocab.select(*VOCAB_COLUMNS).coalesce(1).write.mode(mode).parquet(path)
+    vocab.select(*VOCAB_COLUMNS).write.mode(mode).parquet(path)
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:

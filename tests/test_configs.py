@@ -1,6 +1,7 @@
 import json
 
 from corpusvec.plans.config import run_config_validate, validate_config
+from corpusvec.plans.launch import ManifestLocations, run_valid_configs
 
 # Made-up job configs for the test, covering each rule.
 GOOD_VOCAB = json.dumps({"inputLoc": "in/", "stopwordsList": "sw.txt", "maxWords": "500", "unigramdb": "out"})
@@ -19,6 +20,8 @@ def test_rules_in_order():
     assert validate_config("vocabulary", '{"inputLoc": "a", "stopwordsList": "s", "maxWords": 5}')["error"] == "missing_key"
     assert validate_config("vocabulary", GOOD_VOCAB.replace('"500"', "5.0"))["error"] == "bad_type"
     assert validate_config("vocabulary", GOOD_VOCAB.replace('"500"', "true"))["error"] == "bad_type"
+    for huge in ("99999999999999999999", '"99999999999999999999"', "9" * 6000):
+        assert validate_config("vocabulary", GOOD_VOCAB.replace('"500"', huge))["error"] == "bad_type"
     assert validate_config("vocabulary", GOOD_VOCAB.replace('"500"', "0"))["error"] == "bad_value"
     assert validate_config("vectorize", GOOD_VEC.replace("16", "-2"))["error"] == "bad_value"
     assert validate_config("vectorize", GOOD_VEC[:-1] + ', "pmiStrategy": "PPMI"}')["error"] == "bad_value"
@@ -39,3 +42,23 @@ def test_run_config_validate_dataframe(spark):
     )
     got = {r.config_id: (r.valid, r.error, r.max_words, r.dimension) for r in run_config_validate(df).collect()}
     assert got == {1: (True, None, 500, None), 2: (True, None, None, 16), 3: (False, "not_json", None, None)}
+
+
+def test_runs_do_not_disturb_each_other(spark, scratch):
+    # Two delivered files and made-up configs that share locations.
+    columns = "ngram string, year int, occurrences bigint, pages bigint, books bigint, file_id bigint"
+    ones = spark.createDataFrame([(w, 2000, n, 1, 1, 1) for w, n in [("moss", 9), ("fern", 8), ("wall", 7), ("the", 99)]], columns)
+    fives = spark.createDataFrame([("moss the fern wall moss", 2000, 3, 1, 1, 2), ("fern wall fern the the", 2001, 2, 1, 1, 2)], columns)
+    manifest = spark.createDataFrame([(1, "in/a/ones.tsv"), (2, "in/b/fives.tsv")], "file_id bigint, path string")
+    lists = spark.createDataFrame([("sw", "the")], "list_name string, line string")
+    vocab = {"inputLoc": "in/a", "stopwordsList": "lists/sw.txt", "maxWords": 9, "unigramdb": "db"}
+    vectors = {"inputLoc": "in/*/fives.tsv", "stopwordsList": "sw.txt", "frequencyDBLoc": "db", "dimension": 2, "outputLoc": "out"}
+    bodies = [
+        ("vectorize", vectors), ("vocabulary", vocab), ("vectorize", vectors), ("vectorize", vectors), ("vocabulary", vocab | {"inputLoc": "none"}),
+        ("vectorize", vectors | {"dimension": 4}), ("vocabulary", vocab | {"filter": "year > 1990 limit 3"}), ("vocabulary", vocab | {"stopwordsList": "no.txt"}),
+    ]
+    configs = spark.createDataFrame([(i, job, json.dumps(body)) for i, (job, body) in enumerate(bodies)], "config_id bigint, job string, body string")
+    got = run_valid_configs(spark, configs, ManifestLocations(manifest, [ones, fives], lists, scratch))
+    assert [(r.status, r.rows) for r in got.orderBy("config_id").collect()] == [
+        ("no_vocabulary", None), ("done", 3), ("done", 3), ("done", 3), ("no_input", None), ("dimension_too_large", None), ("bad_filter", None), ("no_stopwords", None),
+    ]

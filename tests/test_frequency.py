@@ -12,27 +12,25 @@ from corpusvec.operators.frequency import (
     weighted_count,
 )
 
-HAND_CHECKED_ROWS = [
-    ("the", 1991, 1), ("the", 1992, 1), ("Harbor", 1991, 2), ("Harbor", 1992, 2), ("Harbor", 1892, 2), ("radio", 1991, 2),
+# Of the words after 1990, "glacier" weighs 9, "moss" 3 and "fern" 8; "such" is a stopword.
+FIELD_NOTES = [
+    ("Glacier", 2003, 4), ("glacier,", 2011, 5), ("glacier", 1950, 70), ("moss", 1999, 3), ("Fern", 2003, 8), ("such", 2003, 40), ("such", 1880, 6),
 ]
 
 
-def _freqs(spark, min_count=0):
-    df = unigram_frequencies(ngram_df(spark, HAND_CHECKED_ROWS), words_df(spark, ["the"]), "year > 1990", min_count)
+def _shares(spark, min_count=0):
+    df = unigram_frequencies(ngram_df(spark, FIELD_NOTES), words_df(spark, ["such"]), "year > 1990", min_count)
     return {r.word: r.frequency for r in df.collect()}
 
 
-def test_hand_checked_frequencies(spark):
-    got = _freqs(spark)
-    assert set(got) == {"harbor", "radio"}
-    assert got["harbor"] == pytest.approx(4 / 6, abs=1e-5)
-    assert got["radio"] == pytest.approx(2 / 6, abs=1e-5)
+def test_shares_of_filtered_words(spark):
+    assert _shares(spark) == {"glacier": pytest.approx(0.45), "moss": pytest.approx(0.15), "fern": pytest.approx(0.4)}
 
 
 def test_band_is_strict_and_keeps_denominator(spark):
-    assert _freqs(spark, 5) == {}
-    assert _freqs(spark, 4) == {}
-    assert _freqs(spark, 2) == {"harbor": pytest.approx(4 / 6)}
+    assert _shares(spark, 3) == {"glacier": pytest.approx(0.45), "fern": pytest.approx(0.4)}
+    assert _shares(spark, 8) == {"glacier": pytest.approx(0.45)}
+    assert _shares(spark, 9) == {}
 
 
 def test_counts_are_64_bit_and_keep_negatives(spark):
@@ -55,10 +53,12 @@ def test_band_upper_bound_and_null(spark):
 
 
 def test_predicate_rejects_trailing_clause_and_unknown_column(spark):
-    df = ngram_df(spark, HAND_CHECKED_ROWS)
-    assert apply_predicate(df, "year > 1990 AND occurrences > 1").count() == 3
-    with pytest.raises(Exception):
-        apply_predicate(df, "year > 1990 limit 1")
+    df = ngram_df(spark, FIELD_NOTES)
+    assert apply_predicate(df, "year > 1990 AND occurrences > 4").count() == 3
+    for text in ("year > 1990 limit 1", "year > 1990 limit", "year > 1990 AS late", "year > (select 2000)", "year > 1) or (year < 2"):
+        with pytest.raises(Exception):
+            apply_predicate(df, text)
+    assert apply_predicate(df, "ngram <> 'select'").count() == len(FIELD_NOTES)
     with pytest.raises(Exception):
         apply_predicate(df, "nonexistent > 3")
     with pytest.raises(Exception):
@@ -71,9 +71,9 @@ def test_predicate_three_valued_logic(spark):
 
 
 def test_repartitioning_changes_nothing(spark):
-    df = ngram_df(spark, HAND_CHECKED_ROWS * 7)
-    a = unigram_frequencies(df, words_df(spark, ["the"]), "year > 1990").orderBy("word").collect()
-    b = unigram_frequencies(df.repartition(5), words_df(spark, ["the"]), "year > 1990").orderBy("word").collect()
+    df = ngram_df(spark, FIELD_NOTES * 7)
+    a = unigram_frequencies(df, words_df(spark, ["such"]), "year > 1990").orderBy("word").collect()
+    b = unigram_frequencies(df.repartition(5), words_df(spark, ["such"]), "year > 1990").orderBy("word").collect()
     assert a == b
     assert sum(r.frequency for r in unigram_frequencies(df, None, None).collect()) == pytest.approx(1.0)
 

@@ -4,13 +4,14 @@ import os
 
 from pyspark.sql import functions as F
 
-from corpusvec.operators.deliveries import shard_redelivery_merge
+from corpusvec.operators.deliveries import replaced_files, shard_redelivery_merge
+from corpusvec.operators.frequency import apply_predicate, unigram_records, weighted_count
 from corpusvec.plans.incremental import count_new_files, current_word_counts
 from corpusvec.plans.ingest import ingest_deliveries, read_accepted, read_rejects
 from corpusvec.plans.jobs import vocabulary
 from corpusvec.sources import tables as T
 from corpusvec.sources.stopwords import stopwords_for
-from corpusvec.sources.tsv import accepted_lines
+from corpusvec.sources.tsv import accepted_lines, rejected_lines
 from corpusvec.streaming.counts import count_stream, streaming_vocabulary
 from corpusvec.streaming.ingest import line_stream, stream_ingest, stream_rejects
 
@@ -79,8 +80,9 @@ def test_streaming_ingest_accepts_each_line_once(spark, small, scratch):
     for _ in range(2):
         got = stream_ingest(spark, line_stream(spark, staged[0]), manifest, state)
     assert got.count() == got.select("file_id", "line_no").distinct().count()
-    both = stream_ingest(spark, line_stream(spark, staged[0]), manifest, state).count()
-    assert both + stream_rejects(spark, state).count() <= T.tsv_lines(spark, small).count()
+    first = spark.read.parquet(staged[0])
+    assert got.count() == accepted_lines(first, manifest).count()
+    assert stream_rejects(spark, state).count() == rejected_lines(first).count()
 
 
 def test_incremental_counts_resume(spark, small, scratch):
@@ -93,10 +95,25 @@ def test_incremental_counts_resume(spark, small, scratch):
     assert count_new_files(rows, manifest, sw, "year > 1990", root, 1) == 0
     full = current_word_counts(spark, manifest, root)
     assert full.count() >= first
+    recent = unigram_records(apply_predicate(rows, "year > 1990"), sw, keep=["file_id"]).join(replaced_files(manifest), "file_id", "left_anti")
+    want = {r.word: r.cnt for r in weighted_count(recent, ["word"]).collect()}
+    assert {r.word: r.cnt for r in full.collect()} == want
     per_file = spark.read.parquet(f"{root}/counts").where(F.col("word").isNull())
     assert per_file.count() == per_file.select("file_id").distinct().count()
 
 
+def test_counts_without_a_run_record_are_taken_again(spark, small, scratch):
+    rows, manifest, sw = T.onegram_rows(spark, small), T.ngram_files(spark, small), _sw(spark, small)
+    whole, torn = os.path.join(scratch, "whole"), os.path.join(scratch, "torn")
+    files = count_new_files(rows, manifest, sw, "year > 1990", whole)
+    # A run that died after writing its markers, before the rest and its record.
+    markers = spark.read.parquet(f"{whole}/counts").where("word is null")
+    markers.write.partitionBy("run").parquet(f"{torn}/counts")
+    assert current_word_counts(spark, manifest, torn).count() == 0
+    assert count_new_files(rows, manifest, sw, "year > 1990", torn) == files
+    assert _rows(current_word_counts(spark, manifest, torn)) == _rows(current_word_counts(spark, manifest, whole))
+
+
 def test_merge_is_idempotent_and_order_free(spark, small):
     rows, manifest = T.fivegram_rows(spark, small), T.ngram_files(spark, small)
     once = shard_redelivery_merge(rows, manifest)

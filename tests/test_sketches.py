@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from corpusvec.operators.sketches import approx_top_k
 from corpusvec.plans import corpus_jobs as J
 
 
@@ -31,3 +32,11 @@ def test_approx_pair_counts_never_undercount(spark, small):
     assert all(k in got and got[k] >= c for k, c in kept.items())
     close = sum(1 for k, c in kept.items() if got[k] <= c + 1e-4 * total)
     assert close >= 0.99 * len(kept)
+
+
+def test_top_k_of_a_flat_corpus_is_full(spark):
+    # 3,000 words of nearly equal weight, none above the allowed error.
+    records = spark.range(60_000).selectExpr("concat('w', id % 3000) word", "1 + int(id % 3000 < 600) occurrences")
+    got = approx_top_k(records, "word", "occurrences", 500, epsilon=1e-3).collect()
+    assert len(got) == 500
+    assert all(0 < r.cnt_estimate <= 40 for r in got)

@@ -108,3 +108,13 @@ def test_vector_text_export(spark, scratch):
     assert [r.value for r in spark.read.text(path).collect()] == ["w,0.25,-1.0E-4,1.0"]
     with pytest.raises(Exception):
         write_vector_text(vectors, path)
+
+
+def test_only_one_carriage_return_is_stripped(spark):
+    # Damaged delivery lines, made up for the test.
+    lines = spark.createDataFrame(
+        [(1, 1, "a\t1991\t1\t1\t1\r"), (1, 2, "a\t1991\t1\t1\t1\r\r"), (1, 3, "a\t1991\r\t1\t1\t1"), (1, 4, "\r\r"), (2, 1, ""), (2, 2, "\r")],
+        "file_id bigint, line_no bigint, line string",
+    )
+    assert sorted((r.line_no, r.reason) for r in rejected_lines(lines).collect()) == [(2, "bad_number"), (3, "bad_number"), (4, "field_count")]
+    assert sorted(tuple(r) for r in strict_file_check(lines).collect()) == [(1, 4, False, 2), (2, 0, True, None)]

@@ -1,8 +1,10 @@
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from conftest import words_df
-from corpusvec.functions.text import normalize_token, remove_stopwords, skipgram_pairs, tokenize, trim_control
+from conftest import ngram_df, words_df
+from corpusvec.functions.text import normalize_token, remove_stopwords, tokenize, trim_control
+from corpusvec.operators.pairs import ngram_tokens, skipgram_records
 
 
 def _one(spark, expr, values, schema="s string"):
@@ -29,21 +31,26 @@ def test_remove_stopwords_keeps_repeats(spark):
     assert got == [["cat", "cat", "dog"]]
 
 
-def test_skipgrams_of_sample_sentence(spark):
-    sentence = "I hope that you have a good time"
-    got = _one(spark, lambda c: skipgram_pairs(remove_stopwords(tokenize(c), ["i", "a", "you"])), [sentence])[0]
-    pairs = [(p["w1"], p["w2"]) for p in got]
-    assert len(pairs) == 10
-    assert pairs == [
-        ("hope", "that"), ("hope", "have"), ("hope", "good"), ("hope", "time"), ("that", "have"),
-        ("that", "good"), ("that", "time"), ("have", "good"), ("have", "time"), ("good", "time"),
-    ]
+def _pairs(spark, texts, stopwords, **limit):
+    rows = skipgram_records(ngram_df(spark, [(t, 2000, 1) for t in texts]), words_df(spark, stopwords), **limit)
+    return sorted((r.w1, r.w2) for r in rows.collect())
 
 
-def test_skipgrams_edge_cases(spark):
-    got = _one(spark, lambda c: skipgram_pairs(tokenize(c)), ["", "one", "go  go 42 go"])
-    assert got[0] == [] and got[1] == []
-    assert [(p["w1"], p["w2"]) for p in got[2]] == [("go", "go")] * 3
+@pytest.mark.parametrize("limit", [{}, {"literal_limit": 1}])
+def test_pairs_of_a_phrase(spark, limit):
+    got = _pairs(spark, ["Wet moss covers their northern wall!"], ["their", "covers"], **limit)
+    assert got == [("moss", "northern"), ("moss", "wall"), ("northern", "wall"), ("wet", "moss"), ("wet", "northern"), ("wet", "wall")]
+
+
+def test_pairs_of_short_and_repeated_words(spark):
+    assert _pairs(spark, ["", "one", "go  go 42 go"], ["their"]) == [("go", "go")] * 3
+
+
+def test_long_and_short_stopword_lists_agree(spark):
+    ngrams = ngram_df(spark, [(t, 2000, 1) for t in ["the the", "the moss", "moss of moss", "42", ""]])
+    stop = words_df(spark, ["the", "of"])
+    short, long = ({r.ngram: r.tokens for r in ngram_tokens(ngrams, stop, limit).collect()} for limit in (10, 1))
+    assert short == long == {"the the": [], "the moss": ["moss"], "moss of moss": ["moss", "moss"], "42": [], "": []}
 
 
 def test_trim_control(spark):
@@ -61,15 +68,5 @@ def test_normalise_is_idempotent_and_ascii(spark, texts):
         assert r.w is None or (r.w.isascii() and r.w.isalpha() and r.w.islower())
 
 
-@settings(max_examples=5, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a", "b", "c", "d"]), max_size=7), min_size=1, max_size=10))
-def test_pair_count_is_quadratic(spark, token_lists):
-    df = spark.createDataFrame([(" ".join(t),) for t in token_lists], "s string")
-    got = df.select(F.size(skipgram_pairs(tokenize("s"))).alias("n")).collect()
-    for tokens, r in zip(token_lists, got):
-        m = len(tokens)
-        assert r.n == m * (m - 1) // 2
-
-
 def test_words_df_helper(spark):
     assert words_df(spark, ["x"]).count() == 1
