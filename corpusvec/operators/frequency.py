@@ -20,10 +20,15 @@ from corpusvec.sources.stopwords import stopword_list
 from corpusvec.sources.tables import NGRAM_SCHEMA
 
 
-_QUOTED = re.compile(r"'(?:[^'\\\\]|\\\\.)*'|\"(?:[^\"\\\\]|\\\\.)*\"", re.S)
+_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"", re.S)
 _SUBQUERY = re.compile(r"\b(?:select|table|values)\b", re.I)
 
 
+def without_quoted_text(sql: str) -> str:
+    """``sql`` with every quoted text emptied, to look for SQL words in what is left."""
+    return _QUOTED.sub("''", sql)
+
+
 def apply_predicate(ngrams: DataFrame, where: str | Column | None) -> DataFrame:
     """Apply the job's SQL predicate (expression text or Column) before any counting.
 
@@ -34,7 +39,7 @@ def apply_predicate(ngrams: DataFrame, where: str | Column | None) -> DataFrame:
     if where is None or (isinstance(where, str) and not where.strip()):
         return ngrams
     if isinstance(where, str):
-        if _SUBQUERY.search(_QUOTED.sub("''", where)):
+        if _SUBQUERY.search(without_quoted_text(where)):
             raise ValueError("a predicate cannot hold a subquery")
         cond = F.expr(where)
         # Analyse against an empty relation with exactly the five n-gram columns, so

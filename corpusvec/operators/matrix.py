@@ -147,3 +147,18 @@ def top_associations(cells: DataFrame, k: int = 10, decimals: int = 9) -> DataFr
         .where(F.col("pos") <= k)
         .select("i", F.col("pos").cast("int").alias("pos"), "j", "value")
     )
+
+
+def row_similarity(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``(i, similarity)``: the cosine of row ``i`` of two matrices, for rows with a cell in both.
+
+    Both are cells ``(i, j, value)``, each cell once; a missing cell is 0.
+    """
+    zero = F.lit(0.0)
+    both = left.select("i", "j", F.col("value").alias("a"), zero.alias("b")).unionAll(right.select("i", "j", zero, "value"))
+    cells = both.groupBy("i", "j").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    rows = cells.groupBy("i").agg(
+        F.sum(F.col("a") * F.col("b")).alias("dot"), F.sum(F.col("a") * F.col("a")).alias("aa"), F.sum(F.col("b") * F.col("b")).alias("bb")
+    )
+    cosine = F.col("dot") / (F.sqrt("aa") * F.sqrt("bb"))
+    return rows.where("aa > 0 and bb > 0").select("i", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)).alias("similarity"))

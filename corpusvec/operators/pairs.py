@@ -41,8 +41,8 @@ def ngram_tokens(ngrams: DataFrame, stopwords: DataFrame | None = None, literal_
     return rebuilt.select("ngram", F.transform("_t", lambda s: s["word"]).alias("tokens"))
 
 
-def _ordered_pairs(tokens: DataFrame, carried: list[str]) -> DataFrame:
-    """``(w1, w2, carried...)`` for every ``i < j`` of the ``_t`` token array.
+def _ordered_pairs(tokens: DataFrame, carried: list[str], distance: bool = False) -> DataFrame:
+    """``(w1, w2, carried...)`` for every ``i < j`` of the ``_t`` token array, with ``distance = j - i`` on request.
 
     Two chained position generators and a ``j > i`` filter: generators stay in
     generated code, which is cheaper than building the pair structs with
@@ -50,7 +50,8 @@ def _ordered_pairs(tokens: DataFrame, carried: list[str]) -> DataFrame:
     """
     first = tokens.select(F.posexplode("_t").alias("_i", "w1"), "_t", *carried)
     second = first.select("_i", "w1", F.posexplode("_t").alias("_j", "w2"), *carried)
-    return second.where(F.col("_j") > F.col("_i")).select("w1", "w2", *carried)
+    steps = [(F.col("_j") - F.col("_i")).alias("distance")] if distance else []
+    return second.where(F.col("_j") > F.col("_i")).select("w1", "w2", *carried, *steps)
 
 
 def skipgram_records(
@@ -135,3 +136,47 @@ def pair_frequencies(
     records = skipgram_records(apply_predicate(ngrams, where), stopwords)
     counts = pair_counts(pair_vocab_encode(records, vocab, vocab_bound))
     return pair_frequencies_from_counts(counts, vocab, vocab_bound)
+
+
+def near_pair_frequencies(
+    ngrams: DataFrame,
+    vocab: DataFrame,
+    stopwords: DataFrame | None = None,
+    where: str | None = None,
+    vocab_bound: int | None = None,
+    reach: int = 2,
+    literal_limit: int = LITERAL_LIST_LIMIT,
+) -> DataFrame:
+    """Pair frequencies over all distances beside those of near pairs, in one pass over the n-grams.
+
+    ``(w1, w2, cnt, frequency, near_cnt, near_frequency)``. ``cnt`` and
+    ``frequency`` are those of :func:`pair_frequencies`. ``near_cnt`` sums
+    ``occurrences / distance`` over pairs at most ``reach`` tokens apart, where
+    stopwords do not count as tokens and words outside the vocabulary do. A
+    count that is not above 0 is null, as is its frequency; pairs with neither
+    count are dropped.
+    """
+    rows = apply_predicate(ngrams, where).where(F.col("ngram").isNotNull())
+    words = stopword_list(stopwords, literal_limit) if stopwords is not None else []
+    if words is not None:
+        tokens = rows.select(remove_stopwords(tokenize("ngram"), words).alias("_t"), "occurrences")
+    else:
+        tokens = rows.join(ngram_tokens(rows, stopwords, literal_limit), "ngram").select(F.col("tokens").alias("_t"), "occurrences")
+    pairs = _ordered_pairs(tokens, ["occurrences"], distance=True)
+    known = pairs.join(_vocab_side(vocab, "1", vocab_bound), "w1").join(_vocab_side(vocab, "2", vocab_bound), "w2")
+    weight = F.coalesce(F.col("occurrences"), F.lit(0))
+    counts = materialize(
+        known.groupBy("w1", "w2").agg(
+            F.sum(weight).alias("cnt"), F.sum(F.when(F.col("distance") <= reach, weight / F.col("distance"))).alias("near_cnt")
+        )
+    )
+    totals = counts.agg(F.sum("cnt").alias("total"), F.sum("near_cnt").alias("near_total"))
+    counted = counts.crossJoin(F.broadcast(totals))  # one row of totals
+    has_all = (F.col("cnt") > 0) & (F.col("total") != 0)
+    has_near = (F.col("near_cnt") > 0) & (F.col("near_total") != 0)
+    return counted.where(has_all | has_near).select(
+        "w1", "w2",
+        F.when(has_all, F.col("cnt")).alias("cnt"), F.when(has_all, F.col("cnt") / F.col("total")).alias("frequency"),
+        F.when(has_near, F.col("near_cnt")).alias("near_cnt"),
+        F.when(has_near, F.col("near_cnt") / F.col("near_total")).alias("near_frequency"),
+    )

@@ -118,6 +118,14 @@ def validate_config(job: str | None, body: str | None) -> dict:
     return {**out, **settings, "valid": True}
 
 
+def read_config(job: str, body: str) -> dict:
+    """The settings of one config; a config that breaks a rule raises with the rule's name."""
+    settings = validate_config(job, body)
+    if not settings["valid"]:
+        raise ValueError(f"{job} config refused: {settings['error']}")
+    return settings
+
+
 def _validate_batch(job: pd.Series, body: pd.Series) -> pd.DataFrame:
     rows = [validate_config(j, b) for j, b in zip(job, body)]
     frame = pd.DataFrame(rows, columns=[c.split()[0] for c in SETTINGS_SCHEMA.split(", ")])

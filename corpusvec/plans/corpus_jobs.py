@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from corpusvec.functions.association import shifted_pmi
 from corpusvec.functions.text import normalize_token, tokenize
 from corpusvec.operators import deliveries, quality
+from corpusvec.operators.alignment import align_vectors
+from corpusvec.operators.document_ngrams import count_ngrams, mean_vectors
 from corpusvec.operators.frequency import (
     apply_predicate,
     banded_frequencies,
@@ -35,6 +37,7 @@ from corpusvec.operators.matrix import (
     pmi_score,
     pooled_pmi_matrix,
     positive_pmi_matrix,
+    row_similarity,
     sparse_concat,
     sparse_vector,
     symmetrize,
@@ -42,16 +45,17 @@ from corpusvec.operators.matrix import (
 )
 from corpusvec.operators.neighbours import nearest_neighbours
 from corpusvec.operators.pairs import (
+    near_pair_frequencies,
     ngram_tokens,
     pair_counts,
     pair_frequencies,
     pair_vocab_encode,
     skipgram_records,
 )
-from corpusvec.operators.sizing import materialize
+from corpusvec.operators.sizing import materialize, rank_rows
 from corpusvec.operators.svd import truncated_svd
 from corpusvec.operators.vocabulary import decode_ranks, vocab_rank, vocab_top_k
-from corpusvec.plans.config import run_config_validate as validate_configs
+from corpusvec.plans.config import read_config, run_config_validate as validate_configs
 from corpusvec.plans.grouped import grouped_vocabulary
 from corpusvec.plans.ingest import ingest_deliveries, read_accepted, read_rejects
 from corpusvec.plans.jobs import (
@@ -66,38 +70,45 @@ from corpusvec.session import work_folder
 from corpusvec.sources import tables as T
 from corpusvec.sources.stopwords import stopword_table, stopword_table_trim_only, stopwords_for
 from corpusvec.sources.tsv import ngram_tsv_scan as scan_lines, strict_file_check
-from corpusvec.sources.vector_text import vector_lines, write_vector_text
+from corpusvec.sources.vector_text import read_vector_text, write_vector_text
 from corpusvec.sources.vocab_store import read_vocabulary, write_vocabulary
 
 STOPWORD_LIST = "project_custom"
 AFTER_1990 = "year > 1990"
 DIMENSION = 16
 
-#: The standard vocabulary job config, in the JSON form jobs are submitted in.
-VOCABULARY_CONFIG = json.dumps(
-    {"filter": AFTER_1990, "stopwordsList": STOPWORD_LIST, "minCount": 5, "maxWords": 500}
-)
+
+def vocabulary_config(folder: str, path: str) -> str:
+    """The standard vocabulary job over a corpus folder, in the JSON form jobs are submitted in."""
+    return json.dumps({
+        "inputLoc": f"{folder}/onegram_rows.parquet", "filter": AFTER_1990, "stopwordsList": STOPWORD_LIST,
+        "minCount": 5, "maxWords": 500, "unigramdb": path,
+    })
+
+
+def vector_config(folder: str, vocabulary_path: str, path: str) -> str:
+    """The standard vector job over a corpus folder and a stored vocabulary, in its JSON form."""
+    return json.dumps({
+        "inputLoc": f"{folder}/fivegram_rows.parquet", "filter": AFTER_1990, "stopwordsList": STOPWORD_LIST,
+        "frequencyDBLoc": vocabulary_path, "dimension": DIMENSION, "outputLoc": path,
+    })
 
 
 def _stopwords(spark: SparkSession, folder: str) -> DataFrame:
     return stopwords_for(T.stopword_lines(spark, folder), STOPWORD_LIST)
 
 
-def _settings_from_json(body: str) -> VocabularySettings:
-    conf = json.loads(body)
-    max_count = conf.get("maxCount")
-    return VocabularySettings(
-        where=conf.get("filter"),
-        min_count=int(conf.get("minCount") or 0),
-        max_count=int(max_count) if max_count is not None else None,
-        max_words=int(conf["maxWords"]),
-    )
+def _store_vocabulary(spark: SparkSession, folder: str, stopwords: DataFrame | None = None) -> str:
+    """Run the standard vocabulary job from its JSON config; returns where it is stored."""
+    config = read_config("vocabulary", vocabulary_config(folder, work_folder(spark, "vocabulary")))
+    sw = stopwords if stopwords is not None else stopwords_for(T.stopword_lines(spark, folder), config["stopwords_list"])
+    write_vocabulary(vocabulary(spark.read.parquet(config["input_loc"]), sw, VocabularySettings.from_config(config)), config["output_loc"])
+    return config["output_loc"]
 
 
 def _vocab(spark: SparkSession, folder: str, stopwords: DataFrame | None = None) -> DataFrame:
-    """The standard vocabulary, computed once (it is joined several times downstream)."""
-    sw = stopwords if stopwords is not None else _stopwords(spark, folder)
-    return materialize(vocabulary(T.onegram_rows(spark, folder), sw, _settings_from_json(VOCABULARY_CONFIG)))
+    """The standard vocabulary, stored and read back."""
+    return read_vocabulary(spark, _store_vocabulary(spark, folder, stopwords))
 
 
 # ---------------------------------------------------------------- text and stopwords
@@ -216,15 +227,11 @@ def filtered_fivegrams(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the vocabulary job from its JSON config, store it, and return the stored table."""
-    path = work_folder(spark, "vocabulary")
-    write_vocabulary(_vocab(spark, folder), path)
-    return read_vocabulary(spark, path).select("word", "cnt", "frequency", "rank")
+    return _vocab(spark, folder).select("word", "cnt", "frequency", "rank")
 
 
 def stored_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    path = work_folder(spark, "vocabulary")
-    write_vocabulary(_vocab(spark, folder), path)
-    return read_vocabulary(spark, path).select("word", "frequency", "rank")
+    return _vocab(spark, folder).select("word", "frequency", "rank")
 
 
 # ---------------------------------------------------------------- pairs and matrix
@@ -247,6 +254,30 @@ def ordered_pair_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     return pair_frequencies(five, vocab, sw, AFTER_1990, 500)
 
 
+def near_and_all_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of near neighbours, weighted by 1/distance, beside the unlimited pairs of the vector job."""
+    five, vocab, sw = _pair_inputs(spark, folder)
+    return near_pair_frequencies(five, vocab, sw, AFTER_1990, vocab.count())
+
+
+def word_meaning_change(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike the company of each word is in books up to 1990 and after."""
+    sw = _stopwords(spark, folder)
+    periods = {"before": "year <= 1990", "after": AFTER_1990}
+    words = {p: unigram_frequencies(T.onegram_rows(spark, folder), sw, where, 5, None) for p, where in periods.items()}
+    shared = words["before"].select("word", F.col("cnt").alias("cnt_before"), F.col("frequency").alias("p_before")).join(
+        words["after"].select("word", F.col("cnt").alias("cnt_after"), F.col("frequency").alias("p_after")), "word"
+    )
+    shared = materialize(rank_rows(shared, [F.col("word")]), "shared-words")
+    n = shared.count()
+    cells = []
+    for period, where in periods.items():
+        vocab = shared.select("word", "rank", F.col(f"p_{period}").alias("frequency"))
+        cells.append(positive_pmi_matrix(pair_frequencies(T.fivegram_rows(spark, folder), vocab, sw, where, n)))
+    alike = row_similarity(*cells).withColumnRenamed("i", "rank")
+    return shared.join(alike, "rank").select("word", "cnt_before", "cnt_after", "similarity")
+
+
 def pair_pmi(spark: SparkSession, folder: str) -> DataFrame:
     return pmi_score(ordered_pair_frequencies(spark, folder)).select("w1", "w2", "r1", "r2", "pmi")
 
@@ -340,12 +371,61 @@ def _vectors(spark: SparkSession, folder: str, approximate: bool = False) -> Dat
 
 
 def word_vector_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Vectors of the standard run, written as text to a new folder and returned as rows."""
-    vectors = materialize(_vectors(spark, folder))
-    write_vector_text(vectors, work_folder(spark, "vectors"))
+    """Vectors of the standard run from its JSON config and the stored vocabulary, written as text to a new folder."""
+    config = read_config("vectorize", vector_config(folder, _store_vocabulary(spark, folder), work_folder(spark, "vectors")))
+    sw = stopwords_for(T.stopword_lines(spark, folder), config["stopwords_list"])
+    vocab = read_vocabulary(spark, config["vocab_loc"])
+    vectors, _ = word_vectors(spark, spark.read.parquet(config["input_loc"]), vocab, sw, VectorSettings.from_config(config))
+    return _exported(vectors, config["output_loc"])
+
+
+def _exported(vectors: DataFrame, path: str) -> DataFrame:
+    """The vectors, computed once and written as text lines to a new folder."""
+    vectors = materialize(vectors, "vector-rows")
+    write_vector_text(vectors, path)
     return vectors
 
 
+def vectors_from_stored_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """A vector run with its own predicate and stopwords, on the vocabulary that an earlier run stored."""
+    vocab = _vocab(spark, folder)
+    sw = stopwords_for(T.stopword_lines(spark, folder), "english")
+    settings = VectorSettings("year > 1990 AND occurrences > 40", DIMENSION)
+    vectors, _ = word_vectors(spark, T.fivegram_rows(spark, folder), vocab, sw, settings)
+    vectors = _exported(vectors, work_folder(spark, "vectors"))
+    return vectors.join(vocab.select("word", "frequency"), "word").select("word", "rank", "frequency", "vector")
+
+
+def _document_word_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, str]:
+    """Vocabulary and word vectors of the documents' own n-grams, and the folder with the vectors' text lines."""
+    docs, sw = T.documents(spark, folder), _stopwords(spark, folder)
+    ones, fives = (materialize(count_ngrams(docs, n), f"document-{n}grams") for n in (1, 5))
+    path = work_folder(spark, "vocabulary")
+    write_vocabulary(vocabulary(ones, sw, VocabularySettings(where=None)), path)
+    vocab = read_vocabulary(spark, path)
+    vectors, _ = word_vectors(spark, fives, vocab, sw, VectorSettings(None, DIMENSION))
+    path = work_folder(spark, "vectors")
+    return vocab, _exported(vectors, path), path
+
+
+def word_vectors_from_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Both jobs on n-grams counted in the documents themselves."""
+    vocab, vectors, _ = _document_word_vectors(spark, folder)
+    return vocab.join(vectors.select("word", "vector"), "word").select("word", "cnt", "frequency", "rank", "vector")
+
+
+def document_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """One vector per document: the mean of its words' vectors, read from their exported lines."""
+    _, _, path = _document_word_vectors(spark, folder)
+    return mean_vectors(T.documents(spark, folder), read_vector_text(spark, path))
+
+
+def refreshed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of the current corpus in the coordinates of the standard run's, with how far each word moved."""
+    turned = align_vectors(vector_job_current_corpus(spark, folder), word_vector_job(spark, folder), DIMENSION)
+    return _exported(turned.select("word", "rank", "vector", "similarity"), work_folder(spark, "vectors"))
+
+
 def vector_text(spark: SparkSession, folder: str) -> DataFrame:
     """The exported text lines, read back from the part files: ``(word, line)``."""
     path = work_folder(spark, "vectors")
@@ -442,37 +522,32 @@ def vocabulary_per_decade(spark: SparkSession, folder: str) -> DataFrame:
     return grouped_vocabulary(records, ["decade"], 5, None, 500)
 
 
-def _current_ngrams(spark: SparkSession, folder: str, table: str, n: int) -> DataFrame:
-    """Loaded rows of unreplaced files plus newly ingested ones with this ``n``; malformed lines go to quarantine."""
+def _current_ngrams(spark: SparkSession, folder: str, table: str, n: int, accepted: DataFrame) -> DataFrame:
+    """Loaded rows of unreplaced files plus the newly accepted ones with this ``n``."""
     manifest = T.ngram_files(spark, folder)
     loaded = deliveries.current_rows(T.read_table(spark, folder, table), manifest)
-    root = work_folder(spark, "ingest")
-    ingest_deliveries(T.tsv_lines(spark, folder), manifest, root)
-    pending = read_accepted(spark, root).where(F.col("n") == n)
+    pending = accepted.where(F.col("n") == n)
     pending = deliveries.current_rows(pending, manifest)
     cols = ["ngram", "year", "occurrences", "pages", "books", "file_id"]
     return loaded.select(*cols).unionByName(pending.select(*cols))
 
 
-def _current_vocab(spark: SparkSession, folder: str) -> DataFrame:
-    return vocabulary(_current_ngrams(spark, folder, "onegram_rows", 1), _stopwords(spark, folder))
+def _current_vocab(spark: SparkSession, folder: str, accepted: DataFrame) -> DataFrame:
+    path = work_folder(spark, "vocabulary")
+    write_vocabulary(vocabulary(_current_ngrams(spark, folder, "onegram_rows", 1, accepted), _stopwords(spark, folder)), path)
+    return read_vocabulary(spark, path)
 
 
 def vocabulary_current_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    path = work_folder(spark, "vocabulary")
-    write_vocabulary(_current_vocab(spark, folder), path)
-    return read_vocabulary(spark, path).select("word", "cnt", "frequency", "rank")
+    return _current_vocab(spark, folder, tsv_ingest(spark, folder)).select("word", "cnt", "frequency", "rank")
 
 
 def vector_job_current_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    vocab_path = work_folder(spark, "vocabulary")
-    write_vocabulary(_current_vocab(spark, folder), vocab_path)
-    vocab = read_vocabulary(spark, vocab_path)
-    five = _current_ngrams(spark, folder, "fivegram_rows", 5)
+    accepted = tsv_ingest(spark, folder)
+    vocab = _current_vocab(spark, folder, accepted)
+    five = _current_ngrams(spark, folder, "fivegram_rows", 5, accepted)
     vectors, _ = word_vectors(spark, five, vocab, _stopwords(spark, folder), VectorSettings(AFTER_1990, DIMENSION))
-    vectors = materialize(vectors)
-    write_vector_text(vectors, work_folder(spark, "vectors"))
-    return vectors
+    return _exported(vectors, work_folder(spark, "vectors"))
 
 
 def vector_job_per_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -520,6 +595,14 @@ def launch_configs(spark: SparkSession, folder: str) -> DataFrame:
     return run_valid_configs(spark, T.run_configs(spark, folder), locations)
 
 
+def vocabularies_by_year_range(spark: SparkSession, folder: str) -> DataFrame:
+    """The vocabularies of all submitted configs whose filter picks years by range or list."""
+    from corpusvec.plans.launch import ManifestLocations, vocabularies_by_range
+
+    configs = T.run_configs(spark, folder).unionByName(T.range_configs(spark, folder))
+    return vocabularies_by_range(spark, configs, ManifestLocations.from_folder(spark, folder, work_folder(spark, "launch")))
+
+
 # ---------------------------------------------------------------- streaming and incremental runs
 
 

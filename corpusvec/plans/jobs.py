@@ -27,6 +27,11 @@ class VocabularySettings:
     max_count: int | None = None
     max_words: int = 500
 
+    @classmethod
+    def from_config(cls, config: dict) -> "VocabularySettings":
+        """From the settings that :func:`corpusvec.plans.config.read_config` returns."""
+        return cls(config["filter"], config["min_count"], config["max_count"], config["max_words"])
+
 
 @dataclass(frozen=True)
 class VectorSettings:
@@ -34,6 +39,11 @@ class VectorSettings:
     dimension: int = 16
     score: str | Score = "PMI"
 
+    @classmethod
+    def from_config(cls, config: dict) -> "VectorSettings":
+        """From the settings that :func:`corpusvec.plans.config.read_config` returns."""
+        return cls(config["filter"], config["dimension"], config["score"])
+
 
 def vocabulary(ngrams: DataFrame, stopwords: DataFrame | None, settings: VocabularySettings = VocabularySettings()) -> DataFrame:
     """Ranked vocabulary ``(word, cnt, frequency, rank)`` from 1-gram rows."""
@@ -70,9 +80,9 @@ def word_vectors(
     """Word vectors ``(word, rank, vector)`` and the singular values.
 
     V is the vocabulary size (the matrix width); k > V fails before any work.
-    Words in no pair have no matrix row and get no vector.
+    Words in no pair have no matrix row and get no vector. ``vocab`` is read
+    several times, so pass a stored one.
     """
-    vocab = materialize(vocab)
     n = vocabulary_size(vocab)
     if settings.dimension > n:
         raise ValueError(f"dimension k={settings.dimension} exceeds the vocabulary size V={n}")

@@ -37,6 +37,8 @@ STATEMENTS = {
     "ngram_predicate_filter": "filtered_fivegrams",
     "pair_vocab_encode": "encoded_pairs",
     "pair_frequencies": "pair_frequencies",
+    "pair_frequencies_window": "near_and_all_pairs",
+    "word_meaning_change": "word_meaning_change",
     "pmi_score": "pair_pmi",
     "matrix_symmetrize": "pmi_cells",
     "matrix_rows": "pmi_rows",

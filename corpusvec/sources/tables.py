@@ -42,3 +42,11 @@ def stopword_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_configs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "run_configs")
+
+
+def range_configs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "range_configs")
+
+
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "documents")

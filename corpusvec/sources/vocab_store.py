@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 VOCAB_COLUMNS = ["word", "cnt", "frequency", "rank"]
 
 
-def write_vocabulary(vocab: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the vocabulary as Parquet; returns once the write has committed.
+def write_vocabulary(vocab: DataFrame, path: str) -> None:
+    """Write the vocabulary as Parquet to a new folder; an existing one is refused.
 
     Valid for any size, including an empty vocabulary (the schema is kept).
     """
-    vocab.select(*VOCAB_COLUMNS).write.mode(mode).parquet(path)
+    vocab.select(*VOCAB_COLUMNS).write.mode("errorifexists").parquet(path)
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
