@@ -42,9 +42,9 @@ def rows_with_corpus(rows: DataFrame, manifest: DataFrame) -> DataFrame:
 def redelivery_diff(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     """How each redelivered file differs from the file it replaces, by ``(ngram, year)`` key.
 
-    Keys match null-safely. Per key and file the ``(occurrences, pages, books)``
-    values form a multiset (a sorted array); keys in both files are ``same`` or
-    ``changed`` by multiset equality, the rest ``added`` or ``dropped``.
+    Keys match null-safely. A key in both files is ``same`` if each combination
+    of ``(occurrences, pages, books)`` stands in both equally often, else
+    ``changed``; the rest are ``added`` or ``dropped``.
     """
     links = manifest.where(F.col("supersedes").isNotNull()).select(
         F.col("file_id").alias("new_file_id"), F.col("supersedes").alias("old_file_id")
@@ -53,32 +53,17 @@ def redelivery_diff(rows: DataFrame, manifest: DataFrame) -> DataFrame:
         links.select(F.col("old_file_id").alias("file_id"))
     ).distinct()
     mine = rows.join(involved, "file_id", "left_semi")
-    # One scan of the involved files: the per-key multisets feed both sides and the row counts.
-    per_key = materialize(
-        mine.groupBy("file_id", "ngram", "year").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sort_array(F.collect_list(F.struct("occurrences", "pages", "books"))).alias("ms"),
-        ),
-        "redelivery",
-    )
-    sizes = per_key.groupBy("file_id").agg(F.sum("n").alias("rows"))
-    old = links.join(per_key.withColumnRenamed("file_id", "old_file_id"), "old_file_id").select(
-        "new_file_id", F.col("ngram").alias("o_ngram"), F.col("year").alias("o_year"), F.col("ms").alias("o_ms")
-    )
-    new = links.join(per_key.withColumnRenamed("file_id", "new_file_id"), "new_file_id").select(
-        F.col("new_file_id").alias("n_file"), F.col("ngram").alias("n_ngram"), F.col("year").alias("n_year"),
-        F.col("ms").alias("n_ms"),
-    )
-    cond = (
-        (F.col("new_file_id") == F.col("n_file"))
-        & F.col("o_ngram").eqNullSafe(F.col("n_ngram"))
-        & F.col("o_year").eqNullSafe(F.col("n_year"))
-    )
-    both = old.join(new, cond, "full_outer").select(
-        F.coalesce("new_file_id", "n_file").alias("new_file_id"),
-        F.col("o_ms").isNotNull().alias("in_old"),
-        F.col("n_ms").isNotNull().alias("in_new"),
-        F.col("o_ms").eqNullSafe(F.col("n_ms")).alias("equal"),
+    # One scan of the involved files: equal rows are counted, so no key gathers its rows in one place.
+    value = ["ngram", "year", "occurrences", "pages", "books"]
+    per_value = materialize(mine.groupBy("file_id", *value).agg(F.count("*").alias("n")), "redelivery")
+    sizes = per_value.groupBy("file_id").agg(F.sum("n").alias("rows"))
+    none = F.lit(0).cast("bigint")
+    old = links.join(per_value.withColumnRenamed("file_id", "old_file_id"), "old_file_id")
+    new = links.join(per_value.withColumnRenamed("file_id", "new_file_id"), "new_file_id")
+    sides = old.select("new_file_id", *value, F.col("n").alias("o"), none.alias("n")).unionAll(new.select("new_file_id", *value, none, "n"))
+    values = sides.groupBy("new_file_id", *value).agg(F.sum("o").alias("o"), F.sum("n").alias("n"))
+    both = values.groupBy("new_file_id", "ngram", "year").agg(
+        (F.sum("o") > 0).alias("in_old"), (F.sum("n") > 0).alias("in_new"), F.bool_and(F.col("o") == F.col("n")).alias("equal")
     )
     counts = both.groupBy("new_file_id").agg(
         F.count(F.when(F.col("in_old") & F.col("in_new") & F.col("equal"), 1)).alias("same"),

@@ -52,7 +52,7 @@ from corpusvec.operators.pairs import (
     pair_vocab_encode,
     skipgram_records,
 )
-from corpusvec.operators.sizing import materialize, rank_rows
+from corpusvec.operators.sizing import broadcast_if_bounded, materialize, rank_rows
 from corpusvec.operators.svd import truncated_svd
 from corpusvec.operators.vocabulary import decode_ranks, vocab_rank, vocab_top_k
 from corpusvec.plans.config import read_config, run_config_validate as validate_configs
@@ -66,6 +66,7 @@ from corpusvec.plans.jobs import (
     vocabulary_size,
     word_vectors,
 )
+from corpusvec.plans.merge import merge_deliveries, read_merged
 from corpusvec.session import work_folder
 from corpusvec.sources import tables as T
 from corpusvec.sources.stopwords import stopword_table, stopword_table_trim_only, stopwords_for
@@ -203,7 +204,8 @@ def vocabulary_year_share(spark: SparkSession, folder: str) -> DataFrame:
 
     sw = _stopwords(spark, folder)
     records = _records_with(apply_predicate(T.onegram_rows(spark, folder), AFTER_1990), sw, ["year"])
-    return yearly_share(records, _vocab(spark, folder, sw), 500)
+    vocab = _vocab(spark, folder, sw)
+    return yearly_share(records, vocab, vocab.count())
 
 
 def large_vocabulary_cut(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,12 +248,12 @@ def _pair_inputs(spark: SparkSession, folder: str):
 def encoded_pairs(spark: SparkSession, folder: str) -> DataFrame:
     five, vocab, sw = _pair_inputs(spark, folder)
     records = skipgram_records(apply_predicate(five, AFTER_1990), sw)
-    return pair_vocab_encode(records, vocab, 500).select("r1", "r2", "p1", "p2", "occurrences")
+    return pair_vocab_encode(records, vocab, vocab.count()).select("r1", "r2", "p1", "p2", "occurrences")
 
 
 def ordered_pair_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     five, vocab, sw = _pair_inputs(spark, folder)
-    return pair_frequencies(five, vocab, sw, AFTER_1990, 500)
+    return pair_frequencies(five, vocab, sw, AFTER_1990, vocab.count())
 
 
 def near_and_all_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,8 +280,15 @@ def word_meaning_change(spark: SparkSession, folder: str) -> DataFrame:
     return shared.join(alike, "rank").select("word", "cnt_before", "cnt_after", "similarity")
 
 
+def _scored_pairs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, int]:
+    """PMI of the ordered pairs, the vocabulary that it rests on, and the vocabulary's size."""
+    five, vocab, sw = _pair_inputs(spark, folder)
+    size = vocab.count()
+    return pmi_score(pair_frequencies(five, vocab, sw, AFTER_1990, size)), vocab, size
+
+
 def pair_pmi(spark: SparkSession, folder: str) -> DataFrame:
-    return pmi_score(ordered_pair_frequencies(spark, folder)).select("w1", "w2", "r1", "r2", "pmi")
+    return _scored_pairs(spark, folder)[0].select("w1", "w2", "r1", "r2", "pmi")
 
 
 def pmi_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,13 +296,13 @@ def pmi_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pmi_rows(spark: SparkSession, folder: str) -> DataFrame:
-    size = _vocab(spark, folder).count()
-    return matrix_rows(pmi_cells(spark, folder), size)
+    scores, _, size = _scored_pairs(spark, folder)
+    return matrix_rows(symmetrize(scores, "pmi"), size)
 
 
 def labelled_pmi_rows(spark: SparkSession, folder: str) -> DataFrame:
-    rows = pmi_rows(spark, folder)
-    labelled = decode_ranks(rows, _vocab(spark, folder), "i", 500)
+    scores, vocab, size = _scored_pairs(spark, folder)
+    labelled = decode_ranks(matrix_rows(symmetrize(scores, "pmi"), size), vocab, "i", size)
     return labelled.select(
         "word",
         F.col("i").alias("rank"),
@@ -304,9 +313,7 @@ def labelled_pmi_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def pmi_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each word's outgoing and incoming PMI rows, concatenated into one sparse feature vector."""
-    vocab = _vocab(spark, folder)
-    size = vocab.count()
-    scores = pair_pmi(spark, folder)
+    scores, vocab, size = _scored_pairs(spark, folder)
     outgoing = sparse_vector(scores, "r1", "r2", "pmi", size).withColumnRenamed("r1", "rank")
     incoming = sparse_vector(scores, "r2", "r1", "pmi", size).withColumnRenamed("r2", "rank")
     empty = F.struct(F.lit(size).alias("size"), F.array().cast("array<int>").alias("indices"),
@@ -336,10 +343,10 @@ def pooled_pmi_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strongest_contexts(spark: SparkSession, folder: str) -> DataFrame:
-    vocab = _vocab(spark, folder)
-    top = top_associations(pmi_cells(spark, folder), 10)
-    words = F.broadcast(vocab.select(F.col("rank").alias("i"), "word"))
-    contexts = F.broadcast(vocab.select(F.col("rank").alias("j"), F.col("word").alias("context")))
+    scores, vocab, size = _scored_pairs(spark, folder)
+    top = top_associations(symmetrize(scores, "pmi"), 10)
+    words = broadcast_if_bounded(vocab.select(F.col("rank").alias("i"), "word"), size)
+    contexts = broadcast_if_bounded(vocab.select(F.col("rank").alias("j"), F.col("word").alias("context")), size)
     return top.join(words, "i").join(contexts, "j").select("word", "pos", "context", "value")
 
 
@@ -468,7 +475,10 @@ def tsv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merged_fivegrams(spark: SparkSession, folder: str) -> DataFrame:
-    return deliveries.shard_redelivery_merge(T.fivegram_rows(spark, folder), T.ngram_files(spark, folder))
+    """Merge all deliveries into a new stored 5-gram table and return its current rows."""
+    root = work_folder(spark, "fivegrams")
+    merge_deliveries(T.fivegram_rows(spark, folder), T.ngram_files(spark, folder), root)
+    return read_merged(spark, root)
 
 
 def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -627,7 +637,7 @@ def streaming_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     vocab = _vocab(spark, folder)
     rows = count_stream(spark, folder, "fivegram_rows.parquet")
-    return stream_pairs(spark, rows, vocab, _stopwords(spark, folder), AFTER_1990, work_folder(spark, "pairs"), 500)
+    return stream_pairs(spark, rows, vocab, _stopwords(spark, folder), AFTER_1990, work_folder(spark, "pairs"), vocab.count())
 
 
 def streaming_tsv_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -676,5 +686,5 @@ def approx_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     five, vocab, sw = _pair_inputs(spark, folder)
     records = skipgram_records(apply_predicate(five, AFTER_1990), sw)
-    encoded = pair_vocab_encode(records, vocab, 500).select("w1", "w2", "occurrences")
+    encoded = pair_vocab_encode(records, vocab, vocab.count()).select("w1", "w2", "occurrences")
     return approx_counts(encoded, ["w1", "w2"], "occurrences")

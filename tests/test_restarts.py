@@ -4,11 +4,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from conftest import ngram_df
 from corpusvec.operators.deliveries import replaced_files, shard_redelivery_merge
 from corpusvec.operators.frequency import apply_predicate, unigram_records, weighted_count
 from corpusvec.plans.incremental import count_new_files, current_word_counts
 from corpusvec.plans.ingest import ingest_deliveries, read_accepted, read_rejects
 from corpusvec.plans.jobs import vocabulary
+from corpusvec.plans.merge import merge_deliveries, read_merged
 from corpusvec.sources import tables as T
 from corpusvec.sources.stopwords import stopwords_for
 from corpusvec.sources.tsv import accepted_lines, rejected_lines
@@ -121,3 +123,22 @@ def test_merge_is_idempotent_and_order_free(spark, small):
     assert _rows(once) == _rows(twice)
     shuffled = shard_redelivery_merge(rows.repartition(7), manifest.orderBy(F.desc("delivered_at")))
     assert _rows(once) == _rows(shuffled)
+
+
+def test_stored_table_replaces_redelivered_shards_in_one_commit(spark, scratch):
+    rows = ngram_df(spark, [("old", 2000, 1, 1, 1, 1), ("kept", 2000, 1, 1, 1, 2), ("unlisted", 2000, 1, 1, 1, 9)])
+    later = ngram_df(spark, [("new", 2000, 1, 1, 1, 3), ("new", 2000, 1, 1, 1, 3)])
+    files = [(1, "c", "s1", None), (2, "c", "s2", None), (3, "c", "s1", 1)]
+    schema = "file_id bigint, corpus string, shard string, supersedes bigint"
+    words = lambda: sorted((r.ngram, r.shard) for r in read_merged(spark, scratch).collect())
+    assert merge_deliveries(rows, spark.createDataFrame(files[:2], schema), scratch)
+    first = [("kept", "s2"), ("old", "s1"), ("unlisted", None)]
+    assert words() == first
+    # Rows of a merge that died before its log entry stay invisible.
+    later.withColumn("batch", F.lit("dead")).write.mode("append").partitionBy("batch").parquet(f"{scratch}/rows")
+    assert words() == first
+    everything = rows.unionAll(later), spark.createDataFrame(files, schema)
+    assert merge_deliveries(*everything, scratch)
+    second = [("kept", "s2"), ("new", "s1"), ("new", "s1"), ("unlisted", None)]
+    assert sorted(words(), key=str) == sorted(second, key=str)
+    assert not merge_deliveries(*everything, scratch) and len(words()) == 4
