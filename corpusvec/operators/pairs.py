@@ -170,8 +170,8 @@ def near_pair_frequencies(
             F.sum(weight).alias("cnt"), F.sum(F.when(F.col("distance") <= reach, weight / F.col("distance"))).alias("near_cnt")
         )
     )
-    totals = counts.agg(F.sum("cnt").alias("total"), F.sum("near_cnt").alias("near_total"))
-    counted = counts.crossJoin(F.broadcast(totals))  # one row of totals
+    total, near_total = (counts.agg(F.sum(c)).scalar() for c in ("cnt", "near_cnt"))
+    counted = counts.withColumns({"total": total, "near_total": near_total})
     has_all = (F.col("cnt") > 0) & (F.col("total") != 0)
     has_near = (F.col("near_cnt") > 0) & (F.col("near_total") != 0)
     return counted.where(has_all | has_near).select(
