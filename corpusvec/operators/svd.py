@@ -1,38 +1,121 @@
-"""Truncated SVD of the symmetric association matrix.
-
-Exact: MLlib's ``IndexedRowMatrix.computeSVD`` on the cached sparse rows (one
-row per word, at most V of them). MLlib picks the strategy: a Gram matrix
-solved on the driver for small V, else ARPACK with one distributed
-matrix-vector pass per step and O(V * k) driver memory.
-
-Approximate: randomized range finding with power iterations (Halko, Martinsson
-and Tropp, 2011), written as DataFrame joins of the sparse cells with a dense
-V x l block. Only l x l matrices (l = k + oversampling) reach the driver, so
-the vocabulary can be far larger than an exact decomposition allows.
-
-Both return the top-k left singular vectors U, unit length, with no centring
-or scaling, and a sign rule that makes the largest-magnitude entry of every
-component (compared at 9 decimals, ties to the lowest row) positive.
+"""Truncated SVD of a symmetric matrix, given as cells, by filtered subspace iteration.
+
+A block of k + :data:`SPARE` vectors is multiplied again and again by a
+Chebyshev polynomial of the matrix, which enlarges the components of the largest
+singular values and holds the rest down (Zhou, Saad, Tiago and Chelikowsky,
+2006). The matrix and the vectors lie on the cluster in blocks of
+:data:`BLOCK` words; each product is a join of the two and a sum per block. Only
+the inner products of the vectors, a few small square matrices, reach the
+driver. The exact result runs until the vectors have settled, the approximate
+one stops after the first round.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusvec.operators.sizing import materialize
 
+#: Components below this share of the largest singular value are dropped.
 RCOND = 1e-9
 
+#: Words in a block: a block pair of the matrix takes 8 MB as a dense array.
+BLOCK = 1024
 
-def _check_k(k: int, n: int) -> None:
-    if k < 1:
-        raise ValueError("dimension must be at least 1")
-    if k > n:
-        raise ValueError(f"dimension k={k} exceeds the matrix size V={n}")
+#: Vectors beyond the k wanted ones. More of them need fewer rounds.
+SPARE = 112
+
+#: Degree of the polynomial of a round.
+DEGREE = 4
+
+#: Rounds after which a matrix counts as one whose components cannot be told apart.
+ROUNDS = 60
+
+#: Residual, as a share of the largest singular value, after which one more round is made.
+#: Inner products cannot show residuals much below it.
+SETTLED = 1e-7
+
+#: Per block of words: the vectors and, beside them, those of the step before.
+_STATE = "b bigint, x binary, prev binary"
+
+
+def _matrix(data: bytes) -> np.ndarray:
+    return np.frombuffer(data).reshape(BLOCK, -1)
+
+
+def _by_row(change: Callable[[dict], dict]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                yield pd.DataFrame([change(row)])
+
+    return run
+
+
+def _sum_of_block(parts: pd.DataFrame) -> pd.DataFrame:
+    total = sum(np.frombuffer(x) for x in parts["x"])
+    kept = [p for p in parts["prev"] if p is not None]
+    return pd.DataFrame([{"b": parts["b"].iloc[0], "x": total.tobytes(), "prev": kept[0] if kept else None}])
+
+
+def _matrix_blocks(spark: SparkSession, cells: DataFrame, n: int) -> DataFrame:
+    """The cells by pairs of blocks; zeros make sure that every block on the diagonal is there."""
+    diagonal = spark.range(math.ceil(n / BLOCK)).select((F.col("id") * BLOCK).alias("i"), (F.col("id") * BLOCK).alias("j"), F.lit(0.0).alias("value"))
+    placed = cells.select("i", "j", "value").unionByName(diagonal).select(
+        F.floor(F.col("i") / BLOCK).alias("rb"), F.floor(F.col("j") / BLOCK).alias("cb"),
+        F.struct((F.col("i") % BLOCK * BLOCK + F.col("j") % BLOCK).cast("int").alias("at"), "value").alias("cell"),
+    )
+    pairs = placed.groupBy("rb", "cb").agg(F.collect_list("cell").alias("cells"))
+    return materialize(pairs.select("rb", "cb", F.col("cells.at").alias("at"), F.col("cells.value").alias("value")), "matrix-blocks")
+
+
+def _multiply(matrix: DataFrame, state: DataFrame, scale: float, subtract: bool) -> DataFrame:
+    """``scale * M x``, less ``prev`` where ``subtract`` is set; the old ``x`` becomes ``prev``."""
+
+    def part(row: dict) -> dict:
+        block = np.bincount(row["at"], row["value"], BLOCK * BLOCK).reshape(BLOCK, BLOCK)
+        product = scale * (block @ _matrix(row["x"]))
+        on_diagonal = row["rb"] == row["cb"]
+        if on_diagonal and subtract:
+            product -= _matrix(row["prev"])
+        return {"b": row["rb"], "x": product.tobytes(), "prev": row["x"] if on_diagonal else None}
+
+    pairs = matrix.join(state, matrix["cb"] == state["b"]).drop("b")
+    return pairs.mapInPandas(_by_row(part), _STATE).groupBy("b").applyInPandas(_sum_of_block, _STATE)
+
+
+def _inner_products(state: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``Y'Y``, ``Y'MY`` and ``(MY)'MY`` of a state that holds ``x = MY`` and ``prev = Y``."""
+
+    def part(row: dict) -> dict:
+        my, y = _matrix(row["x"]), _matrix(row["prev"])
+        return {"b": 0, "x": np.stack([y.T @ y, y.T @ my, my.T @ my]).tobytes(), "prev": None}
+
+    data = np.frombuffer(state.mapInPandas(_by_row(part), _STATE).groupBy("b").applyInPandas(_sum_of_block, _STATE).first()["x"])
+    width = math.isqrt(len(data) // 3)
+    return tuple(data.reshape(3, width, width))
+
+
+def _ritz(state: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Best approximations within the span of Y, largest first: factor S with vectors ``Y S``, eigenvalues, residuals."""
+    yy, ymy, mymy = _inner_products(state)
+    length = np.sqrt(np.diag(yy))
+    length[length == 0] = 1.0
+    weight, axes = np.linalg.eigh(yy / np.outer(length, length))
+    use = weight > 1e-13 * weight[-1]
+    basis = axes[:, use] / np.sqrt(weight[use]) / length[:, None]
+    inner = basis.T @ ymy @ basis
+    values, turn = np.linalg.eigh((inner + inner.T) / 2)
+    order = np.argsort(-np.abs(values), kind="stable")
+    values, factor = values[order], basis @ turn[:, order]
+    squares = np.einsum("ac,ab,bc->c", factor, mymy, factor) - values**2
+    return factor, values, np.sqrt(np.maximum(squares, 0.0))
 
 
 def fix_signs(u: DataFrame, decimals: int = 9) -> DataFrame:
@@ -56,166 +139,57 @@ def fix_signs(u: DataFrame, decimals: int = 9) -> DataFrame:
     return flipped.drop("_s")
 
 
-#: Largest V solved as one dense symmetric eigenproblem (at most 32 MB of doubles).
-DENSE_LIMIT = 2048
-
-
-def _sign_rule(u: np.ndarray, decimals: int = 9) -> np.ndarray:
-    """Columns flipped so each one's largest |entry| (at ``decimals``, lowest row on ties) is positive."""
-    out = u.copy()
-    for c in range(u.shape[1]):
-        mags = np.round(np.abs(u[:, c]), decimals)
-        row = int(np.flatnonzero(mags == mags.max())[0])
-        if u[row, c] < 0:
-            out[:, c] = -u[:, c]
-    return out
-
-
-def _dense_eig(spark: SparkSession, cells: DataFrame, n: int, k: int, rcond: float):
-    """Exact top-k singular pairs of a symmetric matrix with V <= DENSE_LIMIT.
-
-    The cells (at most V^2 of them) arrive through Arrow; ``eigh`` of M gives
-    |eigenvalues| as singular values and eigenvectors as left singular
-    vectors, without squaring the condition number as the Gram route does.
-    """
-    pdf = cells.select("i", "j", "value").toPandas()
-    m = np.zeros((n, n))
-    m[pdf["i"].to_numpy(), pdf["j"].to_numpy()] = pdf["value"].to_numpy()
-    w, v = np.linalg.eigh((m + m.T) / 2.0)
-    order = np.argsort(-np.abs(w), kind="stable")[:k]
-    sigma = np.abs(w[order])
-    keep = sigma >= rcond * sigma[0] if len(sigma) and sigma[0] > 0 else np.zeros(len(sigma), bool)
-    u = _sign_rule(v[:, order[keep]])
-    rows = [(int(i), [float(x) for x in u[i]]) for i in np.unique(pdf["i"].to_numpy())]
-    return spark.createDataFrame(rows, "i bigint, u array<double>"), [float(x) for x in sigma[keep]]
-
-
-def _arpack(spark: SparkSession, rows: DataFrame, n: int, k: int, rcond: float):
-    """MLlib ``computeSVD`` on cached sparse rows: distributed matrix-vector passes, O(V k) driver memory."""
-    from pyspark.mllib.linalg import Vectors
-    from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
-
-    cells = rows.select(F.sum(F.size("indices"))).first()[0] or 0
-    parts = max(1, min(64, math.ceil(cells / 200_000)))
-    rdd = (
-        rows.coalesce(parts)
-        .rdd.map(lambda r: IndexedRow(r["i"], Vectors.sparse(r["size"], r["indices"], r["values"])))
-        .cache()
-    )
-    try:
-        svd = IndexedRowMatrix(rdd, n, n).computeSVD(k, computeU=True, rCond=rcond)
-        sigma = [float(x) for x in svd.s.toArray()]
-        u_rows = svd.U.rows.map(lambda r: (int(r.index), [float(x) for x in r.vector.toArray()]))
-        u = materialize(fix_signs(spark.createDataFrame(u_rows, "i bigint, u array<double>")))
-    finally:
-        rdd.unpersist()
-    return u, sigma
-
-
 def truncated_svd(
-    spark: SparkSession, cells: DataFrame, n: int, k: int, rcond: float = RCOND, method: str = "auto"
+    spark: SparkSession, cells: DataFrame, n: int, k: int, rcond: float = RCOND, approximate: bool = False, seed: int = 17
 ) -> tuple[DataFrame, list[float]]:
     """Top-k left singular vectors and singular values of a symmetric n x n matrix given by cells.
 
-    ``cells`` is ``(i, j, value)``. Components whose singular value is below
-    ``rcond`` times the largest are dropped, so fewer than k may come back.
-    ``method``: ``dense`` (one symmetric eigenproblem, V <= DENSE_LIMIT),
-    ``arpack`` (MLlib's distributed solver), or ``auto`` to pick by V.
-    Returns ``(U as (i, u array<double>) for rows with a cell, singular values)``.
+    ``cells`` is ``(i, j, value)``, read several times, so pass a stored table.
+    Components whose singular value is below ``rcond`` times the largest are
+    dropped, so fewer than k may come back. Returns ``(U as (i, u array<double>)
+    for rows with a cell, singular values)``. Raises ``ArithmeticError`` when more
+    components than the block holds are as large as the k-th.
     """
-    from corpusvec.operators.matrix import matrix_rows
-
-    _check_k(k, n)
-    if cells.limit(1).count() == 0:
+    if k < 1:
+        raise ValueError("dimension must be at least 1")
+    if k > n:
+        raise ValueError(f"dimension k={k} exceeds the matrix size V={n}")
+    if cells.where("value != 0").isEmpty():
         return spark.createDataFrame([], "i bigint, u array<double>"), []
-    if method == "dense" or (method == "auto" and n <= DENSE_LIMIT):
-        return _dense_eig(spark, cells, n, k, rcond)
-    return _arpack(spark, matrix_rows(cells, n), n, k, rcond)
-
-
-def _gaussian_block(spark: SparkSession, n: int, l: int, seed: int) -> DataFrame:
-    """A deterministic n x l standard normal block ``(j, c, w)`` via Box-Muller on hashes."""
-    base = spark.range(n).select(F.col("id").alias("j"), F.explode(F.sequence(F.lit(0), F.lit(l - 1))).alias("c"))
-    u1 = (F.pmod(F.xxhash64(F.col("j"), F.col("c"), F.lit(seed)), F.lit(1 << 30)) + 1) / float((1 << 30) + 1)
-    u2 = (F.pmod(F.xxhash64(F.col("c"), F.col("j"), F.lit(seed + 1)), F.lit(1 << 30)) + 1) / float((1 << 30) + 1)
-    return base.select("j", "c", (F.sqrt(-2.0 * F.ln(u1)) * F.cos(2.0 * math.pi * u2)).alias("w"))
-
-
-def _multiply(cells: DataFrame, block: DataFrame) -> DataFrame:
-    """Sparse cells ``(i, j, value)`` times a dense block ``(j, c, w)``: ``(j=i, c, w)``.
-
-    A join on the inner index and a sum per ``(i, c)`` with map-side partial
-    aggregation; the block is n x l, so the shuffle carries at most
-    (stored cells) x l partial products.
-    """
-    prod = cells.join(block, "j").groupBy("i", "c").agg(F.sum(F.col("value") * F.col("w")).alias("w"))
-    return prod.withColumnRenamed("i", "j")
-
-
-def _gram(block: DataFrame, other: DataFrame | None = None) -> np.ndarray:
-    """Small l x l product ``block^T other`` (both ``(j, c, w)``), aggregated on the cluster."""
-    other = block if other is None else other
-    a = block.select("j", F.col("c").alias("a"), F.col("w").alias("wa"))
-    b = other.select("j", F.col("c").alias("b"), F.col("w").alias("wb"))
-    rows = a.join(b, "j").groupBy("a", "b").agg(F.sum(F.col("wa") * F.col("wb")).alias("s")).collect()
-    size = 1 + max([max(r["a"], r["b"]) for r in rows], default=-1)
-    g = np.zeros((size, size))
-    for r in rows:
-        g[r["a"], r["b"]] = r["s"]
-    return g
-
-
-def _apply_small(spark: SparkSession, block: DataFrame, mat: np.ndarray) -> DataFrame:
-    """``block @ mat`` for a small l x m matrix, shipped as a tiny broadcast table."""
-    entries = [(int(a), int(b), float(mat[a, b])) for a in range(mat.shape[0]) for b in range(mat.shape[1])]
-    small = F.broadcast(spark.createDataFrame(entries, "c long, b long, m double"))
-    prod = block.join(small, "c").groupBy("j", "b").agg(F.sum(F.col("w") * F.col("m")).alias("w"))
-    return prod.withColumnRenamed("b", "c")
-
-
-def _small_inverse_factor(g: np.ndarray) -> np.ndarray:
-    """S with S^T G S = I (Cholesky of the small Gram matrix), so Y S has orthonormal columns."""
-    g = (g + g.T) / 2.0 + np.eye(g.shape[0]) * 1e-13 * max(1.0, float(np.trace(g)))
-    return np.linalg.inv(np.linalg.cholesky(g).T)
-
-
-def randomized_svd(
-    spark: SparkSession,
-    cells: DataFrame,
-    n: int,
-    k: int,
-    oversample: int = 12,
-    power_iterations: int = 3,
-    seed: int = 17,
-    rcond: float = RCOND,
-) -> tuple[DataFrame, list[float]]:
-    """Approximate top-k singular pairs of a symmetric n x n matrix given as cells ``(i, j, value)``.
-
-    Randomized subspace iteration (Halko, Martinsson and Tropp, 2011) for a
-    symmetric matrix. Only the tall block Y (n x l, l = k + oversample) lives
-    on the cluster; the orthonormalising factors are l x l matrices kept on the
-    driver and folded into the next product, so each power step is one
-    sparse-dense product and one l x l Gram aggregation. The l x l projection
-    T = Q^T M Q is diagonalised on the driver; U = Q S, singular values are
-    |eigenvalues|.
-    """
-    _check_k(k, n)
-    l = min(n, k + oversample)
-    m = cells.select("i", "j", "value")
-    y = materialize(_multiply(m, _gaussian_block(spark, n, l, seed)), "sketch")
-    for _ in range(power_iterations):
-        factor = _small_inverse_factor(_gram(y))
-        y = materialize(_multiply(m, _apply_small(spark, y, factor)), "sketch")
-    factor = _small_inverse_factor(_gram(y))
-    q_lazy = _apply_small(spark, y, factor)
-    z = _multiply(m, q_lazy)
-    t = factor.T @ _gram(y, z)
-    t = (t + t.T) / 2.0
-    theta, vecs = np.linalg.eigh(t)
-    order = np.argsort(-np.abs(theta))[:k]
-    sigma = [float(abs(theta[o])) for o in order]
-    keep = [idx for idx, o in enumerate(order) if sigma[idx] >= rcond * sigma[0]]
-    u_block = _apply_small(spark, y, factor @ vecs[:, order[keep]])
-    u = u_block.groupBy(F.col("j").alias("i")).agg(F.sort_array(F.collect_list(F.struct("c", "w"))).alias("_u"))
-    u = u.select("i", F.transform("_u", lambda e: e["w"]).alias("u"))
-    return materialize(fix_signs(u)), [sigma[idx] for idx in keep]
+    width = min(n, k + SPARE)
+    matrix = _matrix_blocks(spark, cells, n)
+
+    def start(row: dict) -> dict:
+        return {"b": row["id"], "x": np.random.default_rng([seed, row["id"]]).normal(size=(BLOCK, width)).tobytes(), "prev": None}
+
+    blocks = spark.range(math.ceil(n / BLOCK)).mapInPandas(_by_row(start), _STATE)
+    state = materialize(_multiply(matrix, _multiply(matrix, blocks, 1.0, False), 1.0, False), "vectors")
+    settled = False
+    for done in range(ROUNDS + 1):
+        factor, values, residuals = _ritz(state)
+        if settled or (approximate and done == 1):
+            break
+        settled = residuals[:k].max() <= SETTLED * abs(values[0])
+        # Components up to the edge are held down; it lies between the wanted ones and the end of the block.
+        edge = max(abs(values[min(len(values) - 1, k + 3 * SPARE // 4)]), 0.01 * abs(values[0]))
+
+        def first(row: dict, factor=factor, edge=edge) -> dict:
+            return {"b": row["b"], "x": (_matrix(row["x"]) @ factor / edge).tobytes(), "prev": (_matrix(row["prev"]) @ factor).tobytes()}
+
+        state = state.mapInPandas(_by_row(first), _STATE)
+        for _ in range(DEGREE - 1):
+            state = _multiply(matrix, state, 2.0 / edge, True)
+        state = materialize(_multiply(matrix, state, 1.0, False), "vectors")
+    else:
+        raise ArithmeticError(f"more than {width} components are about as large as component {k}")
+
+    sigma = [float(s) for s in np.abs(values[:k]) if s >= rcond * abs(values[0])]
+    wanted = factor[:, : len(sigma)]
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for b, y in zip(batch["b"], batch["prev"]):
+                yield pd.DataFrame({"i": b * BLOCK + np.arange(BLOCK), "u": list(_matrix(y) @ wanted)})
+
+    u = state.mapInPandas(rows, "i bigint, u array<double>").join(cells.select("i").distinct(), "i", "left_semi")
+    return materialize(fix_signs(materialize(u, "vectors")), "vectors"), sigma

@@ -16,7 +16,7 @@ from corpusvec.operators.frequency import unigram_frequencies
 from corpusvec.operators.matrix import association_matrix
 from corpusvec.operators.pairs import pair_frequencies
 from corpusvec.operators.sizing import LOCAL_RANK_LIMIT, materialize
-from corpusvec.operators.svd import randomized_svd, truncated_svd
+from corpusvec.operators.svd import truncated_svd
 from corpusvec.operators.vocabulary import build_vocabulary, decode_ranks
 
 
@@ -87,10 +87,7 @@ def word_vectors(
     if settings.dimension > n:
         raise ValueError(f"dimension k={settings.dimension} exceeds the vocabulary size V={n}")
     cells = materialize(pmi_matrix(ngrams, vocab, stopwords, settings, n))
-    if approximate:
-        u, sigma = randomized_svd(spark, cells, n, settings.dimension)
-    else:
-        u, sigma = truncated_svd(spark, cells, n, settings.dimension)
+    u, sigma = truncated_svd(spark, cells, n, settings.dimension, approximate=approximate)
     bound = n if n <= LOCAL_RANK_LIMIT else None
     vectors = decode_ranks(u, vocab, "i", bound).select("word", F.col("i").alias("rank"), F.col("u").alias("vector"))
     return vectors, sigma

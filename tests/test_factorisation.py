@@ -1,9 +1,11 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from corpusvec.operators.neighbours import nearest_neighbours
-from corpusvec.operators.svd import randomized_svd, truncated_svd
+from corpusvec.operators.sizing import materialize
+from corpusvec.operators.svd import truncated_svd
 from corpusvec.plans import corpus_jobs as J
 
 
@@ -28,10 +30,10 @@ def _signed(u):
     return out
 
 
-@pytest.mark.parametrize("method", ["dense", "arpack"])
-def test_exact_svd_agrees_with_numpy(spark, matrix, method):
+def test_exact_svd_agrees_with_numpy(spark, matrix):
     cells, n, dense = matrix
-    u, sigma = truncated_svd(spark, cells, n, 16, method=method)
+    u, sigma = truncated_svd(spark, cells, n, 16)
+    assert len(sigma) == 16
     s = np.linalg.svd(dense, compute_uv=False)
     assert np.allclose(sigma, s[: len(sigma)], rtol=1e-8)
     assert all(a >= b for a, b in zip(sigma, sigma[1:]))
@@ -55,11 +57,42 @@ def test_exact_svd_agrees_with_numpy(spark, matrix, method):
             assert np.allclose(mat[:, c], ref[:, c], atol=1e-6)
 
 
-def test_randomized_svd_is_close(spark, matrix):
-    cells, n, dense = matrix
-    u, sigma = randomized_svd(spark, cells, n, 8, oversample=12, power_iterations=4)
-    s = np.linalg.svd(dense, compute_uv=False)
-    assert np.allclose(sigma[:4], s[:4], rtol=1e-3)
+def test_matrix_of_several_blocks(spark):
+    # Two and a half thousand rows lie in three blocks; row 1500 has no cell.
+    rng = np.random.default_rng(5)
+    n = 2500
+    i, j = rng.integers(0, n, (2, 60_000))
+    keep = (i != 1500) & (j != 1500)
+    dense = np.zeros((n, n))
+    dense[i[keep], j[keep]] = rng.normal(size=keep.sum())
+    for c in range(10):
+        v = np.zeros(n)
+        v[rng.choice(1500, 60, replace=False)] = rng.normal(size=60) / np.sqrt(60)
+        dense += (-1) ** c * (40 + 3 * c) * np.outer(v, v)
+    dense = dense + dense.T
+    at = np.nonzero(dense)
+    cells = materialize(spark.createDataFrame(pd.DataFrame({"i": at[0], "j": at[1], "value": dense[at]})))
+    values, vectors = np.linalg.eigh(dense)
+    order = np.argsort(-np.abs(values))[:12]
+    u, sigma = truncated_svd(spark, cells, n, 12)
+    rows = {r.i: r.u for r in u.collect()}
+    assert set(rows) == set(range(n)) - {1500}
+    got = np.array([rows.get(r, [0.0] * 12) for r in range(n)])
+    assert np.allclose(sigma, np.abs(values[order]), rtol=1e-9)
+    assert np.allclose(got, _signed(vectors[:, order]), atol=1e-6)
+    _, rough = truncated_svd(spark, cells, n, 12, approximate=True)
+    assert np.allclose(rough[:8], sigma[:8], rtol=1e-3)
+
+
+def test_low_rank_and_empty_matrices(spark):
+    # Rank two: of the four components asked for, two are left.
+    cells = spark.createDataFrame([(0, 1, 3.0), (1, 0, 3.0), (5, 5, 0.0)], "i long, j long, value double")
+    u, sigma = truncated_svd(spark, cells, 6, 4)
+    assert np.allclose(sigma, [3.0, 3.0])
+    rows = {r.i: r.u for r in u.collect()}
+    assert set(rows) == {0, 1, 5} and np.allclose(rows[5], 0)
+    u, sigma = truncated_svd(spark, cells.where("value = 0"), 6, 4)
+    assert u.count() == 0 and sigma == []
 
 
 def test_k_above_vocabulary_fails(spark, matrix):
