@@ -27,7 +27,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by fingerprints that differ in at most 3 bits, keep the one with the smallest id."""
+    """Of documents linked by fingerprints that differ in at most 3 bits, keep the one with the smallest id.
+
+    Of rows that share an id one stays; rows without an id go, as no later result could name them.
+    """
     groups = near_copies.near_copy_groups(docs)
     return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 

@@ -8,7 +8,7 @@ use. A known credential that stands somewhere without its label is found too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusvec.llm.spans import match_rows, spans_by_document
@@ -90,24 +90,30 @@ def credentials_by_document(docs: DataFrame, id_col: str = "doc_id", text_col: s
 def redact_live_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id", owner_col: str = "source") -> DataFrame:
     """``docs`` with every credential that is not a copied example replaced by ``[REDACTED]``.
 
-    All rows and columns stay. Only texts with credentials are shuffled. Rows
-    that share an id must hold the same text.
+    All rows and columns stay, whatever the columns are called; so do null and
+    empty texts. Only texts with credentials are shuffled.
     """
-    found = credential_spans(docs, id_col, text_col, repository_col, owner_col).where("kind is not null and not example")
-    spans = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("value_at", "end"))).alias("_live"))
-    return cut_spans(docs, materialize(spans, "live-credentials"), id_col, text_col)
+    others = [c for c in docs.columns if c != text_col]
+    # Texts are told apart by id and hash, so rows without an id and rows that share one are redacted, too.
+    rows = docs.select(
+        F.concat_ws(":", docs[id_col].cast("string"), F.xxhash64(docs[text_col])).alias("key"), docs[text_col].alias("text"),
+        docs[repository_col].alias("repository"), docs[owner_col].alias("owner"), F.struct(*[docs[c] for c in others]).alias("others"),
+    )
+    found = credential_spans(rows, "key", "text", "repository", "owner").where("kind is not null and not example")
+    spans = found.groupBy(F.col("doc_id").alias("key")).agg(F.sort_array(F.collect_set(F.struct("value_at", "end"))).alias("live"))
+    redacted = rows.join(materialize(spans, "live-credentials"), "key", "left").withColumn("text", F.when(F.col("live").isNull(), F.col("text")).otherwise(cut_spans(F.col("text"), F.col("live"))))
+    return redacted.select(*[F.col("text").alias(c) if c == text_col else F.col("others")[c].alias(c) for c in docs.columns])
 
 
-def cut_spans(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str, mark: str = "[REDACTED]") -> DataFrame:
-    """Replace the spans ``_live`` (sorted structs of start and end, per ``doc_id``) of the texts by ``mark``."""
-    # Walk the spans once; those that lie inside the ones before add nothing.
+def cut_spans(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
+    """Replace the spans (sorted structs of ``value_at`` and ``end``) of a text by ``mark``."""
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    def step(acc, s):
-        return F.when(s["end"] <= acc["at"], acc).otherwise(F.struct(
-            s["end"].cast("bigint").alias("at"),
-            F.concat(acc["out"], F.when(s["value_at"] < acc["at"], "").otherwise(F.concat(F.substring(F.col(text_col), (acc["at"] + 1).cast("int"), (s["value_at"] - acc["at"]).cast("int")), F.lit(mark)))).alias("out"),
-        ))
-    done = F.aggregate("_live", start, step)
-    tail = F.substring(F.col(text_col), (done["at"] + 1).cast("int"), F.char_length(text_col))
-    joined = docs.join(spans.withColumnRenamed("doc_id", "_id"), F.col(id_col) == F.col("_id"), "left")
-    return joined.withColumn(text_col, F.when(F.col("_live").isNull(), F.col(text_col)).otherwise(F.concat(done["out"], tail))).select(*docs.columns)
+
+    def step(done: Column, span: Column) -> Column:
+        between = F.substring(text, (done["at"] + 1).cast("int"), (span["value_at"] - done["at"]).cast("int"))
+        # A span that begins inside the one before lengthens it and needs no mark of its own.
+        out = F.concat(done["out"], F.when(span["value_at"] < done["at"], "").otherwise(F.concat(between, F.lit(mark))))
+        return F.when(span["end"] <= done["at"], done).otherwise(F.struct(span["end"].cast("bigint").alias("at"), out.alias("out")))
+
+    done = F.aggregate(spans, start, step)
+    return F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.char_length(text)))

@@ -210,10 +210,11 @@ def near_copy_groups(
     ``component_id`` is the smallest ``doc_id`` that can be reached over
     fingerprints that differ in at most ``max_bits`` bits, the document's own
     included. Texts without words share fingerprint 0 and are linked like others.
+    A row without an id links nothing; it has the component of equal fingerprints, or null.
     """
     prints = materialize(fingerprints(docs, id_col, text_col, words_per_shingle), "fingerprints")
     distinct = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("rep")), "distinct-fingerprints")
-    linked = connected_components(near_links(distinct, max_bits))
+    linked = connected_components(near_links(distinct.where("rep is not null"), max_bits))
     groups = materialize(
         distinct.join(linked, distinct["rep"] == linked["id"], "left").select("fp", F.coalesce("component", "rep").alias("component_id")), "near-copy-groups"
     )
