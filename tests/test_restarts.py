@@ -16,6 +16,7 @@ from corpusvec.sources.stopwords import stopwords_for
 from corpusvec.sources.tsv import accepted_lines, rejected_lines
 from corpusvec.streaming.counts import count_stream, streaming_vocabulary
 from corpusvec.streaming.ingest import line_stream, stream_ingest, stream_rejects
+from corpusvec.streaming.state import latest, run_to_completion
 
 
 def _rows(df):
@@ -142,3 +143,17 @@ def test_stored_table_replaces_redelivered_shards_in_one_commit(spark, scratch):
     second = [("kept", "s2"), ("new", "s1"), ("new", "s1"), ("unlisted", None)]
     assert sorted(words(), key=str) == sorted(second, key=str)
     assert not merge_deliveries(*everything, scratch) and len(words()) == 4
+
+
+def test_snapshots_replace_older_epochs(spark, scratch):
+    table, state = f"{scratch}/rows", f"{scratch}/state"
+    for batch in range(5):
+        rows = [(w, batch + 1) for w in ("always", f"only{batch}")]
+        spark.createDataFrame(rows, "word string, n bigint").coalesce(1).write.mode("append").parquet(table)
+        stream = spark.readStream.schema("word string, n bigint").parquet(table).groupBy("word").agg(F.sum("n").alias("cnt"))
+        run_to_completion(stream, f"{state}/counts", f"{state}/checkpoint", keys=["word"], snapshot_every=2)
+    # A row added to an epoch that a snapshot covers is never read again.
+    spark.createDataFrame([("late", 7, 1)], "word string, cnt bigint, epoch bigint").write.mode("append").partitionBy("epoch").parquet(f"{state}/counts")
+    got = latest(spark, f"{state}/counts", ["word"], ["cnt"], "word string, cnt bigint")
+    assert {r.word: r.cnt for r in got.collect()} == {"always": 15} | {f"only{b}": b + 1 for b in range(5)}
+    assert spark.read.parquet(f"{state}/counts-snapshots").count() == 2
