@@ -38,8 +38,13 @@ IMPLIED_END = {
     "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}, {"table"}),
     "option": ({"option"}, {"select"}),
-    "body": ({"head"}, set()),
 }
+#: Elements that a head can hold; any other, or text, ends it.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
+#: Parts of a table with the elements that can hold them, and elements that hold nothing but such parts.
+SECTIONS = frozenset({"table", "thead", "tbody", "tfoot"})
+PARTS = dict.fromkeys(("caption", "col", "colgroup", "thead", "tbody", "tfoot"), frozenset({"table"})) | {"tr": SECTIONS} | dict.fromkeys(("td", "th"), SECTIONS | {"tr"})
+FRAMES = SECTIONS | {"tr"}
 #: Elements that a paragraph cannot hold; an end tag never reaches beyond the nearest of BOUNDS.
 ENDS_PARAGRAPH = (LINES | PARAGRAPHS) - {"tr", "dd", "dt", "li", "option", "legend", "summary", "html", "body"} | {"li", "dd", "dt"}
 BOUNDS = frozenset({"table", "td", "th", "html"})
@@ -48,10 +53,22 @@ BOUNDS = frozenset({"table", "td", "th", "html"})
 MAX_DEPTH, MAX_TABLES = 512, 8
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*[\"']?true", re.I)
+ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*+)(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
+MAY_HIDE = re.compile(r"hidden|style", re.I)
+UNSHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+def hides(attributes: str) -> bool:
+    """The attributes of a start tag hide its element; values of other attributes may hold any words."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    return "hidden" in values or values.get("aria-hidden", "").strip().lower() == "true" or bool(UNSHOWN.search(html.unescape(values.get("style", ""))))
+
+
 class Node:
     __slots__ = ("children", "hidden", "tag")
 
@@ -60,7 +77,10 @@ class Node:
 
 
 def parse(markup: str) -> Node:
-    """The page as a tree of nodes and text, with the end tags that the markup leaves out."""
+    """The page as a tree of nodes and text, with the end tags that the markup leaves out.
+
+    What stands in a table outside its cells and caption moves in front of the table, as in browsers.
+    """
     root = Node("html")
     open_nodes, at, end = [root], 0, len(markup)
 
@@ -75,10 +95,30 @@ def parse(markup: str) -> Node:
         if cut:
             del open_nodes[cut:]
 
+    def open_table() -> int:
+        """The place of the innermost open table, or 0."""
+        for i in range(len(open_nodes) - 1, 0, -1):
+            if open_nodes[i].tag == "table":
+                return i
+            if open_nodes[i].tag in ("template", "noscript"):
+                break
+        return 0
+
+    def add(child: Node | str) -> None:
+        if open_nodes[-1].tag in FRAMES and (table := open_table()):
+            open_nodes[table - 1].children.insert(-1, child)  # an open table is the last child
+        else:
+            open_nodes[-1].children.append(child)
+
     while at < end:
         found = TOKEN.search(markup, at)
-        if text := markup[at : found.start() if found else end]:
-            open_nodes[-1].children.append(html.unescape(text))
+        if text := html.unescape(markup[at : found.start() if found else end]):
+            if SPACE.fullmatch(text):
+                open_nodes[-1].children.append(text)
+            else:
+                if open_nodes[-1].tag == "head":
+                    open_nodes.pop()
+                add(text)
         if not found:
             break
         at, tag = found.end(), (found[2] or "").lower()
@@ -86,21 +126,39 @@ def parse(markup: str) -> Node:
             continue
         if found[1]:
             if tag == "br":
-                open_nodes[-1].children.append(Node("br"))
+                add(Node("br"))
             else:
                 for i in range(len(open_nodes) - 1, 0, -1):
                     if open_nodes[i].tag == tag:
                         del open_nodes[i:]
                         break
-                    if open_nodes[i].tag in BOUNDS and tag not in ("table", "tr", "thead", "tbody", "tfoot", "body", "html"):
+                    if open_nodes[i].tag in BOUNDS and tag not in ("body", "html") and (open_nodes[i].tag == "table" or tag not in FRAMES):
                         break
             continue
+        if open_nodes[-1].tag == "head" and tag not in IN_HEAD:
+            open_nodes.pop()
+        table = open_table() if tag in PARTS or tag == "table" or open_nodes[-1].tag in FRAMES else 0
+        if table and tag == "table" and not any(x.tag in ("td", "th", "caption") for x in open_nodes[table:]):
+            del open_nodes[table:]
         if tag in ENDS_PARAGRAPH:
             close({"p"}, BOUNDS)
+        node = Node(tag, tag in UNSEEN or hides(found[3]))
+        if table and tag in PARTS:
+            while open_nodes[-1].tag not in PARTS[tag]:
+                open_nodes.pop()
+            if tag in ("td", "th") and open_nodes[-1].tag != "tr":
+                row = Node("tr")
+                open_nodes[-1].children.append(row)
+                open_nodes.append(row)
+            open_nodes[-1].children.append(node)
+            if tag not in ("col", "colgroup"):
+                open_nodes.append(node)
+            continue
+        if table and tag == "form" and open_nodes[-1].tag in FRAMES:
+            continue  # such a form holds nothing
         if tag in IMPLIED_END:
             close(*IMPLIED_END[tag])
-        node = Node(tag, tag in UNSEEN or bool(found[3] and HIDDEN.search(found[3])))
-        open_nodes[-1].children.append(node)
+        add(node)
         if tag in RAW:
             stop = re.compile(rf"</{tag}\s*>", re.I).search(markup, at)
             at = stop.end() if stop else end
@@ -201,9 +259,9 @@ def render(root: Node, depth: int = 0) -> str:
             page.end_line()
         elif item.tag == "table" and depth < MAX_TABLES and rows_of(item):
             page.apart(2)
-            loose = [c for c in item.children if isinstance(c, str) or c.tag == "caption"]
-            for c in loose:
-                page.text(c if isinstance(c, str) else "" if c.hidden else render(c, depth + 1))
+            for c in item.children:
+                if isinstance(c, Node) and c.tag == "caption" and not c.hidden:
+                    page.text(render(c, depth + 1))
             page.end_line()
             page.block(aligned(item, depth + 1))
             page.apart(2)

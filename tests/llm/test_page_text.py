@@ -16,3 +16,25 @@ def test_odd_markup(spark):
     pages = [(1, None), (2, ""), (3, "<"), (4, "<p"), (5, "</div></p>text<!-- open"), (6, "<div>" * 20_000 + "deep"), (7, "<table><tr><td>" * 200 + "x"), (8, "same"), (8, "same")]
     got = sorted((r.page_id, r.text) for r in extract_page_text(spark.createDataFrame(pages, "page_id bigint, html string")).collect())
     assert got == [(1, ""), (2, ""), (3, "<"), (4, "<p"), (5, "text"), (6, "deep"), (7, "x"), (8, "same"), (8, "same")]
+
+
+def test_head_ends_without_a_tag():
+    assert visible_text("<head><title>T</title><h1>Hi</h1><p>Text") == "Hi\n\nText"
+    assert visible_text("<html><head> <meta charset=x><noscript><img></noscript><style>p{}</style> plain <b>text</b>") == "plain text"
+
+
+def test_only_attributes_that_hide_do_so():
+    shown = ['class="nav hidden lg:flex"', 'title="The hidden valley"', "data-x='display:none'", 'style="--display: none"', 'alt="a=b hidden"']
+    assert visible_text("".join(f"<p {a}>{i}" for i, a in enumerate(shown))) == "0\n\n1\n\n2\n\n3\n\n4"
+    for attribute in ("hidden", "HIDDEN=''", "class=a hidden", 'style="color: red; Display : none"', "style=visibility:hidden", "aria-hidden=true"):
+        assert visible_text(f"<p {attribute}>no</p>yes") == "yes", attribute
+
+
+def test_tables_keep_what_stands_outside_cells():
+    assert visible_text("<table><tr><form><td>a<td>b</form></table>") == "a  b"
+    assert visible_text("<table><tr><td>a</tr><form><tr><td>b</tr></form></table>") == "a\nb"
+    page = "<table>one<tr>two<td>a</td><div>three</div><td>b</td></tr><tbody>four<td>c<tr><td>d<p>e</table>after"
+    assert visible_text(page) == "onetwo\nthree\nfour\n\na    b\nc\nd e\n\nafter"
+    assert visible_text("<table><tr><td>a<table></tr><tr><td>b</table>c<td>d</table>") == "a b c  d"
+    assert visible_text("<table><tr><td>a<tr><table><tr><td>b</table>") == "a\n\nb"
+    assert visible_text("<div>" * 600 + "<table><tr><td>a<td>b</table>") == "a b"
