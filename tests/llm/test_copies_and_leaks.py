@@ -74,6 +74,24 @@ def test_repeated_text(spark, keep_first, sorted_stretches):
     assert {r.doc_id: bytes(r.kept) for r in kept.collect()} == cut(rows, 24, keep_first)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_repeated_text_in_rows_that_share_an_id_or_have_none(spark, keep_first):
+    rng = random.Random(5)
+    one, two, three, four = ("".join(rng.choices("abcdefgh ", k=90)) for _ in range(4))
+    # Each text with the number of the text it counts as: equal rows with one id are one text.
+    rows = [(1, one + two, 0), (1, one + two, 0), (1, three, 1), (2, two + "x" + four, 2), (None, four, 3), (None, three + one[:40], 4), (None, "z" + four, 5), (None, "z" + four, 6), (3, None, 7)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
+    got = [(r.doc_id, r.n_bytes, bytes(r.kept)) for r in remove_repeated(docs, repeated_spans(docs, 24, keep_first, short=10)).collect()]
+    assert len(got) == len(rows)
+    if keep_first:
+        assert got.count((1, 180, (one + two).encode())) == 2 and (1, 90, three.encode()) in got
+        assert b"".join(k for _, _, k in got).count(four.encode()) == 1
+        assert sorted(k for i, n, k in got if i is None and n != 91) == [b"", b""]
+    else:
+        want = cut([(key, text) for _, text, key in rows], 24, False)
+        assert sorted(k for _, _, k in got) == sorted(want[key] for _, _, key in rows)
+
+
 def test_benchmark_leaks_are_found_despite_edits(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("aeioubdlnrst", k=rng.randint(2, 7)))
