@@ -7,12 +7,18 @@ of ``documents``; the last returns token ids.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corpusvec.llm import byte_bpe, credentials, decontamination, language_id, near_copies
 from corpusvec.llm.queries import vocabulary_path
 from corpusvec.session import work_folder
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``(key, doc_id, text, whole)``: each row with a key of its id and text, as ids may be missing or shared by unrelated texts."""
+    return docs.select(F.xxhash64("doc_id", F.lit("text"), "text").alias("key"), "doc_id", "text", F.struct(*[docs[c] for c in docs.columns]).alias("whole"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter.
 
@@ -22,23 +28,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language_id.fit_filter(docs)
     if not model.languages:
         return docs
-    languages = language_id.identify_language(docs, model)
-    return docs.join(languages.where(languages["lang_pred"] == language_id.UNDETERMINED).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _keyed(docs)
+    languages = language_id.identify_language(rows, model, "key")
+    unknown = languages.where(languages["lang_pred"] == language_id.UNDETERMINED).select(F.col("doc_id").alias("key")).distinct()
+    return rows.join(unknown, "key", "left_anti").select("whole.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by fingerprints that differ in at most 3 bits, keep the one with the smallest id.
 
-    Of rows that share an id one stays; rows without an id go, as no later result could name them.
+    Rows without an id come last. Rows that only share an id are not linked, so each of them stays.
     """
-    groups = near_copies.near_copy_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = _keyed(docs)
+    groups = near_copies.near_copy_groups(rows, "key").select(F.col("doc_id").alias("key"), "component_id").distinct()
+    named = rows.select("key", "doc_id").join(groups, "key")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("key"))
+    return rows.join(first.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("whole.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _keyed(docs)
+    leaks = decontamination.find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="key")
+    return rows.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("whole.*")
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -92,4 +92,16 @@ def test_pipeline_stages(spark, docs, benchmark, scratch):
 def test_whole_pipeline(spark, docs, benchmark, scratch):
     benchmark.write.parquet(f"{scratch}/benchmark.parquet")
     docs.write.parquet(f"{scratch}/documents.parquet")
-    assert sorted(r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()) == [3, 5, 8]
+    assert sorted((r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()), key=str) == [3, 5, 8, None]
+
+
+def test_filters_keep_clean_rows_that_share_an_id_or_have_none(spark, benchmark, scratch):
+    benchmark.write.parquet(f"{scratch}/benchmark.parquet")
+    clean = ["a kettle sang while the baker counted loaves", "two surveyors measured the old harbour wall at dawn", "rain fell on the quiet orchard all week"]
+    rows = [(1, clean[0]), (1, clean[1]), (None, clean[2]), (None, clean[2]), (2, clean[1]), (1, "12 34"), (None, "56 !?"), (1, PASSAGE), (None, f"so {PASSAGE}")]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], "doc_id bigint, text string, lang string, source string")
+    language, near, leaks = [stage for _, stage in corpus_pipeline.STAGES[:3]]
+    left = lambda table: sorted(((r.doc_id, r.text) for r in table.collect()), key=str)
+    assert left(language(spark, docs, scratch)) == sorted([r for r in rows if r[1] not in ("12 34", "56 !?")], key=str)
+    assert left(near(spark, docs.where(F.col("text").isin(clean)), scratch)) == sorted([(1, clean[0]), (1, clean[1]), (None, clean[2])], key=str)
+    assert left(leaks(spark, docs, scratch)) == sorted([r for r in rows if PASSAGE not in r[1]], key=str)
