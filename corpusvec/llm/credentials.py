@@ -20,9 +20,12 @@ PATTERNS = {
     "access": r"AKIA[A-Z0-9]{12,}+",
     "hex": r"(?<![0-9a-f])[0-9a-f]{32,}+",
 }
-#: Text without a label that has the look of a credential: long, with a digit.
-BARE = r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*+[0-9])[A-Za-z0-9+/_.=-]{12,}+"
 MIN_VALUE = 8
+#: Text without a label that may be a known credential: a whole run with a digit, and its parts between "/", "=" and ".".
+BARE = {
+    "bare": rf"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*+[0-9])[A-Za-z0-9+/_.=-]{{{MIN_VALUE},}}+",
+    "part": rf"(?<![A-Za-z0-9+_-])(?=[A-Za-z+_-]*+[0-9])[A-Za-z0-9+_-]{{{MIN_VALUE},}}+",
+}
 
 #: A credential that at least so many owners have is an example.
 EXAMPLE_OWNERS = 5
@@ -52,15 +55,18 @@ def credential_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     named = docs.select(
         docs[id_col].alias("doc_id"), docs[text_col].alias("text"), docs[repository_col].cast("string").alias("repository"), docs[owner_col].cast("string").alias("owner")
     )
-    found = match_rows(named, PATTERNS | {"bare": BARE}, "doc_id", "text", "repository", "owner")
+    found = match_rows(named, PATTERNS | BARE, "doc_id", "text", "repository", "owner")
     secret = F.when(F.col("kind") == "assign", F.regexp_extract("match", ASSIGN, 2)).otherwise(F.col("match"))
-    found = found.withColumn("secret", secret).withColumn("kind", F.when(F.char_length("secret") >= MIN_VALUE, F.col("kind")))
+    found = found.withColumn("secret", secret).withColumn("kind", F.when(F.char_length("secret") >= MIN_VALUE, F.when(F.col("kind") == "part", "bare").otherwise(F.col("kind"))))
+    # A full stop after a credential is not part of it.
+    plain = F.rtrim(F.col("secret"), F.lit("."))
     labelled = F.coalesce(F.col("kind") != "bare", F.lit(False))
     before = Window.partitionBy("row").orderBy("start", ~labelled).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     found = found.withColumn("taken_to", F.max(F.when(labelled, F.col("end"))).over(before)).select(
-        "row", "doc_id", "repository", "owner", "start", "end", "kind", labelled.alias("labelled"),
+        "row", "doc_id", "repository", "owner", "start", "kind", labelled.alias("labelled"),
+        F.when(labelled, F.col("end")).otherwise(F.col("end") - F.char_length("secret") + F.char_length(plain)).alias("end"),
         (F.col("end") - F.char_length("secret")).alias("value_at"),
-        F.when(F.col("kind").isNotNull(), F.sha2(F.col("secret").cast("binary"), 256)).alias("value"),
+        F.when(F.col("kind").isNotNull(), F.sha2(plain.cast("binary"), 256)).alias("value"),
         (~labelled & (F.coalesce("taken_to", F.lit(0)) > F.col("start"))).alias("covered"),
     )
     found = materialize(found, "credentials")
@@ -68,7 +74,11 @@ def credential_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     known = counted.where("labelled").select("value").distinct()
     owners = materialize(ownership(counted.join(known, "value", "left_semi")), "credential-owners")
     found = found.join(owners, "value", "left")
-    kept = F.col("labelled") | (F.col("owners").isNotNull() & ~F.col("covered"))
+    known_bare = ~F.col("labelled") & F.col("owners").isNotNull() & ~F.col("covered")
+    # Of a known run and its known parts only the run counts.
+    wider = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    found = found.withColumn("inside", F.coalesce(F.max(F.when(known_bare, F.col("end"))).over(wider) >= F.col("end"), F.lit(False)))
+    kept = F.col("labelled") | (known_bare & ~F.col("inside"))
     return found.select(
         "row", "doc_id", "start", "end", F.when(kept, F.col("kind")).alias("kind"), "labelled", "value_at", "repositories", "owners",
         (kept & F.coalesce(F.col("owners") >= EXAMPLE_OWNERS, F.lit(False))).alias("example"),

@@ -71,3 +71,16 @@ def test_copied_examples_and_live_credentials(spark):
     texts = {r.doc_id: r.text for r in redact_live_credentials(docs).collect()}
     assert texts[0] == "password=copied0example1"
     assert texts[10] == "before token = '[REDACTED]' after" and texts[11] == "pasted [REDACTED] there" and texts[12] == "unknown1234567890"
+
+
+def test_known_credentials_are_found_in_sentences_and_paths(spark):
+    rows = [
+        (1, "password=hunter22 token: Zk38fjW2kLmQ9 secret=ab/cd12345= api_key: stop4321.", "a"), (2, "it was hunter22, then Zk38fjW2kLmQ9.", "b"),
+        (3, "see host/Zk38fjW2kLmQ9/x?k=hunter22 or ab/cd12345=. and stop4321", "b"), (4, "hunter223 and xhunter22 stay", "b"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    texts = {r.doc_id: r.text for r in redact_live_credentials(docs).collect()}
+    assert texts[2] == "it was [REDACTED], then [REDACTED]."
+    assert texts[3] == "see host/[REDACTED]/x?k=[REDACTED] or [REDACTED]. and [REDACTED]"
+    assert texts[4] == rows[3][1]
+    assert {r.doc_id: r.n_live for r in credentials_by_document(docs).collect()} == {1: 4, 2: 2, 3: 4, 4: 0}
