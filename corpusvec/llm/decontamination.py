@@ -33,10 +33,14 @@ NEIGHBOUR_SLOTS = 1 << 22
 PART_CHARS = 20_000_000
 
 WORDS = re.compile(r"\w+")
+#: Scripts without spaces between words: Thai, Lao, Burmese, Khmer, Tai, kana and Han.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\ua9e0-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+MIXED_WORDS = re.compile(rf"[^\W{UNSPACED}]+|(?=\w)[{UNSPACED}]")
 
 
 def word_list(text: str) -> list[str]:
-    return WORDS.findall(text.lower())
+    """Runs of letters, digits and underscores in lower case; each character of an unspaced script is a word."""
+    return (WORDS if text.isascii() else MIXED_WORDS).findall(text.lower())
 
 
 class ItemIndex:
@@ -164,8 +168,7 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and benchmark item it contains: ``doc_id, item_id, start_word, end_word, edits, similarity``.
 
-    Words are runs of letters, digits and underscores in lower case; positions
-    count them. Of several passages for an item the one with the fewest edits
+    Words are those of :func:`word_list`; positions count them. Of several passages for an item the one with the fewest edits
     counts, then the first. Documents without a match have no row, nor have null
     and empty texts; items of fewer than five words never match. Equal
     documents each keep their rows.

@@ -110,6 +110,13 @@ def test_benchmark_leaks_are_found_despite_edits(spark):
     assert all(r.similarity >= 0.8 for r in found)
 
 
+def test_benchmark_leaks_in_scripts_without_spaces(spark):
+    items = [(1, "长江上的旧渡船每天早晨六点出发"), (2, "古い橋のそばで三人の漁師が朝まで待っていた")]
+    docs = [(1, f"他说，{items[0][1]}，然后回家。"), (2, f"昨日、{items[1][1][:12]}、{items[1][1][12:]}そうだ。"), (3, "今天的天气很好，我们去公园散步。")]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [(1, 1, 0), (2, 2, 0)]
+
+
 def test_vector_search_with_ties_and_unusable_vectors(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(0, 0.3, (300, 6)).round(1)
