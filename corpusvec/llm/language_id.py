@@ -28,12 +28,11 @@ FIT_DOCS_PER_LANGUAGE = 2_000
 GRAMS_PER_LANGUAGE = 50_000
 #: Slots of the filter (a power of two) and probes per n-gram.
 SLOTS, PROBES = 1 << 20, 2
-MAX_LANGUAGES = 64
 
 
 @dataclass
 class LanguageFilter:
-    """``masks[slot]`` has bit i set for language ``languages[i]``; ``usual[i]`` is the share of n-grams its own texts find."""
+    """``masks[i // 64, slot]`` has bit i % 64 set for language ``languages[i]``; ``usual[i]`` is the share of n-grams its own texts find."""
 
     languages: list[str]
     masks: np.ndarray
@@ -41,7 +40,7 @@ class LanguageFilter:
 
     def chance(self) -> np.ndarray:
         """For each language, how likely an n-gram it lacks is reported all the same."""
-        return np.array([np.mean(self.masks >> np.uint64(i) & np.uint64(1)) ** PROBES for i in range(len(self.languages))])
+        return np.array([np.mean(self.masks[i // 64] >> np.uint64(i % 64) & np.uint64(1)) ** PROBES for i in range(len(self.languages))])
 
 
 def letter_codes() -> np.ndarray:
@@ -83,19 +82,16 @@ def slots(hashes: np.ndarray) -> list[np.ndarray]:
 def fit_filter(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageFilter:
     """Learn the filter from labelled rows; rows without label or text teach nothing.
 
-    At most :data:`MAX_LANGUAGES` labels are allowed. Each language is fitted
-    on about :data:`FIT_DOCS_PER_LANGUAGE` documents, picked by a hash of their
+    Each language is fitted on about :data:`FIT_DOCS_PER_LANGUAGE` documents, picked by a hash of their
     id. Spark counts the n-grams; only the kept ones reach the driver.
     """
     rows = labelled.select(
         labelled[id_col].alias("doc_id"), labelled[text_col].alias("text"), labelled[lang_col].alias("lang")
     ).where("lang is not null and text is not null")
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy("lang").limit(MAX_LANGUAGES + 1).collect()}
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageFilter([], np.zeros(SLOTS, np.uint64), np.zeros(0))
+        return LanguageFilter([], np.zeros((1, SLOTS), np.uint64), np.zeros(0))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, FIT_DOCS_PER_LANGUAGE / sizes[k]))])
     sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).select("lang", "text")
 
@@ -119,13 +115,13 @@ def fit_filter(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     totals = counts.agg(*[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(languages))]).first()
     rates = [F.col(f"n{i}") / F.lit(max(totals[i] or 0, 1)) for i in range(len(languages))]
     best = F.greatest(*rates) if len(rates) > 1 else rates[0]
-    masks, usual = np.zeros(SLOTS, np.uint64), np.zeros(len(languages))
+    masks, usual = np.zeros(((len(languages) + 63) // 64, SLOTS), np.uint64), np.zeros(len(languages))
     for i, rate in enumerate(rates):
         # An n-gram belongs to each language that uses it at least half as often as the one that uses it most.
         own = counts.where((rate * 2 >= best) & (F.col(f"n{i}") > 1)).select("gram", F.col(f"n{i}").alias("n"))
         top = own.orderBy(F.desc("n"), "gram").limit(GRAMS_PER_LANGUAGE).toPandas()
         for s in slots(top["gram"].to_numpy(np.int64).view(np.uint64)):
-            masks[s] |= np.uint64(1 << i)
+            masks[i // 64, s] |= np.uint64(1 << i % 64)
         usual[i] = top["n"].sum() / max(totals[i] or 0, 1)
     return LanguageFilter(languages, masks, usual)
 
@@ -146,13 +142,14 @@ def identify_language(docs: DataFrame, model: LanguageFilter, id_col: str = "doc
             for part in slices(batch):
                 h, owner, letters = grams([t or "" for t in part.column(1).to_pylist()], codes)
                 first, *more = slots(h)
-                found = masks[first]
-                for s in more:
-                    found &= masks[s]
                 n = np.maximum(np.bincount(owner, minlength=part.num_rows), 1)
                 shares = np.zeros((part.num_rows, max(len(languages), 1)))
                 for i in range(len(languages)):
-                    hits = np.bincount(owner, (found >> np.uint64(i) & np.uint64(1)).astype(np.float64), part.num_rows)
+                    if i % 64 == 0:
+                        found = masks[i // 64][first]
+                        for s in more:
+                            found &= masks[i // 64][s]
+                    hits = np.bincount(owner, (found >> np.uint64(i % 64) & np.uint64(1)).astype(np.float64), part.num_rows)
                     shares[:, i] = np.clip((hits / n - chance[i]) / max(1 - chance[i], 1e-9), 0, 1)
                 best = np.argmax(shares / usual if languages else shares, axis=1)
                 known = (letters > 0) & bool(languages)

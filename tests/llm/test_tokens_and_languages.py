@@ -66,3 +66,13 @@ def test_held_out_languages(spark, small):
     assert got[1] == got[2] == got[3] == ("und", 0.0) and got[4][0] in model.languages
     nothing = fit_filter(docs.limit(0))
     assert {r.lang_pred for r in identify_language(odd, nothing).collect()} == {"und"}
+
+
+def test_more_languages_than_bits_in_a_mask(spark):
+    rng = random.Random(2)
+    # Made-up languages: each has words of its own.
+    words = {f"l{i:02}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(8)] for i in range(70)}
+    docs = spark.createDataFrame([(i, " ".join(w * 3), lang) for i, (lang, w) in enumerate(words.items())], "doc_id bigint, text string, lang string")
+    model = fit_filter(docs)
+    assert len(model.languages) == 70
+    assert [r.lang_pred for r in identify_language(docs, model).orderBy("doc_id").collect()] == list(words)
