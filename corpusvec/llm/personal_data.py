@@ -22,14 +22,17 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A label, a separator and a value that holds a digit.
-FIELD = r"(?<!\p{L})\p{L}{2,}+\x20?[:=#]\x20?[\"']?[^\s\"',;]++"
+#: Groups of digits joined by spaces, brackets, hyphens, slashes or dots, up to the end of a word.
+GROUPS = r"[+(]*+[0-9]++(?:(?:\x20?[/-]\x20?|\x20?\(|\)[\x20-]?|\x20|\.)[0-9]++(?![^\s\"',;.!?)\]/(-]))*+(?![^\s\"',;.!?)\]])"
+#: A label, a separator and a value: groups of digits, or all up to a space.
+FIELD = rf"(?<!\p{{L}})\p{{L}}{{2,}}+\x20?[:=#]\x20?[\"']?(?:{GROUPS}|[^\s\"',;]++)"
 FIELD_HEAD = r"^\p{L}+\x20?[:=#]\x20?[\"']?"
 
-#: A label counts once it has introduced so many different seeds of a kind ...
+#: A label counts once it has introduced so many different seeds of a kind, or identifiers found through other labels ...
 MIN_SEEDS = 3
 #: ... and so large a share of its different values is of that kind.
 MIN_CONFIDENCE = 0.7
+#: Labels are scored in so many rounds at least, and on as long as reliable labels are added.
 ROUNDS = 3
 
 
@@ -56,27 +59,27 @@ def _valid(kind: Column, match: Column) -> Column:
 def score_labels(fields: DataFrame) -> DataFrame:
     """Labels that reliably introduce one kind of data: ``(label, kind)``.
 
-    ``fields`` has one row per labelled value: ``label``, ``value`` and
-    ``seed``, the kind of the seed that the value is, or null. Repeats of a
-    label with a value count once, so copies of a text prove nothing. Among
-    kinds equally likely for a label, the first by name wins.
+    ``fields`` has one row per labelled value: ``label``, ``value``, ``seed``,
+    the kind of the seed that the value is, or null, and ``unseen``, true for
+    other values that look like identifiers. Repeats of a label with a value
+    count once, so copies of a text prove nothing. Among kinds equally likely
+    for a label, the first by name wins.
     """
-    links = materialize(fields.groupBy("label", "value").agg(F.min("seed").alias("seed")), "label-links")
+    links = materialize(fields.groupBy("label", "value").agg(F.min("seed").alias("seed"), F.max("unseen").alias("unseen")), "label-links")
     sizes = links.groupBy("label").agg(F.count("*").alias("n"))
-    kinds = links.where("seed is not null").groupBy("label", F.col("seed").alias("kind")).agg(F.count("*").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
-    labels = kinds.join(sizes, "label").withColumn("confidence", F.col("seeds") / F.col("n"))
-    for _ in range(ROUNDS - 1):
-        # Values without a seed's shape are as good as the best label that introduces them.
-        unseen = links.where("seed is null").join(labels.select("label", "kind", "confidence"), "label")
-        values = unseen.groupBy("value", "kind").agg(F.max("confidence").alias("good"))
-        gained = unseen.join(values, ["value", "kind"]).groupBy("label", "kind").agg(F.sum(F.when(F.col("good") >= MIN_CONFIDENCE, F.col("good"))).alias("gained"))
-        labels = materialize(
-            labels.drop("confidence")
-            .join(gained, ["label", "kind"], "left")
-            .withColumn("confidence", (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("n"))
-            .drop("gained"),
-            "label-scores",
-        )
+    seeds = links.where("seed is not null").groupBy("label", F.col("seed").alias("kind")).agg(F.count("*").alias("seeds"))
+    labels = seeds.where(F.col("seeds") >= MIN_SEEDS).join(sizes, "label").withColumn("confidence", F.col("seeds") / F.col("n"))
+    others, reliable, before, done = links.where("seed is null"), F.col("confidence") >= MIN_CONFIDENCE, -1, 1
+    while done < ROUNDS or (now := labels.where(reliable).count()) > before:
+        if done >= ROUNDS:
+            before = now
+        # Values without a seed's shape are as good as the best label that introduces them, and speak for their other labels.
+        values = others.join(labels.where(reliable).select("label", "kind", "confidence"), "label").groupBy("value", "kind").agg(F.max("confidence").alias("good"))
+        gained = others.join(values, "value").groupBy("label", "kind").agg(F.sum("good").alias("gained"), F.count_if("unseen").alias("found"))
+        scored = seeds.join(gained, ["label", "kind"], "full").join(sizes, "label").na.fill(0, ["seeds", "gained", "found"])
+        scored = scored.where(F.col("seeds") + F.col("found") >= MIN_SEEDS)
+        labels = materialize(scored.select("label", "kind", ((F.col("seeds") + F.col("gained")) / F.col("n")).alias("confidence")), "label-scores")
+        done += 1
     best = labels.where(F.col("confidence") >= MIN_CONFIDENCE).groupBy("label")
     return best.agg(F.min(F.struct(-F.col("confidence"), "kind"))["kind"].alias("kind"))
 
@@ -120,7 +123,7 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         (is_field & clear).alias("free"), (clear & F.col("like_id")).alias("unseen"),
     )
     found = materialize(found, "personal-data")
-    fields = found.where("label is not null and (free or field_seed is not null)").select("label", "value", F.col("field_seed").alias("seed"))
+    fields = found.where("label is not null and (free or field_seed is not null)").select("label", "value", F.col("field_seed").alias("seed"), "unseen")
     labels = score_labels(fields).select("label", F.col("kind").alias("told"))
     return found.join(labels, "label", "left").select(
         "row", "doc_id", "start", "end", F.coalesce("seed", F.when(F.col("unseen"), F.col("told"))).alias("kind"), F.coalesce(F.col("seed").isNotNull(), F.lit(False)).alias("seed")

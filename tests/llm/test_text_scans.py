@@ -62,6 +62,17 @@ def test_reliable_labels_give_away_other_values(spark):
     assert got[2].spans == ""
 
 
+def test_values_in_groups_and_labels_learned_from_other_labels(spark):
+    local = ["0171 2345678", "030 1234567", "(040) 765-4321"]
+    seeds = "".join(f"tel: +1 555 123 {n}; " for n in range(4560, 4569))
+    texts = [seeds + "".join(f"tel: {v}; " for v in local), "".join(f"fon: {v}, " for v in local), "fon: 089 7654321 or so", "page: 12 2024"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.spans for r in personal_data_by_document(docs).collect()}
+    places = lambda text, values: ",".join(f"phone:{text.index(v)}:{text.index(v) + len(v)}" for v in values)
+    assert got[0].endswith(places(texts[0], local)) and got[1] == places(texts[1], local)
+    assert got[2] == places(texts[2], ["089 7654321"]) and got[3] == ""
+
+
 def test_copied_examples_and_live_credentials(spark):
     rows = [(i, "password=copied0example1", f"owner{i}") for i in range(6)]
     rows += [(10, "before token = 'mine1234567890' after", "a"), (11, "pasted mine1234567890 there", "b"), (12, "unknown1234567890", "b")]
