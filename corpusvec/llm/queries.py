@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusvec.llm import byte_bpe, credentials, decontamination, language_id, near_copies, page_text, personal_data, piece_counts, repeated_text, vector_search
+from corpusvec.llm import byte_bpe, credentials, decontamination, language_id, near_copies, ngram_overlap, page_text, personal_data, piece_counts, repeated_text, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     kept = repeated_text.remove_repeated(docs, repeated_text.repeated_spans(docs, keep_first=False))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 hundredths of their runs of four words."""
+    return ngram_overlap.ngram_overlap_groups(_table(spark, folder, "documents"))
