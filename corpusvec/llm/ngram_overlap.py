@@ -64,26 +64,11 @@ def _least(n, percent: int):
     return -(-n * percent // 100)
 
 
-def _sets(docs: DataFrame, words_per_ngram: int) -> DataFrame:
-    """``(doc_id, n, key)``: the size of each document's set and a hash that equal sets share."""
+def _sets(docs: DataFrame, words_per_ngram: int, percent: int) -> DataFrame:
+    """``(doc_id, n, key, first)``: the size of each document's set, a hash that equal sets share, and about a quarter of the n-grams.
 
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh64_intdigest
-
-        hashes = _WordHashes()
-        for batch in batches:
-            for part in slices(batch):
-                sets = [ngram_set(t, hashes, words_per_ngram) for t in part.column(1).to_pylist()]
-                keys = np.array([xxh64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys)], ["doc_id", "n", "key"])
-
-    return docs.mapInArrow(compute, "doc_id bigint, n bigint, key bigint")
-
-
-def _first_ngrams(docs: DataFrame, words_per_ngram: int, percent: int) -> DataFrame:
-    """``(gram, n, key)``: about a quarter of each set, its first n-grams by hash; a task gives equal sets once.
-
-    Of two similar sets, each lacks at most ``n - least(n)`` of the other's
+    ``first`` has those with the smallest hashes; a task gives it once for equal
+    sets. Of two similar sets, each lacks at most ``n - least(n)`` of the other's
     n-grams. So the first ``n / 8`` n-grams that they share are within that many
     places more, in both.
     """
@@ -94,28 +79,25 @@ def _first_ngrams(docs: DataFrame, words_per_ngram: int, percent: int) -> DataFr
         hashes, seen = _WordHashes(), set()
         for batch in batches:
             for part in slices(batch):
-                grams, sizes, keys, taken = [np.empty(0, np.int64)], [], [], []
+                sizes, keys, first = [], [], []
                 for text in part.column(1).to_pylist():
                     own = ngram_set(text, hashes, words_per_ngram)
                     n, key = len(own), xxh64_intdigest(own.tobytes())
-                    if n and key not in seen:
-                        seen.add(key)
-                        grams.append(own[: n - _least(n, percent) + 1 + n // 8])
-                        sizes.append(n)
-                        keys.append(key)
-                        taken.append(len(grams[-1]))
-                n, key = np.repeat(np.array(sizes, np.int64), taken), np.repeat(np.array(keys, np.uint64).view(np.int64), taken)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams)), pa.array(n), pa.array(key)], ["gram", "n", "key"])
+                    sizes.append(n)
+                    keys.append(key)
+                    first.append(own[: n - _least(n, percent) + 1 + n // 8] if n and key not in seen else None)
+                    seen.add(key)
+                columns = [part.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(first, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "key", "first"])
 
-    return docs.mapInArrow(compute, "gram bigint, n bigint, key bigint")
+    return docs.mapInArrow(compute, "doc_id bigint, n bigint, key bigint, first array<bigint>")
 
 
-def _with_partners(docs: DataFrame, words_per_ngram: int, percent: int) -> DataFrame:
+def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
     """``(n, key)`` of the sets that share enough of their first n-grams with others to be similar to one."""
-    rows = _first_ngrams(docs, words_per_ngram, percent)
+    rows = sets.select("n", "key", F.explode("first").alias("gram"))
     # The first sums are made before the shuffle, so a frequent n-gram is a few rows by then.
-    ends = [F.min("key"), F.max("key")]
-    shared = rows.groupBy("gram").agg(ends[0].alias("a"), ends[1].alias("b")).where("a <> b").select("gram")
+    shared = rows.groupBy("gram").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a <> b").select("gram")
     counts = rows.join(shared, "gram", "left_semi").groupBy("n", "key").agg(F.countDistinct("gram").alias("shared"))
     least = _least_column(F.col("n"), percent)
     return counts.where(F.col("shared") >= F.floor(least / 8) + 1).select("n", "key")
@@ -181,18 +163,22 @@ def _labelled(heads: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _pairs(members: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs that share one of their first n-grams, lie in different components and are not too different in size.
+    """Distinct pairs in different components that may be similar, going by their first common n-gram.
 
-    An n-gram with many members is split into blocks, each met with all of ``others``.
+    ``at`` is the n-gram's place in a set, from 0. What stands before the first
+    common one is missing in the other set, so it is at most the set's size less
+    the overlap that similar sets of these sizes have. An n-gram with many
+    members is split into blocks, each met with all of ``others``.
     """
     hot = members.groupBy("gram").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
     hot = materialize(hot, "frequent-ngrams")
     salt = F.coalesce(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.lit(0))
     every = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("blocks") - 1, F.lit(0))))
-    a = members.join(hot, "gram", "left").select("gram", salt.alias("block"), F.col("id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-    b = others.join(hot, "gram", "left").select("gram", every.alias("block"), F.col("id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-    close = (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent)
-    return a.join(b, ["gram", "block"]).where((F.col("ca") != F.col("cb")) & close).select("a", "na", "b", "nb").distinct()
+    side = lambda df, block, x: df.join(hot, "gram", "left").select("gram", block.alias("block"), *[F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "at", "component")])
+    overlap = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
+    near = (F.col("at_a") <= F.col("n_a") - overlap) & (F.col("at_b") <= F.col("n_b") - overlap)
+    met = side(members, salt, "a").join(side(others, every, "b"), ["gram", "block"]).where((F.col("component_a") != F.col("component_b")) & near)
+    return met.select(F.col("id_a").alias("a"), F.col("n_a").alias("na"), F.col("id_b").alias("b"), F.col("n_b").alias("nb")).distinct()
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
@@ -204,24 +190,25 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     """
     fragments = _fragments(sets)
     missing = F.col("n") - F.size("grams")  # n-grams that no other set has come first in the order
-    first = F.col("n") - _least_column(F.col("n"), percent) + 1 - missing
-    heads = materialize(sets.select("id", "n", F.explode(F.slice("grams", 1, first.cast("int"))).alias("gram")), "first-ngrams")
+    first = F.slice("grams", 1, (F.col("n") - _least_column(F.col("n"), percent) + 1 - missing).cast("int"))
+    heads = sets.select("id", "n", missing.alias("missing"), F.posexplode(first).alias("at", "gram")).withColumn("at", F.col("at") + F.col("missing")).drop("missing")
+    heads = materialize(heads, "first-ngrams")
     labelled = heads.withColumn("component", F.col("id"))
-    smallest = labelled.groupBy("gram").agg(F.min(F.struct("id", "n", "component")).alias("s"), F.count("*").alias("m")).where("m > 1").select("gram", "s.*")
+    smallest = labelled.groupBy("gram").agg(F.min(F.struct("id", "n", "at", "component")).alias("s"), F.count("*").alias("m")).where("m > 1").select("gram", "s.*")
     links = materialize(_similar(_pairs(labelled, smallest, percent), fragments, percent), "similar-sets")
     for last in (False, True):
         labelled = materialize(_labelled(heads, links), "labelled-ngrams")
-        by_component = labelled.groupBy("gram", "component").agg(F.count("*").alias("m"), F.min_by(F.struct("id", "n"), F.xxhash64("id", "gram")).alias("some"))
+        some = F.min_by(F.struct("id", "n", "at"), F.xxhash64("id", "gram")).alias("some")
+        by_component = labelled.groupBy("gram", "component").agg(F.count("*").alias("m"), some)
         largest = by_component.groupBy("gram").agg(F.max(F.struct("m", "component", "some")).alias("l"), F.count("*").alias("components")).where("components > 1")
-        largest = materialize(largest.select("gram", F.col("l.component").alias("main"), F.col("l.some.id").alias("id"), F.col("l.some.n").alias("n")), "split-ngrams")
-        outside = labelled.join(largest.select("gram", "main"), "gram").where("component <> main").drop("main")
-        if last:
-            met = _pairs(labelled.join(largest, "gram", "left_semi"), outside, percent)
-            # Two sets outside the largest component meet from both sides.
-            met = met.select(F.least("a", "b").alias("a"), F.when(F.col("a") < F.col("b"), F.col("na")).otherwise(F.col("nb")).alias("na"),
-                             F.greatest("a", "b").alias("b"), F.when(F.col("a") < F.col("b"), F.col("nb")).otherwise(F.col("na")).alias("nb")).distinct()
+        largest = materialize(largest.select("gram", "l.component", "l.some.*"), "split-ngrams")
+        outside = labelled.join(largest.select("gram", F.col("component").alias("main")), "gram").where("component <> main").drop("main")
+        if last:  # two sets outside the largest component meet from both sides
+            both = F.array_sort(F.array(F.struct(F.col("a").alias("id"), F.col("na").alias("n")), F.struct("b", "nb")))
+            met = _pairs(labelled.join(largest, "gram", "left_semi"), outside, percent).select(both.alias("p"))
+            met = met.select(F.col("p")[0]["id"].alias("a"), F.col("p")[0]["n"].alias("na"), F.col("p")[1]["id"].alias("b"), F.col("p")[1]["n"].alias("nb")).distinct()
         else:
-            met = _pairs(outside, largest.withColumnRenamed("main", "component"), percent)
+            met = _pairs(outside, largest, percent)
         links = materialize(links.unionAll(_similar(met, fragments, percent)), "similar-sets")
     return links
 
@@ -241,9 +228,9 @@ def ngram_overlap_groups(
     component of equal texts, or null.
     """
     rows = id_and_text(docs, id_col, text_col)
-    sets = materialize(_sets(rows, words_per_ngram), "document-sets")
+    sets = materialize(_sets(rows, words_per_ngram, percent), "document-sets")
     distinct = materialize(sets.where("n > 0").groupBy("n", "key").agg(F.min("doc_id").alias("id")), "distinct-sets")
-    chosen = _with_partners(rows, words_per_ngram, percent).join(distinct.where("id is not null"), ["n", "key"])
+    chosen = _with_partners(sets, percent).join(distinct.where("id is not null"), ["n", "key"])
     chosen = materialize(chosen.groupBy("id").agg(F.max("key").alias("key")), "sets-with-partners")
     linked = connected_components(_links(_ordered_sets(rows, chosen, words_per_ngram, percent), percent))
     groups = distinct.join(linked, "id", "left").select("n", "key", F.coalesce("component", "id").alias("component"))
