@@ -1,13 +1,14 @@
-"""Truncated SVD of a symmetric matrix, given as cells, by filtered subspace iteration.
-
-A block of k + :data:`SPARE` vectors is multiplied again and again by a
-Chebyshev polynomial of the matrix, which enlarges the components of the largest
-singular values and holds the rest down (Zhou, Saad, Tiago and Chelikowsky,
-2006). The matrix and the vectors lie on the cluster in blocks of
-:data:`BLOCK` words; each product is a join of the two and a sum per block. Only
-the inner products of the vectors, a few small square matrices, reach the
-driver. The exact result runs until the vectors have settled, the approximate
-one stops after the first round.
+"""Truncated SVD of a symmetric matrix, given as cells.
+
+A matrix of up to :data:`BLOCK` words is one dense block of 8 MB, which a task
+factorises at once. For larger ones, a block of k + :data:`SPARE` vectors is
+multiplied again and again by a Chebyshev polynomial of the matrix, which
+enlarges the components of the largest singular values and holds the rest down
+(Zhou, Saad, Tiago and Chelikowsky, 2006). The matrix and the vectors then lie on
+the cluster in blocks of words; each product is a join of the two and a sum per
+block. The vectors are made orthogonal by QR factorisations of the blocks, merged
+as a tree. Unlike inner products, these keep components whose singular values
+are a billionth of the largest. Only small square matrices reach the driver.
 """
 
 from __future__ import annotations
@@ -34,13 +35,15 @@ SPARE = 112
 #: Degree of the polynomial of a round.
 DEGREE = 4
 
-#: Rounds after which a matrix counts as one whose components cannot be told apart.
+#: Rounds after which the components are taken as they are: they are too close to be told apart.
 ROUNDS = 60
 
-#: Residual, as a share of the largest singular value, after which one more round is made.
-#: Inner products cannot show residuals much below it.
+#: Residual of a component, as a share of its singular value, at which it counts as settled.
 SETTLED = 1e-7
 
+#: Triangular factors that are merged in one task.
+FAN_IN = 16
+
 #: Per block of words: the vectors and, beside them, those of the step before.
 _STATE = "b bigint, x binary, prev binary"
 
@@ -90,32 +93,76 @@ def _multiply(matrix: DataFrame, state: DataFrame, scale: float, subtract: bool)
     return pairs.mapInPandas(_by_row(part), _STATE).groupBy("b").applyInPandas(_sum_of_block, _STATE)
 
 
-def _inner_products(state: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``Y'Y``, ``Y'MY`` and ``(MY)'MY`` of a state that holds ``x = MY`` and ``prev = Y``."""
+def _square_of(state: DataFrame, part: Callable[[dict], np.ndarray]) -> np.ndarray:
+    """The sum over all blocks of a small matrix made from each."""
+    rows = state.mapInPandas(_by_row(lambda row: {"b": 0, "x": part(row).tobytes(), "prev": None}), _STATE)
+    return np.frombuffer(rows.groupBy("b").applyInPandas(_sum_of_block, _STATE).first()["x"])
 
-    def part(row: dict) -> dict:
-        my, y = _matrix(row["x"]), _matrix(row["prev"])
-        return {"b": 0, "x": np.stack([y.T @ y, y.T @ my, my.T @ my]).tobytes(), "prev": None}
 
-    data = np.frombuffer(state.mapInPandas(_by_row(part), _STATE).groupBy("b").applyInPandas(_sum_of_block, _STATE).first()["x"])
-    width = math.isqrt(len(data) // 3)
-    return tuple(data.reshape(3, width, width))
+def _triangle(state: DataFrame, blocks: int) -> np.ndarray:
+    """R of the QR factorisation of all vectors: blocks are factorised alone, their triangles together, :data:`FAN_IN` at a time."""
+
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
+        stacked = np.concatenate([np.frombuffer(x).reshape(-1, width) for x in parts["x"]])
+        return pd.DataFrame([{"b": parts["b"].iloc[0] // FAN_IN, "x": np.linalg.qr(stacked, "r").tobytes(), "prev": None}])
+
+    width = len(state.select("x").first()["x"]) // 8 // BLOCK
+    level = state.mapInPandas(_by_row(lambda row: {"b": row["b"], "x": np.linalg.qr(_matrix(row["x"]), "r").tobytes(), "prev": None}), _STATE)
+    while blocks > 1:
+        level = level.groupBy(F.floor(F.col("b") / FAN_IN)).applyInPandas(merge, _STATE)
+        blocks = -(-blocks // FAN_IN)
+    return np.frombuffer(level.first()["x"]).reshape(-1, width)
+
+
+def _orthogonal(state: DataFrame, blocks: int) -> DataFrame:
+    """Vectors of length 1, orthogonal to each other, with the same span; where they were almost parallel, a second pass removes what rounding left."""
+    for _ in range(2):
+        triangle = _triangle(state, blocks)
+        length = np.linalg.norm(triangle, axis=0)
+        length[length == 0] = 1.0
+        _, weight, axes = np.linalg.svd(triangle / length)
+        use = weight > 1e-14 * weight[0]
+        factor = axes[use].T / weight[use] / length[:, None]
+        turned = _by_row(lambda row, factor=factor: {"b": row["b"], "x": (_matrix(row["x"]) @ factor).tobytes(), "prev": None})
+        state = materialize(state.mapInPandas(turned, _STATE), "vectors")
+        if weight[use][-1] > 1e-4 * weight[0]:
+            break
+    return state
 
 
 def _ritz(state: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Best approximations within the span of Y, largest first: factor S with vectors ``Y S``, eigenvalues, residuals."""
-    yy, ymy, mymy = _inner_products(state)
-    length = np.sqrt(np.diag(yy))
-    length[length == 0] = 1.0
-    weight, axes = np.linalg.eigh(yy / np.outer(length, length))
-    use = weight > 1e-13 * weight[-1]
-    basis = axes[:, use] / np.sqrt(weight[use]) / length[:, None]
-    inner = basis.T @ ymy @ basis
-    values, turn = np.linalg.eigh((inner + inner.T) / 2)
+    """Best approximations within the span of orthogonal vectors Y, largest first: factor S with vectors ``Y S``, eigenvalues, residuals.
+
+    ``state`` holds ``x = MY`` and ``prev = Y``.
+    """
+    inner = _square_of(state, lambda row: _matrix(row["prev"]).T @ _matrix(row["x"]))
+    inner = inner.reshape(math.isqrt(len(inner)), -1)
+    values, factor = np.linalg.eigh((inner + inner.T) / 2)
     order = np.argsort(-np.abs(values), kind="stable")
-    values, factor = values[order], basis @ turn[:, order]
-    squares = np.einsum("ac,ab,bc->c", factor, mymy, factor) - values**2
-    return factor, values, np.sqrt(np.maximum(squares, 0.0))
+    values, factor = values[order], factor[:, order]
+    rest = lambda row: ((_matrix(row["x"]) @ factor - _matrix(row["prev"]) @ factor * values) ** 2).sum(0)
+    return factor, values, np.sqrt(_square_of(state, rest))
+
+
+def _one_block(cells: DataFrame, k: int, rcond: float) -> tuple[DataFrame, list[float]]:
+    """The factorisation of a matrix that is one block, in one task."""
+
+    def factorise(rows: pd.DataFrame) -> pd.DataFrame:
+        matrix = np.zeros((BLOCK, BLOCK))
+        np.add.at(matrix, (rows["i"], rows["j"]), rows["value"])
+        stored = np.unique(rows["i"])
+        values, vectors = np.linalg.eigh(matrix[np.ix_(stored, stored)])
+        order = np.argsort(-np.abs(values), kind="stable")[:k]
+        sigma = np.abs(values[order])
+        order, sigma = order[sigma >= rcond * sigma[0]], sigma[sigma >= rcond * sigma[0]]
+        u = vectors[:, order]
+        largest = np.abs(u).round(9).argmax(0)  # the first of equal ones
+        u = u * np.where(u[largest, np.arange(len(order))] < 0, -1.0, 1.0)
+        return pd.DataFrame({"i": stored, "u": list(u), "sigma": [sigma] * len(stored)})
+
+    rows = cells.select(F.col("i").cast("bigint").alias("i"), F.col("j").cast("bigint").alias("j"), F.col("value").cast("double").alias("value"))
+    found = materialize(rows.groupBy().applyInPandas(factorise, "i bigint, u array<double>, sigma array<double>"), "vectors")
+    return found.select("i", "u"), list(found.first()["sigma"])
 
 
 def fix_signs(u: DataFrame, decimals: int = 9) -> DataFrame:
@@ -147,8 +194,9 @@ def truncated_svd(
     ``cells`` is ``(i, j, value)``, read several times, so pass a stored table.
     Components whose singular value is below ``rcond`` times the largest are
     dropped, so fewer than k may come back. Returns ``(U as (i, u array<double>)
-    for rows with a cell, singular values)``. Raises ``ArithmeticError`` when more
-    components than the block holds are as large as the k-th.
+    for rows with a cell, singular values)``. Where many singular values are
+    almost equal, only the span of their components is fixed. ``approximate``
+    stops a matrix of several blocks after one round.
     """
     if k < 1:
         raise ValueError("dimension must be at least 1")
@@ -156,40 +204,46 @@ def truncated_svd(
         raise ValueError(f"dimension k={k} exceeds the matrix size V={n}")
     if cells.where("value != 0").isEmpty():
         return spark.createDataFrame([], "i bigint, u array<double>"), []
-    width = min(n, k + SPARE)
+    if n <= BLOCK:
+        return _one_block(cells, k, rcond)
+    width, blocks = min(n, k + SPARE), math.ceil(n / BLOCK)
     matrix = _matrix_blocks(spark, cells, n)
 
     def start(row: dict) -> dict:
-        return {"b": row["id"], "x": np.random.default_rng([seed, row["id"]]).normal(size=(BLOCK, width)).tobytes(), "prev": None}
+        # Places beyond the matrix stay 0.
+        x = np.random.default_rng([seed, row["id"]]).normal(size=(BLOCK, width))
+        x[max(n - row["id"] * BLOCK, 0) :] = 0
+        return {"b": row["id"], "x": x.tobytes(), "prev": None}
 
-    blocks = spark.range(math.ceil(n / BLOCK)).mapInPandas(_by_row(start), _STATE)
-    state = materialize(_multiply(matrix, _multiply(matrix, blocks, 1.0, False), 1.0, False), "vectors")
-    settled = False
+    state = _multiply(matrix, spark.range(blocks).mapInPandas(_by_row(start), _STATE), 1.0, False)
     for done in range(ROUNDS + 1):
+        state = materialize(_multiply(matrix, _orthogonal(materialize(state, "vectors"), blocks), 1.0, False), "vectors")
         factor, values, residuals = _ritz(state)
-        if settled or (approximate and done == 1):
+        wanted = np.abs(values[:k]) >= rcond * abs(values[0])
+        # Rounding of the products leaves about 1e-15 of the largest value in every residual.
+        allowed = np.maximum(SETTLED * np.abs(values[:k]), 1e-14 * abs(values[0]))
+        if done == ROUNDS or (approximate and done == 1) or (residuals[:k] <= allowed)[wanted].all():
             break
-        settled = residuals[:k].max() <= SETTLED * abs(values[0])
         # Components up to the edge are held down; it lies between the wanted ones and the end of the block.
-        edge = max(abs(values[min(len(values) - 1, k + 3 * SPARE // 4)]), 0.01 * abs(values[0]))
+        edge = abs(values[min(len(values) - 1, k + 3 * SPARE // 4)])
+        # Where the wanted components differ widely, a polynomial would drown the small ones in the large.
+        plain = abs(values[min(len(values), k) - 1]) < 0.01 * abs(values[0])
+        edge = 1.0 if plain else max(edge, 0.01 * abs(values[0]))
 
         def first(row: dict, factor=factor, edge=edge) -> dict:
             return {"b": row["b"], "x": (_matrix(row["x"]) @ factor / edge).tobytes(), "prev": (_matrix(row["prev"]) @ factor).tobytes()}
 
         state = state.mapInPandas(_by_row(first), _STATE)
-        for _ in range(DEGREE - 1):
+        for _ in range(0 if plain else DEGREE - 1):
             state = _multiply(matrix, state, 2.0 / edge, True)
-        state = materialize(_multiply(matrix, state, 1.0, False), "vectors")
-    else:
-        raise ArithmeticError(f"more than {width} components are about as large as component {k}")
 
     sigma = [float(s) for s in np.abs(values[:k]) if s >= rcond * abs(values[0])]
-    wanted = factor[:, : len(sigma)]
+    chosen = factor[:, : len(sigma)]
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for b, y in zip(batch["b"], batch["prev"]):
-                yield pd.DataFrame({"i": b * BLOCK + np.arange(BLOCK), "u": list(_matrix(y) @ wanted)})
+                yield pd.DataFrame({"i": b * BLOCK + np.arange(BLOCK), "u": list(_matrix(y) @ chosen)})
 
     u = state.mapInPandas(rows, "i bigint, u array<double>").join(cells.select("i").distinct(), "i", "left_semi")
     return materialize(fix_signs(materialize(u, "vectors")), "vectors"), sigma

@@ -43,7 +43,8 @@ def ingest_deliveries(lines: DataFrame, manifest: DataFrame, root: str) -> str |
         rejected_lines(pending).withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(
             f"{root}/rejects"
         )
-        files.withColumn("batch", F.lit(batch)).write.mode("append").parquet(f"{root}/ingested_files")
+        # One file, so that the whole batch appears at once.
+        files.withColumn("batch", F.lit(batch)).coalesce(1).write.mode("append").parquet(f"{root}/ingested_files")
         return batch
     finally:
         pending.unpersist()

@@ -1,4 +1,5 @@
 import json
+import os
 
 from corpusvec.plans.config import run_config_validate, validate_config
 from corpusvec.plans.launch import ManifestLocations, run_valid_configs
@@ -62,3 +63,17 @@ def test_runs_do_not_disturb_each_other(spark, scratch):
     assert [(r.status, r.rows) for r in got.orderBy("config_id").collect()] == [
         ("no_vocabulary", None), ("done", 3), ("done", 3), ("done", 3), ("no_input", None), ("dimension_too_large", None), ("bad_filter", None), ("no_stopwords", None),
     ]
+
+
+def test_a_filter_that_fails_on_a_row_ends_its_own_run_alone(spark, scratch):
+    # One row has no books, so the made-up filter divides by zero.
+    columns = "ngram string, year int, occurrences bigint, pages bigint, books bigint, file_id bigint"
+    ones = spark.createDataFrame([("moss", 2000, 9, 1, 0, 1), ("fern", 2000, 8, 1, 1, 1)], columns)
+    manifest = spark.createDataFrame([(1, "in/ones.tsv")], "file_id bigint, path string")
+    lists = spark.createDataFrame([("sw", "the")], "list_name string, line string")
+    vocab = {"inputLoc": "in", "stopwordsList": "sw.txt", "maxWords": 9, "unigramdb": "db"}
+    bodies = [vocab, vocab | {"filter": "occurrences / books > 2"}, vocab]
+    configs = spark.createDataFrame([(i, "vocabulary", json.dumps(b)) for i, b in enumerate(bodies)], "config_id bigint, job string, body string")
+    got = run_valid_configs(spark, configs, ManifestLocations(manifest, [ones], lists, scratch))
+    assert [(r.status, r.rows) for r in got.orderBy("config_id").collect()] == [("done", 2), ("bad_filter", None), ("done", 2)]
+    assert not os.path.exists(f"{scratch}/db/1")

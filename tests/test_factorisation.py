@@ -169,3 +169,27 @@ def test_per_corpus_vectors_match_single_corpus_runs(spark, small):
     for key, (rank, vec) in expected.items():
         assert got[key][0] == rank
         assert np.allclose(got[key][1], vec, atol=1e-8)
+
+
+def _diagonal(spark, values, at=None):
+    places = range(len(values)) if at is None else at
+    return materialize(spark.createDataFrame([(int(i), int(i), float(v)) for i, v in zip(places, values)], "i bigint, j bigint, value double"))
+
+
+def test_small_components_are_kept(spark):
+    values = [1.0, 0.5, 1e-7, 1e-8]
+    u, sigma = truncated_svd(spark, _diagonal(spark, values), 4, 4)
+    assert np.allclose(sigma, values, rtol=1e-6)
+    assert np.allclose([r.u for r in u.orderBy("i").collect()], np.eye(4), atol=1e-7)
+    assert len(truncated_svd(spark, _diagonal(spark, [*values, 1e-10]), 5, 5)[1]) == 4
+    # The same in a matrix of three blocks.
+    u, sigma = truncated_svd(spark, _diagonal(spark, values, [3, 1100, 1101, 2400]), 2500, 6)
+    assert np.allclose(sigma, values, rtol=1e-6)
+    assert np.allclose([r.u for r in u.orderBy("i").collect()], np.eye(4), atol=1e-6)
+
+
+def test_equal_components_give_a_result(spark):
+    u, sigma = truncated_svd(spark, _diagonal(spark, [2.0] * 1300), 1300, 3)
+    assert np.allclose(sigma, [2.0] * 3)
+    got = np.array([r.u for r in u.collect()])
+    assert np.allclose(got.T @ got, np.eye(3), atol=1e-8)

@@ -157,3 +157,23 @@ def test_snapshots_replace_older_epochs(spark, scratch):
     got = latest(spark, f"{state}/counts", ["word"], ["cnt"], "word string, cnt bigint")
     assert {r.word: r.cnt for r in got.collect()} == {"always": 15} | {f"only{b}": b + 1 for b in range(5)}
     assert spark.read.parquet(f"{state}/counts-snapshots").count() == 2
+
+
+def test_rows_of_a_file_listed_earlier_appear_once_they_arrive(spark, scratch):
+    manifest = spark.createDataFrame([(1, "eng", "a", None), (2, "eng", "b", None), (3, "eng", "a", 1)], "file_id bigint, corpus string, shard string, supersedes bigint")
+    rows = ngram_df(spark, [(word, 2000, 5, 1, 1, i) for i, word in enumerate(["old", "late", "new", "unlisted"], 1)])
+    words = lambda: sorted((r.ngram, r.shard) for r in read_merged(spark, scratch).collect())
+    assert merge_deliveries(rows.where("file_id = 1"), manifest.where("file_id < 3"), scratch)
+    assert words() == [("old", "a")]
+    assert merge_deliveries(rows.where("file_id in (1, 2, 4)"), manifest, scratch)
+    assert words() == [("late", "b"), ("unlisted", None)]
+    listed = manifest.unionAll(spark.createDataFrame([(4, "eng", "d", None)], manifest.schema))
+    assert merge_deliveries(rows, listed, scratch)
+    assert words() == [("late", "b"), ("new", "a"), ("unlisted", "d")]
+    assert not merge_deliveries(rows, listed, scratch)
+
+
+def test_an_ingest_appears_in_the_log_as_one_file(spark, small, scratch):
+    lines = spark.read.parquet(f"{small}/tsv_lines.parquet").repartition(5)
+    ingest_deliveries(lines, spark.read.parquet(f"{small}/ngram_files.parquet"), scratch)
+    assert len([f for f in os.listdir(f"{scratch}/ingested_files") if f.startswith("part-")]) == 1
