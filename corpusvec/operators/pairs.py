@@ -41,7 +41,7 @@ def ngram_tokens(ngrams: DataFrame, stopwords: DataFrame | None = None, literal_
     return rebuilt.select("ngram", F.transform("_t", lambda s: s["word"]).alias("tokens"))
 
 
-def _ordered_pairs(tokens: DataFrame, carried: list[str], distance: bool = False) -> DataFrame:
+def ordered_pairs(tokens: DataFrame, carried: list[str], distance: bool = False) -> DataFrame:
     """``(w1, w2, carried...)`` for every ``i < j`` of the ``_t`` token array, with ``distance = j - i`` on request.
 
     Two chained position generators and a ``j > i`` filter: generators stay in
@@ -68,10 +68,10 @@ def skipgram_records(
     words = stopword_list(stopwords, literal_limit) if stopwords is not None else []
     if words is not None:
         tokens = rows.select(remove_stopwords(tokenize("ngram"), words).alias("_t"), *carried)
-        return _ordered_pairs(tokens, carried)
+        return ordered_pairs(tokens, carried)
     # Pairs among non-stopword tokens are exactly the pairs whose two words are not stopwords.
     tokens = rows.select(tokenize("ngram").alias("_t"), *carried)
-    pairs = _ordered_pairs(tokens, carried)
+    pairs = ordered_pairs(tokens, carried)
     stop = stopwords.select("word").distinct()
     pairs = pairs.join(stop.withColumnRenamed("word", "w1"), "w1", "left_anti")
     return pairs.join(stop.withColumnRenamed("word", "w2"), "w2", "left_anti").select("w1", "w2", *carried)
@@ -162,7 +162,7 @@ def near_pair_frequencies(
         tokens = rows.select(remove_stopwords(tokenize("ngram"), words).alias("_t"), "occurrences")
     else:
         tokens = rows.join(ngram_tokens(rows, stopwords, literal_limit), "ngram").select(F.col("tokens").alias("_t"), "occurrences")
-    pairs = _ordered_pairs(tokens, ["occurrences"], distance=True)
+    pairs = ordered_pairs(tokens, ["occurrences"], distance=True)
     known = pairs.join(_vocab_side(vocab, "1", vocab_bound), "w1").join(_vocab_side(vocab, "2", vocab_bound), "w2")
     weight = F.coalesce(F.col("occurrences"), F.lit(0))
     counts = materialize(

@@ -107,7 +107,7 @@ def _store_vocabulary(spark: SparkSession, folder: str, stopwords: DataFrame | N
     return config["output_loc"]
 
 
-def _vocab(spark: SparkSession, folder: str, stopwords: DataFrame | None = None) -> DataFrame:
+def standard_vocabulary(spark: SparkSession, folder: str, stopwords: DataFrame | None = None) -> DataFrame:
     """The standard vocabulary, stored and read back."""
     return read_vocabulary(spark, _store_vocabulary(spark, folder, stopwords))
 
@@ -204,7 +204,7 @@ def vocabulary_year_share(spark: SparkSession, folder: str) -> DataFrame:
 
     sw = _stopwords(spark, folder)
     records = _records_with(apply_predicate(T.onegram_rows(spark, folder), AFTER_1990), sw, ["year"])
-    vocab = _vocab(spark, folder, sw)
+    vocab = standard_vocabulary(spark, folder, sw)
     return yearly_share(records, vocab, vocab.count())
 
 
@@ -229,11 +229,11 @@ def filtered_fivegrams(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the vocabulary job from its JSON config, store it, and return the stored table."""
-    return _vocab(spark, folder).select("word", "cnt", "frequency", "rank")
+    return standard_vocabulary(spark, folder).select("word", "cnt", "frequency", "rank")
 
 
 def stored_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    return _vocab(spark, folder).select("word", "frequency", "rank")
+    return standard_vocabulary(spark, folder).select("word", "frequency", "rank")
 
 
 # ---------------------------------------------------------------- pairs and matrix
@@ -241,7 +241,7 @@ def stored_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _pair_inputs(spark: SparkSession, folder: str):
     sw = _stopwords(spark, folder)
-    vocab = _vocab(spark, folder, sw)
+    vocab = standard_vocabulary(spark, folder, sw)
     return T.fivegram_rows(spark, folder), vocab, sw
 
 
@@ -383,10 +383,10 @@ def word_vector_job(spark: SparkSession, folder: str) -> DataFrame:
     sw = stopwords_for(T.stopword_lines(spark, folder), config["stopwords_list"])
     vocab = read_vocabulary(spark, config["vocab_loc"])
     vectors, _ = word_vectors(spark, spark.read.parquet(config["input_loc"]), vocab, sw, VectorSettings.from_config(config))
-    return _exported(vectors, config["output_loc"])
+    return exported(vectors, config["output_loc"])
 
 
-def _exported(vectors: DataFrame, path: str) -> DataFrame:
+def exported(vectors: DataFrame, path: str) -> DataFrame:
     """The vectors, computed once and written as text lines to a new folder."""
     vectors = materialize(vectors, "vector-rows")
     write_vector_text(vectors, path)
@@ -395,11 +395,11 @@ def _exported(vectors: DataFrame, path: str) -> DataFrame:
 
 def vectors_from_stored_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """A vector run with its own predicate and stopwords, on the vocabulary that an earlier run stored."""
-    vocab = _vocab(spark, folder)
+    vocab = standard_vocabulary(spark, folder)
     sw = stopwords_for(T.stopword_lines(spark, folder), "english")
     settings = VectorSettings("year > 1990 AND occurrences > 40", DIMENSION)
     vectors, _ = word_vectors(spark, T.fivegram_rows(spark, folder), vocab, sw, settings)
-    vectors = _exported(vectors, work_folder(spark, "vectors"))
+    vectors = exported(vectors, work_folder(spark, "vectors"))
     return vectors.join(vocab.select("word", "frequency"), "word").select("word", "rank", "frequency", "vector")
 
 
@@ -412,7 +412,7 @@ def _document_word_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame,
     vocab = read_vocabulary(spark, path)
     vectors, _ = word_vectors(spark, fives, vocab, sw, VectorSettings(None, DIMENSION))
     path = work_folder(spark, "vectors")
-    return vocab, _exported(vectors, path), path
+    return vocab, exported(vectors, path), path
 
 
 def word_vectors_from_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,7 +430,7 @@ def document_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def refreshed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors of the current corpus in the coordinates of the standard run's, with how far each word moved."""
     turned = align_vectors(vector_job_current_corpus(spark, folder), word_vector_job(spark, folder), DIMENSION)
-    return _exported(turned.select("word", "rank", "vector", "similarity"), work_folder(spark, "vectors"))
+    return exported(turned.select("word", "rank", "vector", "similarity"), work_folder(spark, "vectors"))
 
 
 def vector_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -557,7 +557,7 @@ def vector_job_current_corpus(spark: SparkSession, folder: str) -> DataFrame:
     vocab = _current_vocab(spark, folder, accepted)
     five = _current_ngrams(spark, folder, "fivegram_rows", 5, accepted)
     vectors, _ = word_vectors(spark, five, vocab, _stopwords(spark, folder), VectorSettings(AFTER_1990, DIMENSION))
-    return _exported(vectors, work_folder(spark, "vectors"))
+    return exported(vectors, work_folder(spark, "vectors"))
 
 
 def vector_job_per_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -635,7 +635,7 @@ def streaming_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     from corpusvec.streaming.counts import count_stream, streaming_pair_counts as stream_pairs
 
-    vocab = _vocab(spark, folder)
+    vocab = standard_vocabulary(spark, folder)
     rows = count_stream(spark, folder, "fivegram_rows.parquet")
     return stream_pairs(spark, rows, vocab, _stopwords(spark, folder), AFTER_1990, work_folder(spark, "pairs"), vocab.count())
 

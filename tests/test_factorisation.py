@@ -12,7 +12,7 @@ from corpusvec.plans import corpus_jobs as J
 @pytest.fixture(scope="module")
 def matrix(spark, small):
     cells = J.pmi_cells(spark, small).checkpoint(eager=True)
-    n = J._vocab(spark, small).count()
+    n = J.standard_vocabulary(spark, small).count()
     dense = np.zeros((n, n))
     for r in cells.collect():
         dense[r.i, r.j] = r.value
