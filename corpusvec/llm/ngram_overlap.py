@@ -204,7 +204,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         largest = materialize(largest.select("gram", "l.component", "l.some.*"), "split-ngrams")
         outside = labelled.join(largest.select("gram", F.col("component").alias("main")), "gram").where("component <> main").drop("main")
         if last:  # two sets outside the largest component meet from both sides
-            both = F.array_sort(F.array(F.struct(F.col("a").alias("id"), F.col("na").alias("n")), F.struct("b", "nb")))
+            both = F.array_sort(F.array(*[F.struct(F.col(x).alias("id"), F.col(f"n{x}").alias("n")) for x in "ab"]))
             met = _pairs(labelled.join(largest, "gram", "left_semi"), outside, percent).select(both.alias("p"))
             met = met.select(F.col("p")[0]["id"].alias("a"), F.col("p")[0]["n"].alias("na"), F.col("p")[1]["id"].alias("b"), F.col("p")[1]["n"].alias("nb")).distinct()
         else:
