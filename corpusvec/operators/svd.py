@@ -78,6 +78,34 @@ def _matrix_blocks(spark: SparkSession, cells: DataFrame, n: int) -> DataFrame:
     return materialize(pairs.select("rb", "cb", F.col("cells.at").alias("at"), F.col("cells.value").alias("value")), "matrix-blocks")
 
 
+def _in_blocks(u: DataFrame) -> DataFrame:
+    """Vectors ``(i, u)`` as ``(b, y)``: one dense matrix for each block of words, 0 where a word has none."""
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        y = np.zeros((BLOCK, len(rows["u"].iloc[0])))
+        y[rows["i"] % BLOCK] = np.stack(rows["u"].to_list())
+        return pd.DataFrame([{"b": rows["i"].iloc[0] // BLOCK, "y": y.tobytes()}])
+
+    rows = u.select(F.col("i").cast("bigint").alias("i"), "u")
+    return rows.groupBy(F.floor(F.col("i") / BLOCK)).applyInPandas(pack, "b bigint, y binary")
+
+
+def quadratic_forms(spark: SparkSession, cells: DataFrame, n: int, u: DataFrame) -> np.ndarray:
+    """``u_c' M u_c`` for each component c of the vectors ``(i, u)``, M being the n x n matrix of ``cells``.
+
+    For the vectors of M itself these are its eigenvalues, with their signs.
+    """
+    blocks = materialize(_in_blocks(u), "vector-blocks")
+    left, right = blocks.select(F.col("b").alias("rb"), F.col("y").alias("prev")), blocks.select(F.col("b").alias("cb"), F.col("y").alias("x"))
+    pairs = _matrix_blocks(spark, cells, n).join(left, "rb").join(right, "cb")
+
+    def form(row: dict) -> np.ndarray:
+        block = np.bincount(row["at"], row["value"], BLOCK * BLOCK).reshape(BLOCK, BLOCK)
+        return (_matrix(row["prev"]) * (block @ _matrix(row["x"]))).sum(0)
+
+    return _square_of(pairs, form)
+
+
 def _multiply(matrix: DataFrame, state: DataFrame, scale: float, subtract: bool) -> DataFrame:
     """``scale * M x``, less ``prev`` where ``subtract`` is set; the old ``x`` becomes ``prev``."""
 
@@ -187,7 +215,7 @@ def fix_signs(u: DataFrame, decimals: int = 9) -> DataFrame:
 
 
 def truncated_svd(
-    spark: SparkSession, cells: DataFrame, n: int, k: int, rcond: float = RCOND, approximate: bool = False, seed: int = 17
+    spark: SparkSession, cells: DataFrame, n: int, k: int, rcond: float = RCOND, approximate: bool = False, seed: int = 17, known: DataFrame | None = None
 ) -> tuple[DataFrame, list[float]]:
     """Top-k left singular vectors and singular values of a symmetric n x n matrix given by cells.
 
@@ -196,7 +224,8 @@ def truncated_svd(
     dropped, so fewer than k may come back. Returns ``(U as (i, u array<double>)
     for rows with a cell, singular values)``. Where many singular values are
     almost equal, only the span of their components is fixed. ``approximate``
-    stops a matrix of several blocks after one round.
+    stops a matrix of several blocks after one round. ``known``, the ``(i, u)`` of
+    a similar matrix, is where the rounds begin; with it, a matrix of one block goes through them too.
     """
     if k < 1:
         raise ValueError("dimension must be at least 1")
@@ -204,7 +233,7 @@ def truncated_svd(
         raise ValueError(f"dimension k={k} exceeds the matrix size V={n}")
     if cells.where("value != 0").isEmpty():
         return spark.createDataFrame([], "i bigint, u array<double>"), []
-    if n <= BLOCK:
+    if n <= BLOCK and known is None:
         return _one_block(cells, k, rcond)
     width, blocks = min(n, k + SPARE), math.ceil(n / BLOCK)
     matrix = _matrix_blocks(spark, cells, n)
@@ -215,7 +244,18 @@ def truncated_svd(
         x[max(n - row["id"] * BLOCK, 0) :] = 0
         return {"b": row["id"], "x": x.tobytes(), "prev": None}
 
-    state = _multiply(matrix, spark.range(blocks).mapInPandas(_by_row(start), _STATE), 1.0, False)
+    state = spark.range(blocks).mapInPandas(_by_row(start), _STATE)
+    if known is not None:
+
+        def replace(row: dict) -> dict:
+            x = _matrix(row["x"]).copy()
+            if row["y"] is not None:
+                y = _matrix(row["y"])[:, :width]
+                x[:, : y.shape[1]] = y * np.sqrt(n)  # as long as the random ones
+            return {"b": row["b"], "x": x.tobytes(), "prev": None}
+
+        state = state.join(_in_blocks(known), "b", "left").mapInPandas(_by_row(replace), _STATE)
+    state = _multiply(matrix, state, 1.0, False)
     for done in range(ROUNDS + 1):
         state = materialize(_multiply(matrix, _orthogonal(materialize(state, "vectors"), blocks), 1.0, False), "vectors")
         factor, values, residuals = _ritz(state)

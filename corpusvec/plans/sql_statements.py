@@ -66,6 +66,7 @@ STATEMENTS = {
     "incremental_word_counts": "current_word_counts",
     "streaming_daily_word_counts": "daily_word_counts",
     "streaming_vocabulary": "vocabulary",
+    "vocabulary_changes_stream": "vocabulary_changes",
     "streaming_pair_counts": "vocabulary_pair_counts",
 }
 
