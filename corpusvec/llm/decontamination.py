@@ -5,7 +5,8 @@ that turns them into sequences of equal length: at each step the current word
 is written down, and a random bit of it says whether to move on. Sequences of
 similar windows agree in many places. Places are sampled again and again, and a
 window that agrees with an item on one sample is verified by its exact edit
-distance, counted in words.
+distance, counted in words. Items of a few words have no room for edits and are
+looked up as they are.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from corpusvec.llm.batches import id_and_text, slices
 
 #: Least similarity of a passage to an item: 1 less edits per word of the item.
 SIMILARITY = 0.8
-#: Shorter items are too common to tell anything and never match.
+#: Shorter items allow no edit, so they match word for word.
 LEAST_WORDS = 5
 #: Random walks, samples of each, and places in a sample. Chosen for a recall above 0.9 at one edit in ten words.
 WALKS, SAMPLES, PLACES = 3, 8, 3
@@ -48,7 +49,7 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]], similarity: float):
         rng = np.random.default_rng(1)
-        split = sorted(((i, w) for i, t in items if len(w := word_list(t)) >= LEAST_WORDS), key=lambda x: len(x[1]))
+        split = sorted(((i, w) for i, t in items if (w := word_list(t))), key=lambda x: len(x[1]))
         self.ids = [i for i, _ in split]
         self.number = {w: k for k, w in enumerate(dict.fromkeys(w for _, words in split for w in words))}
         self.words = [np.array([self.number[w] for w in words], np.int32) for _, words in split]
@@ -58,14 +59,20 @@ class ItemIndex:
         self.neighbours = np.zeros(NEIGHBOUR_SLOTS, bool)
         for w in self.words:
             self.neighbours[self.pair_slots(w)] = True
-        self.member = np.zeros((len(self.words), self.unknown + 1), bool)
-        for k, w in enumerate(self.words):
-            self.member[k, w] = True
+        self.distinct = [np.unique(w) for w in self.words]
         steps = 2 * max(map(len, self.words), default=1)
-        self.moves = rng.integers(0, 2, (WALKS, steps, self.unknown + 1), np.uint8)
+        # The top bit of factor * word + shift is the random bit of a word at a step.
+        self.factor, self.shift = rng.integers(0, 2**64, (2, WALKS, steps), np.uint64)
+        self.factor |= np.uint64(1)
+        first = sum(len(w) < LEAST_WORDS for w in self.words)
+        self.short = []
+        for size in sorted({len(w) for w in self.words[:first]}):
+            same = np.array([k for k in range(first) if len(self.words[k]) == size])
+            keys = np.concatenate([self.sequence_keys(self.words[k], size) for k in same])
+            order = np.argsort(keys, kind="stable")
+            self.short.append((size, keys[order], same[order]))
         # Items of nearly equal length share a window size: that of the shortest.
         self.classes = []
-        first = 0
         while first < len(self.words):
             size = len(self.words[first])
             last = first
@@ -89,6 +96,28 @@ class ItemIndex:
     def pair_slots(self, words: np.ndarray) -> np.ndarray:
         return (words[:-1].astype(np.int64) * (self.unknown + 1) + words[1:]) % NEIGHBOUR_SLOTS
 
+    @staticmethod
+    def sequence_keys(words: np.ndarray, size: int) -> np.ndarray:
+        """A 64-bit key of the ``size`` words from each place on."""
+        keys = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+        for i in range(size):
+            keys = (keys ^ words[i : i + len(keys)].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            keys ^= keys >> np.uint64(29)
+        return keys
+
+    def short_matches(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Places where an item of less than :data:`LEAST_WORDS` words stands word for word."""
+        for size, own, items in self.short:
+            keys = self.sequence_keys(words, size)
+            at = np.searchsorted(own, keys)
+            here = np.flatnonzero(at < len(own))
+            while len(here := here[own[at[here]] == keys[here]]):
+                for start, item in zip(here.tolist(), items[at[here]].tolist()):
+                    if (words[start : start + size] == self.words[item]).all():
+                        yield item, start, start + size, 0
+                at[here] += 1
+                here = here[at[here] < len(own)]
+
     def samples(self, words: np.ndarray, starts: np.ndarray, size: int, places: list[np.ndarray]) -> Iterator[np.ndarray]:
         """One key for each start and sample; -1 where a sampled place holds an unknown word or lies past the window."""
         for walk in range(WALKS):
@@ -97,7 +126,7 @@ class ItemIndex:
             for step in range(max(int(p[-1]) for p in own) + 1):
                 word = np.where(at < starts + size, words[at], self.unknown)
                 seen.append(word)
-                at += self.moves[walk, step][word]
+                at += (word.astype(np.uint64) * self.factor[walk, step] + self.shift[walk, step] >> np.uint64(63)).astype(np.int64)
             for p in own:
                 key, known = np.zeros(len(starts), np.int64), np.ones(len(starts), bool)
                 for place in p:
@@ -130,6 +159,7 @@ class ItemIndex:
 
     def matches(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """``(item, start, end, edits)`` of verified passages."""
+        yield from self.short_matches(words)
         starts, items = self.candidates(words)
         for k in np.unique(items):
             item, edits = self.words[k], self.edits[k]
@@ -137,7 +167,8 @@ class ItemIndex:
             near = np.unique(starts[items == k] // (edits + 1))
             first = np.maximum(near * (edits + 1) - edits, 0)
             regions = words[first[:, None] + np.arange(len(item) + 4 * edits + 1)]
-            shared = self.member[k][regions].sum(1) >= len(item) - edits
+            own = self.distinct[k]
+            shared = (own[np.minimum(np.searchsorted(own, regions), len(own) - 1)] == regions).sum(1) >= len(item) - edits
             first, regions = first[shared], regions[shared]
             if not len(first):
                 continue
@@ -170,8 +201,10 @@ def find_leaks(
 
     Words are those of :func:`word_list`; positions count them. Of several passages for an item the one with the fewest edits
     counts, then the first. Documents without a match have no row, nor have null
-    and empty texts; items of fewer than five words never match. Equal
-    documents each keep their rows.
+    and empty texts; items without a word never match. Items of fewer than five
+    words match word for word, so a common phrase among them is found in many
+    documents. Equal documents each keep their rows. A very long text is searched
+    whole, in memory of about its own size.
     """
     items = benchmark.select(benchmark[item_col].cast("bigint").alias("item_id"), benchmark[item_text_col].alias("text")).where("text is not null").distinct()
     chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0

@@ -2,7 +2,8 @@
 
 A page's markup becomes a tree (closing tags may be missing), invisible parts are
 dropped, and the rest is written with its block spacing: paragraphs apart,
-list items marked and indented, table cells aligned in columns.
+list items marked and indented, table cells aligned in columns. A cell keeps its
+own paragraphs, lists and tables.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from __future__ import annotations
 import html
 import re
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +23,7 @@ from corpusvec.llm.batches import slices
 #: Elements without content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text for a program or shown only elsewhere.
-UNSEEN = frozenset("head title style script noscript template iframe object audio video canvas svg math datalist noframes select textarea".split())
+UNSEEN = frozenset("head title style script noscript template iframe object audio video canvas svg math datalist noframes".split())
 #: Elements whose content runs to their end tag, whatever it holds.
 RAW = frozenset("style script textarea title iframe noframes".split())
 #: Elements set apart by a line break, and those set apart by a blank line.
@@ -49,8 +52,12 @@ FRAMES = SECTIONS | {"tr"}
 ENDS_PARAGRAPH = (LINES | PARAGRAPHS) - {"tr", "dd", "dt", "li", "option", "legend", "summary", "html", "body"} | {"li", "dd", "dt"}
 BOUNDS = frozenset({"table", "td", "th", "html"})
 
-#: Elements nest this deep at most; what is deeper stays beside its parent, as in browsers. Tables align down to the second depth.
-MAX_DEPTH, MAX_TABLES = 512, 8
+#: Elements nest this deep at most; what is deeper stays beside its parent, as in browsers.
+MAX_DEPTH = 512
+#: Columns are aligned up to this width; a row with wider text and several lines in a cell is written cell by cell.
+WIDE = 80
+#: Columns and rows that a cell can span, as in browsers.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*+)(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
@@ -59,21 +66,42 @@ UNSHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+def values_of(attributes: str) -> dict[str, str]:
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    return values
+
+
+def span(value: str, most: int) -> int:
+    """The number of columns or rows that an attribute gives; 1 without one."""
+    digits = re.match(r"\s*\+?([0-9]{1,9})", value)
+    return min(int(digits[1]), most) if digits else 1
+
+
 def hides(attributes: str) -> bool:
     """The attributes of a start tag hide its element; values of other attributes may hold any words."""
     if not MAY_HIDE.search(attributes):
         return False
-    values: dict[str, str] = {}
-    for name, *value in ATTRIBUTE.findall(attributes):
-        values.setdefault(name.lower(), "".join(value))
+    values = values_of(attributes)
     return "hidden" in values or values.get("aria-hidden", "").strip().lower() == "true" or bool(UNSHOWN.search(html.unescape(values.get("style", ""))))
 
 
 class Node:
-    __slots__ = ("children", "hidden", "tag")
+    """``columns`` and ``rows`` are those that a cell spans; ``rows`` 0 means all that follow. ``chosen`` options are shown."""
 
-    def __init__(self, tag: str, hidden: bool = False):
+    __slots__ = ("children", "chosen", "columns", "hidden", "rows", "tag")
+
+    def __init__(self, tag: str, hidden: bool = False, attributes: str = ""):
         self.tag, self.hidden, self.children = tag, hidden, []
+        self.columns, self.rows, self.chosen = 1, 1, False
+        if tag in ("td", "th") and attributes:
+            values = values_of(attributes)
+            self.columns, self.rows = max(span(values.get("colspan", ""), MOST_COLUMNS), 1), span(values.get("rowspan", ""), MOST_ROWS)
+        elif tag in ("option", "select"):
+            self.chosen = ("selected" if tag == "option" else "multiple") in values_of(attributes)
+        elif tag == "dialog":
+            self.hidden |= "open" not in values_of(attributes)
 
 
 def parse(markup: str) -> Node:
@@ -142,7 +170,7 @@ def parse(markup: str) -> Node:
             del open_nodes[table:]
         if tag in ENDS_PARAGRAPH:
             close({"p"}, BOUNDS)
-        node = Node(tag, tag in UNSEEN or hides(found[3]))
+        node = Node(tag, tag in UNSEEN or hides(found[3]), found[3])
         if table and tag in PARTS:
             while open_nodes[-1].tag not in PARTS[tag]:
                 open_nodes.pop()
@@ -161,6 +189,8 @@ def parse(markup: str) -> Node:
         add(node)
         if tag in RAW:
             stop = re.compile(rf"</{tag}\s*>", re.I).search(markup, at)
+            if tag == "textarea":
+                node.children.append(html.unescape(markup[at : stop.start() if stop else end]))
             at = stop.end() if stop else end
         elif tag not in EMPTY and len(open_nodes) < MAX_DEPTH:
             open_nodes.append(node)
@@ -221,14 +251,58 @@ def rows_of(table: Node) -> list[list[Node]]:
     return rows
 
 
-def aligned(table: Node, depth: int) -> list[str]:
-    cells = [[" ".join(render(c, depth).split()) for c in row] for row in rows_of(table)]
-    widths = [max(width(row[i]) for row in cells if i < len(row)) for i in range(max(map(len, cells), default=0))]
-    lines = ["  ".join(c + " " * (w - width(c)) for c, w in zip(row, widths)).rstrip() for row in cells]
-    return [x for x in lines if x]
+def laid_out(table: Node) -> list[str]:
+    """The lines of a table; each column begins at the same place in all rows."""
+    rows, taken, placed = rows_of(table), {}, []
+    for r, row in enumerate(rows):
+        at, cells = 0, []
+        for cell in row:
+            while taken.get(at, -1) >= r:
+                at += 1
+            if text := render(cell):
+                cells.append((at, cell.columns, text.split("\n")))
+            if cell.rows != 1:
+                taken |= dict.fromkeys(range(at, at + cell.columns), r + cell.rows - 1 if cell.rows else len(rows))
+            at += cell.columns
+        placed.append(cells)
+    columns = sorted({at for cells in placed for at, *_ in cells})
+    widths = dict.fromkeys(columns, 0)
+    # Cells of one column come first, so that a heading over several only adds what they lack.
+    for at, across, lines in sorted((c for cells in placed for c in cells), key=lambda c: c[1]):
+        under = columns[bisect_left(columns, at) : bisect_left(columns, at + across)]
+        have = sum(widths[c] + 2 for c in under) - 2
+        widths[under[-1]] += max(max((w for x in lines if (w := width(x)) <= WIDE), default=0) - have, 0)
+    begins = dict(zip(columns, accumulate((widths[c] + 2 for c in columns), initial=0)))
+    out = []
+    for cells in placed:
+        if len(cells) > 1 and any(len(x) > 1 for *_, x in cells) and any(width(y) > WIDE for *_, x in cells for y in x):
+            for *_, lines in cells:
+                out += ["", *lines] if out else lines
+            continue
+        for i in range(max((len(x) for *_, x in cells), default=0)):
+            parts, end = [], 0
+            for at, _, lines in cells:
+                if i < len(lines) and lines[i]:
+                    gap = max(begins[at] - end, 2 if parts else 0)
+                    parts.append(" " * gap + lines[i])
+                    end += gap + width(lines[i])
+            out.append("".join(parts))
+    return out
+
+
+def shown_option(select: Node) -> Node | None:
+    """The option that a closed list shows: the last one that is selected, or the first."""
+    options, stack = [], [select]
+    while stack:
+        node = stack.pop()
+        if node.tag == "option":
+            options.append(node)
+        else:
+            stack += [c for c in reversed(node.children) if isinstance(c, Node) and not c.hidden]
+    return next((o for o in reversed(options) if o.chosen), options[0] if options else None)
 
 
-def render(root: Node, depth: int = 0) -> str:
+def render(root: Node) -> str:
     """Visible text below ``root``; works through a stack, so deep pages need no deep recursion outside tables."""
     page = Page()
     steps: list[tuple[str, object]] = [("node", c) for c in reversed(root.children)]
@@ -257,13 +331,16 @@ def render(root: Node, depth: int = 0) -> str:
             continue
         elif item.tag == "br":
             page.end_line()
-        elif item.tag == "table" and depth < MAX_TABLES and rows_of(item):
+        elif item.tag == "select" and not item.chosen:
+            if option := shown_option(item):
+                steps += [("node", c) for c in reversed(option.children)]
+        elif item.tag == "table" and rows_of(item):
             page.apart(2)
             for c in item.children:
                 if isinstance(c, Node) and c.tag == "caption" and not c.hidden:
-                    page.text(render(c, depth + 1))
+                    page.block([x for x in render(c).split("\n") if x])
             page.end_line()
-            page.block(aligned(item, depth + 1))
+            page.block(laid_out(item))
             page.apart(2)
         else:
             if item.tag in LINES or item.tag in PARAGRAPHS:
@@ -288,7 +365,7 @@ def visible_text(markup: str | None) -> str:
 
 
 def extract_page_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """``(page_id, text)`` for every page: all visible text. Null or empty markup gives an empty text; equal rows stay separate."""
+    """``(page_id, text)`` for every page: all visible text. Null or empty markup gives an empty text; equal rows stay separate. A very long page is worked through whole, in memory of about its own size."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

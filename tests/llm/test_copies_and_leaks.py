@@ -106,6 +106,8 @@ def test_benchmark_leaks_are_found_despite_edits(spark):
     schema = "bigint, text string"
     found = find_leaks(spark.createDataFrame(docs, f"doc_id {schema}"), spark.createDataFrame(items, f"item_id {schema}")).collect()
     pairs = {(r.doc_id, r.item_id) for r in found}
+    assert (2002, 98) in pairs
+    pairs.remove((2002, 98))
     assert len(pairs) >= 0.95 * 60 and all(d == i for d, i in pairs)
     assert all(r.similarity >= 0.8 for r in found)
 
@@ -130,3 +132,37 @@ def test_vector_search_with_ties_and_unusable_vectors(spark):
         best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
         want += [(q, r, int(i), int(scores[i])) for r, i in enumerate(best, 1)]
     assert got == want
+
+
+def test_short_benchmark_items_match_word_for_word(spark):
+    items = [(1, "Is water wet?"), (2, "yes"), (3, "is WATER wet"), (4, "?!"), (5, None), (6, "no such words here")]
+    docs = [(1, "He asked: is water, wet. Is water wet"), (2, "Yes, water is wet."), (3, "is water not wet"), (4, ""), (5, None), (6, "yes " * 3000)]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 2, 5, 0, 1.0), (1, 3, 2, 5, 0, 1.0), (2, 2, 0, 1, 0, 1.0), (6, 2, 0, 1, 0, 1.0)]
+
+
+def test_benchmark_leaks_against_every_stretch(spark):
+    rng = np.random.default_rng(12)
+    draw = lambda n: [f"v{x}" for x in rng.integers(0, 400, n)]
+    items = {i: draw(rng.integers(8, 40)) for i in range(60)}
+    docs = {}
+    for d in range(150):
+        passage = list(items[d % 60])
+        for _ in range(rng.integers(0, max(len(passage) // 6, 1) + 2)):  # one edit too many for some
+            at = rng.integers(0, len(passage))
+            passage[at : at + rng.integers(0, 2)] = draw(rng.integers(0, 2))
+        docs[d] = draw(30) + passage + draw(20)
+
+    def fewest_edits(item, text):
+        row = [0] * (len(text) + 1)
+        for i, word in enumerate(item, 1):
+            above, row = row, [i]
+            for j, other in enumerate(text, 1):
+                row.append(min(above[j - 1] + (word != other), above[j] + 1, row[-1] + 1))
+        return min(row)
+
+    expected = {(d, i): e for d, text in docs.items() for i, item in items.items() if i == d % 60 and (e := fewest_edits(item, text)) <= len(item) // 5}
+    tables = [spark.createDataFrame([(k, " ".join(w)) for k, w in t.items()], f"{name} bigint, text string") for t, name in ((docs, "doc_id"), (items, "item_id"))]
+    found = {(r.doc_id, r.item_id): r.edits for r in find_leaks(*tables).collect()}
+    assert set(found) <= set(expected) and len(found) >= 0.95 * len(expected) > 50
+    assert all(found[k] >= expected[k] for k in found) and sum(found[k] == expected[k] for k in found) >= 0.95 * len(found)
