@@ -47,9 +47,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark.
+
+    Items of a few words, such as a yes or no, stand in clean documents too and drop none.
+    Null and empty texts stay, and each of several equal rows is judged alike.
+    """
     rows = _keyed(docs)
     leaks = decontamination.find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="key")
+    leaks = leaks.where((F.col("end_word") - F.col("start_word") >= decontamination.LEAST_WORDS) | (F.col("edits") > 0))
     return rows.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("whole.*")
 
 
