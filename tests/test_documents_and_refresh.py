@@ -8,7 +8,7 @@ import pytest
 from conftest import ngram_df, words_df
 from corpusvec.operators.alignment import align_vectors
 from corpusvec.operators.document_ngrams import count_ngrams, mean_vectors
-from corpusvec.operators.pairs import near_pair_frequencies
+from corpusvec.operators.pairs import count_pairs, near_pair_frequencies, pair_counts, pair_vocab_encode, skipgram_records
 from corpusvec.plans.file_jobs import run_vector_file, run_vocabulary_file
 from corpusvec.plans.launch import ManifestLocations, vocabularies_by_range
 
@@ -55,6 +55,23 @@ def test_near_pairs_skip_stopwords_and_count_unknown_words(spark, literal_limit)
     assert got == {("a", "c"): (6, 3.0), ("a", "d"): (6, None), ("c", "d"): (6, 6.0)}
 
 
+@pytest.mark.parametrize("far", [3, 5_000])
+def test_pairs_counted_in_batches_equal_joined_ones(spark, far):
+    # Made-up n-grams: letters that turn plain in lower case, tabs, repeats, empty and missing texts, null and negative weights.
+    texts = [("Oak elm, \u0130vy oa\tk oak", 2), ("\u212aale  oak", 3), ("elm oak", None), ("elm oak", -4), ("", 1), (None, 1), ("birch", 1), ("\u00e9elm ivy kale elm", 2**40)]
+    rows = ngram_df(spark, [(t, 2000, n) for t, n in texts])
+    ranks = {"oak": 0, "elm": 1, "ivy": 2, "kale": far}
+    vocab = spark.createDataFrame([(w, r, 0.1) for w, r in ranks.items()], "word string, rank bigint, frequency double")
+    joined = pair_counts(pair_vocab_encode(skipgram_records(rows), vocab, 4)).collect()
+    assert sorted(map(tuple, count_pairs(rows, ranks).collect())) == sorted(map(tuple, joined)) and len(joined) > 5
+
+
+def test_tokens_are_paired_as_they_are(spark):
+    lists = spark.createDataFrame([(["new_york", "new", "new_york"], 2), ([], 1), (["new"], 5)], "tokens array<string>, occurrences bigint")
+    got = {(r.r1, r.r2): r.cnt for r in count_pairs(lists, {"new_york": 0, "new": 1}, "tokens").collect()}
+    assert got == {(0, 1): 2, (0, 0): 2, (1, 0): 2}
+
+
 def test_jobs_run_from_config_files(spark, scratch):
     # Delivered files with a header line, a byte-order mark and a compressed part.
     ones = [("moss", 9), ("fern", 8), ("wall", 7), ("the", 99)]
