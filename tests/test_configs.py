@@ -77,3 +77,16 @@ def test_a_filter_that_fails_on_a_row_ends_its_own_run_alone(spark, scratch):
     got = run_valid_configs(spark, configs, ManifestLocations(manifest, [ones], lists, scratch))
     assert [(r.status, r.rows) for r in got.orderBy("config_id").collect()] == [("done", 2), ("bad_filter", None), ("done", 2)]
     assert not os.path.exists(f"{scratch}/db/1")
+
+
+def test_a_filter_sees_no_rows_of_other_files(spark, scratch):
+    # The made-up filter would divide by zero in the file beside the input.
+    columns = "ngram string, year int, occurrences bigint, pages bigint, books bigint, file_id bigint"
+    ones = spark.createDataFrame([("moss", 2000, 9, 1, 1, 1), ("fern", 2000, 8, 1, 1, 1), ("wall", 2000, 7, 1, 0, 2), ("pond", 2000, 7, 1, 0, None)], columns)
+    ones.write.parquet(f"{scratch}/ones")
+    manifest = spark.createDataFrame([(1, "in/ones.tsv"), (2, "beside/ones.tsv")], "file_id bigint, path string")
+    lists = spark.createDataFrame([("sw", "the")], "list_name string, line string")
+    body = {"inputLoc": "in", "stopwordsList": "sw.txt", "maxWords": 9, "unigramdb": "db", "filter": "occurrences / books > 2"}
+    configs = spark.createDataFrame([(1, "vocabulary", json.dumps(body))], "config_id bigint, job string, body string")
+    got = run_valid_configs(spark, configs, ManifestLocations(manifest, [spark.read.parquet(f"{scratch}/ones")], lists, scratch))
+    assert [(r.status, r.rows) for r in got.collect()] == [("done", 2)]
