@@ -2,7 +2,7 @@ import json
 import os
 
 from corpusvec.plans.config import run_config_validate, validate_config
-from corpusvec.plans.launch import ManifestLocations, run_valid_configs
+from corpusvec.plans.launch import ManifestLocations, run_valid_configs, vocabularies_by_range
 
 # Made-up job configs for the test, covering each rule.
 GOOD_VOCAB = json.dumps({"inputLoc": "in/", "stopwordsList": "sw.txt", "maxWords": "500", "unigramdb": "out"})
@@ -90,3 +90,23 @@ def test_a_filter_sees_no_rows_of_other_files(spark, scratch):
     configs = spark.createDataFrame([(1, "vocabulary", json.dumps(body))], "config_id bigint, job string, body string")
     got = run_valid_configs(spark, configs, ManifestLocations(manifest, [spark.read.parquet(f"{scratch}/ones")], lists, scratch))
     assert [(r.status, r.rows) for r in got.collect()] == [("done", 2)]
+
+
+def test_delivered_lines_are_parsed_once_for_all_runs(spark, scratch):
+    columns = "ngram string, year int, occurrences bigint, pages bigint, books bigint, file_id bigint"
+    tables = {
+        "onegram_rows": ([("moss", 1995, 9, 1, 1, 1), ("fern", 1970, 8, 1, 1, 1)], columns),
+        "fivegram_rows": ([("moss on the old wall", 1995, 9, 1, 1, 2)], columns),
+        "tsv_lines": ([(3, 1, "Fern\t1996\t5\t1\t1"), (3, 2, "Moss\t1996\t2"), (4, 1, "pond\t1996\t5\t1\t1")], "file_id bigint, line_no bigint, line string"),
+        "ngram_files": ([(1, "in/1/a.tsv"), (2, "in/5/b.tsv"), (3, "in/1/c.tsv"), (4, "in/5/d.tsv")], "file_id bigint, path string"),
+        "stopword_lines": ([("sw", 1, "the")], "list_name string, line_no bigint, line string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    locations = ManifestLocations.from_folder(spark, scratch, f"{scratch}/out")
+    assert not any("tsv_lines" in file for file in locations.rows[2].inputFiles())
+    body = {"inputLoc": "in/1", "stopwordsList": "sw.txt", "maxWords": 9, "unigramdb": "db"}
+    bodies = [body | {"filter": "year BETWEEN 1990 AND 1999"}, body | {"filter": "year IN (1970, 1996)"}]
+    configs = spark.createDataFrame([(i, "vocabulary", json.dumps(b)) for i, b in enumerate(bodies)], "config_id bigint, job string, body string")
+    got = {(r.config_id, r.word, r.cnt, r["rank"]) for r in vocabularies_by_range(spark, configs, locations).collect()}
+    assert got == {(0, "moss", 11, 0), (0, "fern", 5, 1), (1, "fern", 13, 0), (1, "moss", 2, 1)}
