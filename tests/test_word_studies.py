@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from corpusvec.operators.bursts import best_spans, word_bursts
 from corpusvec.operators.phrases import with_phrases
 from corpusvec.operators.senses import word_senses
-from corpusvec.operators.vector_index import build_index, neighbours
+from corpusvec.operators.vector_index import _best_of, _nearest_cells, build_index, neighbours
 from corpusvec.operators.weighted_factors import fit_seen_cells
 
 
@@ -110,3 +110,12 @@ def test_index_finds_most_neighbours(spark, scratch):
     for i in (3, 150):
         order = np.lexsort((ids, -cosines[i].round(9)))[:10]
         assert exact[exact["id"] == i].sort_values("pos")["neighbour"].tolist() == ids[order].tolist()
+
+
+def test_each_cell_answers_a_query_in_one_row(spark, scratch):
+    x = np.random.default_rng(7).normal(size=(400, 4))
+    build_index(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "doc_id bigint, vector array<double>"), f"{scratch}/index", cell_size=100)
+    stored = spark.read.parquet(f"{scratch}/index/cells")
+    centres = np.stack([r.centre for r in spark.read.parquet(f"{scratch}/index/centres").orderBy("cell").collect()])
+    asked = _nearest_cells(stored.drop("ids", "cell"), centres, 2)
+    assert asked.count() == 800 and _best_of(asked, stored, 5).count() == 800
