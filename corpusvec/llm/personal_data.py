op1_personal_data: search texts only for kinds of data they can hold

Symptom: Finding personal data takes 715 CPU seconds per GB of documents, nearly all of it in one scan stage.
Evidence: That stage runs five regular expressions twice over every text, once for the matches and once for their positions: 355 of about 365 task seconds on 0.51 GB. Most texts have no match.
Fix: A plain string search for a character that each match must hold (such as @) comes before a pattern, and a text is split for positions only if it has matches. The IP pattern tests for a digit first, and numbers too short for a card no longer make rows.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 842 -> 340 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 57 -> 11 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5175 -> 962 s, shuffle 0.33 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 6.18 GB, longest task 124 -> 20 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 0.6 GB of input CPU 412 -> 314 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -9,6 +9,8 @@ reliable labels introduce are reported too, though no pattern fits them.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +18,11 @@ from corpusvec.llm.spans import match_rows, spans_by_document
 from corpusvec.operators.sizing import materialize
 
 #: A run starts after the last match or where no character of its own kind precedes, so long runs are read once.
+#: Shorter numbers than cards have are no matches at all, as every match is shuffled.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "ip": r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){11,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Groups of digits joined by spaces, brackets, hyphens, slashes or dots, up to the end of a word.
@@ -27,6 +30,8 @@ GROUPS = r"[+(]*+[0-9]++(?:(?:\x20?[/-]\x20?|\x20?\(|\)[\x20-]?|\x20|\.)[0-9]++(
 #: A label, a separator and a value: groups of digits, or all up to a space.
 FIELD = rf"(?<!\p{{L}})\p{{L}}{{2,}}+\x20?[:=#]\x20?[\"']?(?:{GROUPS}|[^\s\"',;]++)"
 FIELD_HEAD = r"^\p{L}+\x20?[:=#]\x20?[\"']?"
+#: Characters of which every match of a kind holds one; a text without them is not searched for that kind.
+SIGNS = {"email": "@", "ip": string.digits, "card": string.digits, "phone": "+", "field": ":=#"}
 
 #: A label counts once it has introduced so many different seeds of a kind, or identifiers found through other labels ...
 MIN_SEEDS = 3
@@ -91,7 +96,7 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     away. Documents without any have one row with a null ``kind``; so do null
     and empty texts. Equal documents keep rows of their own.
     """
-    found = match_rows(docs, PATTERNS | {"field": FIELD}, id_col, text_col)
+    found = match_rows(docs, PATTERNS | {"field": FIELD}, id_col, text_col, signs=SIGNS)
     is_field = F.col("kind") == "field"
     head = F.regexp_extract("match", FIELD_HEAD, 0)
     value = F.rtrim(F.substring(F.col("match"), F.char_length(head) + 1, F.char_length("match")), F.lit(".!?)]"))

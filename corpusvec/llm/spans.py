@@ -2,34 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _matches(text: Column, kind: str, pattern: str) -> Column:
-    """Each match with its number and the length of the text since the match before."""
+def _positioned(text: Column, kind: str, pattern: str, matches: Column) -> Column:
+    """Each of the matches with its number and the length of the text since the match before; a text without any is not split."""
+    none = F.array().cast("array<string>")
     found = F.zip_with(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        F.split(text, pattern, -1),
+        matches,
+        F.when(F.size(matches) > 0, F.split(text, pattern, -1)).otherwise(none),
         lambda match, gap: F.struct(F.lit(kind).alias("kind"), F.char_length(gap).alias("gap"), match.alias("match")),
     )
     return F.transform(F.filter(found, lambda x: x["match"].isNotNull()), lambda x, i: F.struct(i.alias("i"), x["kind"].alias("kind"), x["gap"].alias("gap"), x["match"].alias("match")))
 
 
-def match_rows(docs: DataFrame, patterns: Mapping[str, str], id_col: str, text_col: str, *keep: str) -> DataFrame:
+def _matches(text: Column, pattern: str, signs: Sequence[str]) -> Column:
+    """The matches in order. Plain string search for the signs comes first, as it costs a small part of a pattern's time."""
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    if not signs:
+        return matches
+    return F.when(reduce(or_, [F.contains(text, F.lit(s)) for s in signs]), matches).otherwise(F.array().cast("array<string>"))
+
+
+def match_rows(docs: DataFrame, patterns: Mapping[str, str], id_col: str, text_col: str, *keep: str, signs: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """One row per match: ``row``, ``doc_id``, ``kind``, ``start``, ``end`` (code points, end exclusive), ``match``.
 
     A row of ``docs`` without a match gives one row with a null ``kind``, and
     ``row`` tells equal documents apart. Patterns must not match an empty
     string. Matches are the leftmost ones that do not overlap, for each kind.
+    ``signs`` may name strings for a kind, of which every match holds at least
+    one; texts without them are not searched for that kind.
     """
     docs = docs.select(
         F.monotonically_increasing_id().alias("row"), docs[id_col].alias("doc_id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"), *[docs[k].alias(k) for k in keep]
     )
-    found = F.concat(*[_matches(F.col("text"), kind, pattern) for kind, pattern in patterns.items()])
-    rows = docs.select("row", "doc_id", *keep, F.explode_outer(found).alias("m"))
+    # Columns of their own, so that each pattern runs once for both the count and the rows of its matches.
+    searched = docs.select("*", *[_matches(F.col("text"), pattern, (signs or {}).get(kind, ())).alias(f"{kind} matches") for kind, pattern in patterns.items()])
+    found = F.concat(*[_positioned(F.col("text"), kind, pattern, F.col(f"{kind} matches")) for kind, pattern in patterns.items()])
+    rows = searched.select("row", "doc_id", *keep, F.explode_outer(found).alias("m"))
     rows = rows.select("row", "doc_id", *keep, "m.*").repartition("row")
     so_far = Window.partitionBy("row", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.col("gap") + F.char_length("match")).over(so_far)

@@ -6,7 +6,8 @@ import re
 import pytest
 
 from corpusvec.llm.credentials import credential_spans, credentials_by_document, redact_live_credentials
-from corpusvec.llm.personal_data import personal_data_by_document
+from corpusvec.llm.personal_data import personal_data_by_document, personal_spans
+from corpusvec.llm.spans import match_rows
 
 TEXTS = [
     None, "", "nothing here", "a.b@c.d%e@f.g.h x@y 1.2.3.4.5.6.7.8 1.2.3.999", "4111 1111 1111 1111-2 4111 1111 1111 1111 é 4111-1111-1111-1112",
@@ -53,6 +54,21 @@ def test_long_runs_take_linear_time(spark):
     assert personal_data_by_document(docs).first().spans == ""
 
 
+def test_texts_without_a_sign_are_not_searched(spark):
+    docs = spark.createDataFrame([(1, "ab b"), (2, "b b"), (2, "b b"), (None, "b a"), (3, None)], "doc_id bigint, text string")
+    found = match_rows(docs, {"letter": "[ab]", "other": "b"}, "doc_id", "text", signs={"letter": ("a", "x")})
+    rows = sorted((r.doc_id or 0, r.kind or "", r.start or 0) for r in found.collect())
+    assert rows == sorted(
+        [(0, "letter", 0), (0, "letter", 2), (0, "other", 0), (1, "letter", 0), (1, "letter", 1), (1, "letter", 3), (1, "other", 1), (1, "other", 3)]
+        + [(2, "other", 0), (2, "other", 2)] * 2 + [(3, "", 0)]
+    )
+
+
+def test_short_numbers_make_no_rows(spark):
+    docs = spark.createDataFrame([(1, "page 12 of 2024, 10 000 copies"), (1, "page 12 of 2024, 10 000 copies"), (None, "7 4111 1111 1111 1111"), (2, "41 4111-1111-1111-1111 22")], "doc_id bigint, text string")
+    assert sorted((r.doc_id or 0, r.kind or "") for r in personal_spans(docs).collect()) == [(0, ""), (1, ""), (1, ""), (2, "")]
+
+
 def test_reliable_labels_give_away_other_values(spark):
     text = "tel: +1 555 123 4567, tel: +1 555 123 4568, tel: +1 555 123 4569, page: 12345 and tel: 0555-77."
     docs = spark.createDataFrame([(1, text), (2, "page: 777777")], "doc_id bigint, text string")
