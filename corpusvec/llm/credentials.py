op2_credentials: find parts of bare values within the values, not in the texts

Symptom: Finding credentials takes 659 CPU seconds per GB of documents, nearly all of it in one scan stage.
Evidence: That stage spends 325 task seconds on 0.51 GB running five regular expressions twice over every text. Two of them look for the same bare values, once whole and once in parts, and the label and hex patterns do costly tests at every letter.
Fix: Parts are now cut from the bare values already found. Texts without a digit, AKIA, colon or equals sign skip the patterns that need one, and the label and hex patterns rule out most letters with one cheap test.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 700 -> 267 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 51 -> 9 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 4676 -> 959 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 6.22 GB, longest task 104 -> 19 s, peak JVM execution memory of a task 409 -> 409 MB; with hot keys, at 0.6 GB of input CPU 345 -> 249 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -8,24 +8,28 @@ use. A known credential that stands somewhere without its label is found too.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusvec.llm.spans import match_rows, spans_by_document
 from corpusvec.operators.sizing import materialize
 
-ASSIGN = r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
+#: The first letters are tested alone, which rules out most of a text faster than the words do.
+ASSIGN = r"(?=[APSTapst])((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
 PATTERNS = {
     "assign": ASSIGN,
     "access": r"AKIA[A-Z0-9]{12,}+",
-    "hex": r"(?<![0-9a-f])[0-9a-f]{32,}+",
+    "hex": r"[0-9a-f]{32,}+",
 }
 MIN_VALUE = 8
-#: Text without a label that may be a known credential: a whole run with a digit, and its parts between "/", "=" and ".".
-BARE = {
-    "bare": rf"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*+[0-9])[A-Za-z0-9+/_.=-]{{{MIN_VALUE},}}+",
-    "part": rf"(?<![A-Za-z0-9+_-])(?=[A-Za-z+_-]*+[0-9])[A-Za-z0-9+_-]{{{MIN_VALUE},}}+",
-}
+#: Text without a label that may be a known credential: a whole run with a digit ...
+BARE = rf"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*+[0-9])[A-Za-z0-9+/_.=-]{{{MIN_VALUE},}}+"
+#: ... and, unless they are the whole run, its parts between "/", "=" and ".".
+PART = rf"(?<![A-Za-z0-9+_-])(?!\A[A-Za-z0-9+_-]++\z)(?=[A-Za-z+_-]*+[0-9])[A-Za-z0-9+_-]{{{MIN_VALUE},}}+"
+#: Strings of which every match of a kind holds one; a text without them is not searched for that kind.
+SIGNS = {"assign": ":=", "access": ["AKIA"], "bare": string.digits}
 
 #: A credential that at least so many owners have is an example.
 EXAMPLE_OWNERS = 5
@@ -55,9 +59,9 @@ def credential_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     named = docs.select(
         docs[id_col].alias("doc_id"), docs[text_col].alias("text"), docs[repository_col].cast("string").alias("repository"), docs[owner_col].cast("string").alias("owner")
     )
-    found = match_rows(named, PATTERNS | BARE, "doc_id", "text", "repository", "owner")
+    found = match_rows(named, PATTERNS | {"bare": BARE}, "doc_id", "text", "repository", "owner", signs=SIGNS, parts={"bare": PART})
     secret = F.when(F.col("kind") == "assign", F.regexp_extract("match", ASSIGN, 2)).otherwise(F.col("match"))
-    found = found.withColumn("secret", secret).withColumn("kind", F.when(F.char_length("secret") >= MIN_VALUE, F.when(F.col("kind") == "part", "bare").otherwise(F.col("kind"))))
+    found = found.withColumn("secret", secret).withColumn("kind", F.when(F.char_length("secret") >= MIN_VALUE, F.col("kind")))
     # A full stop after a credential is not part of it.
     plain = F.rtrim(F.col("secret"), F.lit("."))
     labelled = F.coalesce(F.col("kind") != "bare", F.lit(False))

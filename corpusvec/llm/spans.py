@@ -29,14 +29,31 @@ def _matches(text: Column, pattern: str, signs: Sequence[str]) -> Column:
     return F.when(reduce(or_, [F.contains(text, F.lit(s)) for s in signs]), matches).otherwise(F.array().cast("array<string>"))
 
 
-def match_rows(docs: DataFrame, patterns: Mapping[str, str], id_col: str, text_col: str, *keep: str, signs: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+def _with_parts(kind: str, pattern: str) -> Column:
+    """For a match of this kind what the pattern finds in it, then the match itself, each with its ``step``, how much further in the text it ends."""
+    found = F.concat(F.regexp_extract_all("match", F.lit(pattern), F.lit(0)), F.array(F.lit("")))
+    return F.when(
+        F.col("kind") == kind,
+        F.zip_with(
+            F.split("match", pattern, -1),
+            found,
+            lambda gap, part: F.struct((F.char_length(gap) + F.char_length(part)).alias("step"), F.when(part == "", F.col("match")).otherwise(part).alias("match")),
+        ),
+    )
+
+
+def match_rows(
+    docs: DataFrame, patterns: Mapping[str, str], id_col: str, text_col: str, *keep: str, signs: Mapping[str, Sequence[str]] | None = None, parts: Mapping[str, str] | None = None
+) -> DataFrame:
     """One row per match: ``row``, ``doc_id``, ``kind``, ``start``, ``end`` (code points, end exclusive), ``match``.
 
     A row of ``docs`` without a match gives one row with a null ``kind``, and
     ``row`` tells equal documents apart. Patterns must not match an empty
     string. Matches are the leftmost ones that do not overlap, for each kind.
     ``signs`` may name strings for a kind, of which every match holds at least
-    one; texts without them are not searched for that kind.
+    one; texts without them are not searched for that kind. ``parts`` may name
+    a second pattern for a kind: what it finds within the matches gives rows of
+    that kind, too, without another search of the texts.
     """
     docs = docs.select(
         F.monotonically_increasing_id().alias("row"), docs[id_col].alias("doc_id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"), *[docs[k].alias(k) for k in keep]
@@ -46,9 +63,14 @@ def match_rows(docs: DataFrame, patterns: Mapping[str, str], id_col: str, text_c
     found = F.concat(*[_positioned(F.col("text"), kind, pattern, F.col(f"{kind} matches")) for kind, pattern in patterns.items()])
     rows = searched.select("row", "doc_id", *keep, F.explode_outer(found).alias("m"))
     rows = rows.select("row", "doc_id", *keep, "m.*").repartition("row")
-    so_far = Window.partitionBy("row", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    end = F.sum(F.col("gap") + F.char_length("match")).over(so_far)
-    return rows.withColumn("end", end).withColumn("start", F.col("end") - F.char_length("match")).drop("i", "gap")
+    order, step = ["i"], F.col("gap") + F.char_length("match")
+    if parts:
+        whole = F.array(F.struct(F.char_length("match").alias("step"), "match"))
+        rows = rows.select("row", "doc_id", *keep, "kind", "i", "gap", F.posexplode(F.coalesce(*[_with_parts(*x) for x in parts.items()], whole)).alias("n", "part")).select("*", "part.*").drop("part")
+        order, step = ["i", "n"], F.col("step") + F.when(F.col("n") == 0, F.col("gap")).otherwise(0)
+    so_far = Window.partitionBy("row", "kind").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("end", F.sum(step).over(so_far)).withColumn("start", F.col("end") - F.char_length("match"))
+    return rows.select("row", "doc_id", *keep, "kind", "match", "end", "start")
 
 
 def joined(spans: Column) -> Column:

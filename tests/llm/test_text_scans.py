@@ -111,3 +111,14 @@ def test_known_credentials_are_found_in_sentences_and_paths(spark):
     assert texts[3] == "see host/[REDACTED]/x?k=[REDACTED] or [REDACTED]. and [REDACTED]"
     assert texts[4] == rows[3][1]
     assert {r.doc_id: r.n_live for r in credentials_by_document(docs).collect()} == {1: 4, 2: 2, 3: 4, 4: 0}
+
+
+def test_a_run_without_parts_is_one_row_and_parts_keep_their_places(spark):
+    known = "password=hunter22 token: Zk38fjW2kLmQ9"
+    path = "é a//b=hunter22.x1/Zk38fjW2kLmQ9/hunter22=. end"
+    rows = [(1, known, "a"), (None, path, "b"), (None, path, None), (3, "unknown1234567890", "b"), (3, "unknown1234567890", "b"), (4, None, "b"), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = credential_spans(docs).collect()
+    assert [r.kind for r in found if r.doc_id in (3, 4, 5)] == [None] * 4
+    places = sorted((r.start, r.end) for r in found if r.doc_id is None and r.kind)
+    assert places == sorted([(m.start(), m.end()) for m in re.finditer("hunter22|Zk38fjW2kLmQ9", path)] * 2)
